@@ -1,0 +1,11 @@
+"""Reference SQL, in DuckDB's dialect, stating what several jobs return.
+
+Each statement sits beside the code of its job as a constant named for what it
+computes; this module gathers them by job name, with the parameters the jobs use.
+"""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
