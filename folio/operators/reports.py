@@ -230,3 +230,168 @@ def approx_reviewers_by_group(product: DataFrame, review: DataFrame) -> DataFram
             .agg(F.count(F.lit(1)).alias("review_count"),
                  F.approx_count_distinct("customer_id", 0.01).cast("double")
                  .alias("customer_estimate")))
+
+
+# -- reference SQL (DuckDB) stating what the reports return ------------------------------
+# ``{asin}`` stands for the product of a per-product report.
+
+BEST_SELLERS_BY_GROUP_SQL = """
+SELECT product_group, pos, asin, title, sales_rank FROM (
+  SELECT product_group, asin, title, sales_rank,
+         CAST(row_number() OVER (PARTITION BY product_group ORDER BY sales_rank, asin) AS INTEGER)
+           AS pos
+  FROM product WHERE sales_rank IS NOT NULL) t
+WHERE pos <= 10
+ORDER BY product_group, sales_rank, asin
+"""
+
+MOST_HELPFUL_PRODUCTS_SQL = """
+WITH s AS (SELECT asin, CAST(SUM(helpful) AS DOUBLE) / COUNT(*) AS avg_helpful
+           FROM review GROUP BY asin)
+SELECT CAST(row_number() OVER (ORDER BY s.avg_helpful DESC, s.asin) AS INTEGER) AS pos,
+       s.asin, p.title, s.avg_helpful
+FROM s JOIN product p ON p.asin = s.asin
+ORDER BY s.avg_helpful DESC, s.asin LIMIT 10
+"""
+
+MOST_HELPFUL_POSITIVE_PRODUCTS_SQL = """
+WITH s AS (SELECT asin, CAST(SUM(helpful) AS DOUBLE) / COUNT(*) AS avg_helpful
+           FROM review WHERE rating >= 4 GROUP BY asin)
+SELECT CAST(row_number() OVER (ORDER BY s.avg_helpful DESC, s.asin) AS INTEGER) AS pos,
+       s.asin, p.title, s.avg_helpful
+FROM s JOIN product p ON p.asin = s.asin
+ORDER BY s.avg_helpful DESC, s.asin LIMIT 10
+"""
+
+MOST_HELPFUL_CATEGORIES_SQL = """
+WITH pairs AS (SELECT pc.asin, c.category_name FROM product_category pc
+               JOIN category c ON c.category_id = pc.category_id),
+g AS (SELECT pairs.category_name,
+             CAST(SUM(r.helpful) AS DOUBLE) / COUNT(*) AS avg_helpful
+      FROM review r JOIN pairs ON pairs.asin = r.asin GROUP BY pairs.category_name)
+SELECT CAST(row_number() OVER (ORDER BY avg_helpful DESC, category_name) AS INTEGER) AS pos,
+       category_name, avg_helpful
+FROM g ORDER BY avg_helpful DESC, category_name LIMIT 5
+"""
+
+MOST_HELPFUL_CATEGORIES_PER_PRODUCT_SQL = """
+WITH m AS (SELECT asin, CAST(SUM(helpful) AS DOUBLE) / COUNT(*) AS product_mean
+           FROM review GROUP BY asin),
+pairs AS (SELECT DISTINCT pc.asin, c.category_name FROM product_category pc
+          JOIN category c ON c.category_id = pc.category_id),
+g AS (SELECT pairs.category_name, AVG(m.product_mean) AS avg_helpful
+      FROM pairs JOIN m ON m.asin = pairs.asin GROUP BY pairs.category_name)
+SELECT CAST(row_number() OVER (ORDER BY avg_helpful DESC, category_name) AS INTEGER) AS pos,
+       category_name, avg_helpful
+FROM g ORDER BY avg_helpful DESC, category_name LIMIT 5
+"""
+
+TOP_REVIEWERS_SQL = """
+WITH c AS (SELECT p.product_group, r.customer_id, COUNT(*) AS review_count
+           FROM review r JOIN product p ON p.asin = r.asin GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY product_group, review_count DESC, customer_id) AS INTEGER)
+         AS pos, product_group, customer_id, review_count
+FROM c ORDER BY product_group, review_count DESC, customer_id LIMIT 10
+"""
+
+TOP_REVIEWERS_PER_GROUP_SQL = """
+WITH c AS (SELECT p.product_group, r.customer_id, COUNT(*) AS review_count
+           FROM review r JOIN product p ON p.asin = r.asin GROUP BY 1, 2),
+ranked AS (SELECT product_group, customer_id, review_count,
+                  CAST(row_number() OVER (PARTITION BY product_group
+                                          ORDER BY review_count DESC, customer_id) AS INTEGER) AS pos
+           FROM c)
+SELECT product_group, pos, customer_id, review_count FROM ranked WHERE pos <= 10
+"""
+
+TOP_HELPFUL_REVIEWS_SQL = """
+WITH cand AS (SELECT r.* FROM review r
+              WHERE r.asin = '{asin}' AND r.asin IN (SELECT asin FROM product)),
+a AS (SELECT review_date, customer_id, rating, votes, helpful FROM cand
+      ORDER BY helpful DESC, rating DESC, review_date, customer_id, votes LIMIT 5),
+b AS (SELECT review_date, customer_id, rating, votes, helpful FROM cand
+      ORDER BY helpful DESC, rating ASC, review_date, customer_id, votes LIMIT 5)
+SELECT * FROM a UNION SELECT * FROM b
+"""
+
+TOP_HELPFUL_REVIEWS_ALL_SQL = """
+WITH r AS (SELECT * FROM review WHERE asin IN (SELECT asin FROM product)),
+a AS (SELECT asin, review_date, customer_id, rating, votes, helpful,
+             row_number() OVER (PARTITION BY asin ORDER BY helpful DESC, rating DESC,
+                                review_date, customer_id, votes) AS k FROM r),
+b AS (SELECT asin, review_date, customer_id, rating, votes, helpful,
+             row_number() OVER (PARTITION BY asin ORDER BY helpful DESC, rating ASC,
+                                review_date, customer_id, votes) AS k FROM r)
+SELECT asin, review_date, customer_id, rating, votes, helpful FROM a WHERE k <= 5
+UNION
+SELECT asin, review_date, customer_id, rating, votes, helpful FROM b WHERE k <= 5
+"""
+
+TOP_HELPFUL_REVIEWS_RATING_FIRST_SQL = """
+WITH cand AS (SELECT r.* FROM review r
+              WHERE r.asin = '{asin}' AND r.asin IN (SELECT asin FROM product)),
+a AS (SELECT review_date, customer_id, rating, votes, helpful FROM cand
+      ORDER BY rating DESC, helpful DESC, review_date, customer_id, votes LIMIT 5),
+b AS (SELECT review_date, customer_id, rating, votes, helpful FROM cand
+      ORDER BY rating ASC, helpful DESC, review_date, customer_id, votes LIMIT 5),
+u AS (SELECT *, 1 AS p, 0 AS q FROM a UNION ALL SELECT *, 0 AS p, 1 AS q FROM b)
+SELECT review_date, customer_id, rating, votes, helpful,
+       CASE WHEN MAX(p) = 1 AND MAX(q) = 1 THEN 'both'
+            WHEN MAX(p) = 1 THEN 'positive' ELSE 'negative' END AS list
+FROM u GROUP BY review_date, customer_id, rating, votes, helpful
+"""
+
+BETTER_RANKED_SIMILAR_SQL = """
+WITH q AS (SELECT t.asin, t.title, t.sales_rank
+           FROM similar_product s JOIN product src ON src.asin = s.asin
+           JOIN product t ON t.asin = s.similar_asin
+           WHERE s.asin = '{asin}' AND src.sales_rank IS NOT NULL
+             AND t.sales_rank IS NOT NULL AND t.sales_rank < src.sales_rank)
+SELECT CAST(row_number() OVER (ORDER BY sales_rank, asin) AS INTEGER) AS pos,
+       asin, title, sales_rank
+FROM q ORDER BY sales_rank, asin LIMIT 20
+"""
+
+BETTER_RANKED_SIMILAR_ALL_SQL = """
+WITH q AS (SELECT s.asin AS source_asin, t.asin AS similar_asin, t.title, t.sales_rank,
+                  CAST(row_number() OVER (PARTITION BY s.asin ORDER BY t.sales_rank, t.asin)
+                       AS INTEGER) AS pos
+           FROM similar_product s JOIN product src ON src.asin = s.asin
+           JOIN product t ON t.asin = s.similar_asin
+           WHERE src.sales_rank IS NOT NULL AND t.sales_rank IS NOT NULL
+             AND t.sales_rank < src.sales_rank)
+SELECT source_asin, pos, similar_asin, title, sales_rank FROM q WHERE pos <= 20
+"""
+
+DAILY_AVERAGE_RATING_SQL = """
+SELECT review_date, CAST(SUM(rating) AS DOUBLE) / COUNT(*) AS avg_rating
+FROM review WHERE asin = '{asin}' AND asin IN (SELECT asin FROM product)
+GROUP BY review_date ORDER BY review_date
+"""
+
+DAILY_AVERAGE_RATING_ALL_SQL = """
+SELECT asin, review_date, COUNT(*) AS review_count,
+       CAST(SUM(rating) AS DOUBLE) / COUNT(*) AS avg_rating
+FROM review WHERE asin IN (SELECT asin FROM product)
+GROUP BY asin, review_date
+"""
+
+PRODUCT_REVIEW_SUMMARY_SQL = """
+WITH s AS (SELECT asin, COUNT(*) AS c, SUM(rating) AS rs, SUM(helpful) AS hs,
+                  MIN(review_date) AS first_review, MAX(review_date) AS last_review,
+                  COUNT(DISTINCT customer_id) AS customer_count
+           FROM review GROUP BY asin)
+SELECT p.asin, p.product_group, COALESCE(s.c, 0) AS review_count,
+       CAST(s.rs AS DOUBLE) / s.c AS avg_rating, CAST(s.hs AS DOUBLE) / s.c AS avg_helpful,
+       s.first_review, s.last_review, COALESCE(s.customer_count, 0) AS customer_count
+FROM product p LEFT JOIN s ON s.asin = p.asin
+"""
+
+PREVIEW_REPORT_SQL = """
+WITH r AS (SELECT product_group, asin, title, sales_rank,
+                  row_number() OVER (PARTITION BY product_group ORDER BY sales_rank, asin) AS k
+           FROM product WHERE sales_rank IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY product_group, sales_rank, asin) AS INTEGER) AS pos,
+       product_group, asin, title, sales_rank
+FROM r WHERE k <= 10 ORDER BY product_group, sales_rank, asin LIMIT 20
+"""

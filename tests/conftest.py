@@ -25,6 +25,7 @@ def tmp_root():
 
 
 def data_dir(scale: str) -> str:
+    """The folder of one scale of the shared test tables."""
     root = os.environ["TEST_DATA_DIR"]
     return os.path.join(root, scale)
 
