@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.operators import reports as R
-from folio.sources.csv_report import export_csv
+from folio.sources.csv_report import export_csv, read_csv_lines
 
 # Report names and their export file names, in run order; the first three need a product.
 REPORT_FILES = [
@@ -47,7 +47,6 @@ def run_dashboard(tables: dict[str, DataFrame], output: str, asin: str | None =
     for name, file_name in REPORT_FILES:
         if name not in reports:
             continue
-        df = reports[name].checkpoint()
-        export_csv(df, output, file_name)
-        rows.append((name, file_name, df.count()))
+        path = export_csv(reports[name], output, file_name)
+        rows.append((name, file_name, read_csv_lines(spark, path).count() - 1))
     return spark.createDataFrame(rows, "report string, file_name string, row_count bigint")

@@ -144,13 +144,12 @@ def plan_load(lines: DataFrame, existing: dict[str, DataFrame] | None = None,
                     existing, offered)
 
 
-def validate_new_rows(plan: LoadPlan) -> DataFrame:
+def validate_new_rows(new: dict[str, DataFrame], existing: dict[str, DataFrame]) -> DataFrame:
     """Integrity violations of the new rows, parents taken from existing plus new rows.
 
     Existing rows are not checked again.
     """
-    new = plan.new_rows
-    after = {name: plan.existing[name].unionByName(new[name]) for name in S.TABLE_ORDER}
+    after = {name: existing[name].unionByName(new[name]) for name in S.TABLE_ORDER}
     local = I.validate_tables(new).where(~F.col("rule").startswith("foreign_key:"))
     foreign_parts = []
     for child, column, parent, parent_column in S.FOREIGN_KEYS:
@@ -171,15 +170,34 @@ def faults(plan: LoadPlan) -> DataFrame:
 
 def write_load(plan: LoadPlan, store: TableStore, run_id: str,
                on_step: Callable[[str], None] | None = None) -> None:
-    """Validate the plan's new rows, then append each table as one batch of the run."""
-    violations = validate_new_rows(plan)
+    """Stage every table's new rows, validate them as written, then commit them.
+
+    Each table's rows are computed once, into an uncommitted data folder; the checks
+    read those folders; only when they pass do the commit entries go in, parents
+    first. Tables this run already committed are left as they are.
+    """
+    staged: dict[str, str] = {}
+    new: dict[str, DataFrame] = {}
+    for name in S.TABLE_ORDER:
+        batch = f"{run_id}-{name}"
+        if store.committed(name, batch):
+            new[name] = store.read_batch(name, batch, S.TABLES[name])
+        else:
+            staged[name] = store.stage(name, plan.new_rows[name], batch)
+            new[name] = store.read_staged(name, staged[name], S.TABLES[name])
+    violations = validate_new_rows(new, plan.existing).checkpoint()
     if not violations.isEmpty():
         raise LoadValidationError(violations)
+    quarantine = None
+    if not store.committed(QUARANTINE, f"{run_id}-{QUARANTINE}"):
+        quarantine = store.stage(QUARANTINE, plan.quarantine, f"{run_id}-{QUARANTINE}")
     for name in S.TABLE_ORDER:
-        store.append(name, plan.new_rows[name], f"{run_id}-{name}")
+        if name in staged:
+            store.commit(name, staged[name])
         if on_step:
             on_step(name)
-    store.append(QUARANTINE, plan.quarantine, f"{run_id}-{QUARANTINE}")
+    if quarantine:
+        store.commit(QUARANTINE, quarantine)
     if on_step:
         on_step(QUARANTINE)
 
