@@ -219,16 +219,22 @@ def product_review_summary(product: DataFrame, review: DataFrame) -> DataFrame:
                     F.coalesce(F.col("customer_count"), F.lit(0)).alias("customer_count")))
 
 
-def approx_reviewers_by_group(product: DataFrame, review: DataFrame) -> DataFrame:
+def approx_reviewers_by_group(product: DataFrame, review: DataFrame,
+                              lg_config_k: int = 14) -> DataFrame:
     """Exact review count and estimated distinct customers per product group.
 
-    HyperLogLog++ sketches (1% relative standard deviation) are merged map-side, so
-    the estimate costs one pass and no shuffle of customer ids.
+    Reviews are first summarised per product as a HyperLogLog sketch (built map-side,
+    so a hot product is no hot task), the sketches of a group's products are merged,
+    and the merged sketch gives the estimate. Only one row per product meets the
+    product table. With ``lg_config_k`` 14 the relative standard error is about 0.8%.
     """
-    return (review.join(product.select("asin", "product_group"), "asin")
+    per_product = review.groupBy("asin").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch"))
+    return (per_product.join(product.select("asin", "product_group"), "asin")
             .groupBy("product_group")
-            .agg(F.count(F.lit(1)).alias("review_count"),
-                 F.approx_count_distinct("customer_id", 0.01).cast("double")
+            .agg(F.sum("n").alias("review_count"),
+                 F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double")
                  .alias("customer_estimate")))
 
 

@@ -154,8 +154,11 @@ def validate_new_rows(new: dict[str, DataFrame], existing: dict[str, DataFrame])
     foreign_parts = []
     for child, column, parent, parent_column in S.FOREIGN_KEYS:
         keys = after[parent].select(F.col(parent_column).alias(column))
-        missing = new[child].where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-        foreign_parts.append(missing.groupBy().agg(F.count(F.lit(1)).alias("violations"))
+        per_key = (new[child].where(F.col(column).isNotNull()).groupBy(column)
+                   .agg(F.count(F.lit(1)).alias("n")))
+        missing = per_key.join(keys, column, "left_anti")
+        foreign_parts.append(missing.groupBy().agg(F.coalesce(F.sum("n"), F.lit(0))
+                                                   .alias("violations"))
                              .select(F.lit(child).alias("table_name"),
                                      F.lit(f"foreign_key:{column}").alias("rule"), "violations"))
     foreign = _union_all(foreign_parts).where(F.col("violations") > 0)

@@ -68,3 +68,18 @@ def test_ordered_reports_keep_their_order(spark):
     assert keys == sorted(keys)
     days = [r.review_date for r in jobs.daily_average_rating(spark, folder, HOT).collect()]
     assert days == sorted(days)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_reviewer_estimate_within_five_percent(spark, scale):
+    folder = data_dir(scale)
+    con = duck(folder)
+    exact = {g: (c, d) for g, c, d in con.execute(
+        "SELECT p.product_group, COUNT(*), COUNT(DISTINCT r.customer_id) FROM review r "
+        "JOIN product p ON p.asin = r.asin GROUP BY 1").fetchall()}
+    got = {r.product_group: (r.review_count, r.customer_estimate)
+           for r in jobs.approx_reviewers_by_group(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for group, (count, distinct) in exact.items():
+        assert got[group][0] == count
+        assert abs(got[group][1] - distinct) <= 0.05 * distinct
