@@ -227,3 +227,137 @@ def parse_counts(parsed: DataFrame, approximate: bool = False) -> DataFrame:
     if approximate:
         return out.select("record_count", "review_count", "similar_count", "customer_estimate")
     return out.select("record_count", "review_count", "customer_count", "similar_count")
+
+
+# -- reference SQL (DuckDB) stating what the dump jobs return --------------------------
+# White space is spelled out as a character class: the Unicode white space characters
+# and 0x1C to 0x1F. KEYED_LINES_SQL gives every stripped line its kind and record;
+# the statements below add their own final SELECT to it.
+
+_WS_SQL = (r"[\t\n\x{0b}\f\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+           r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+_NON_WS_SQL = "[^" + _WS_SQL[1:]
+
+KEYED_LINES_SQL = r"""
+WITH stripped AS (
+  SELECT source_file, line_no, regexp_replace(text, '^{ws}+|{ws}+$', '', 'g') AS line
+  FROM catalog_line),
+kinds AS (
+  SELECT *, CASE WHEN starts_with(line, 'Id:') THEN 'id'
+                 WHEN starts_with(line, 'ASIN:') THEN 'asin'
+                 WHEN starts_with(line, 'title:') THEN 'title'
+                 WHEN starts_with(line, 'group:') THEN 'group'
+                 WHEN starts_with(line, 'salesrank:') THEN 'salesrank'
+                 WHEN starts_with(line, 'similar:') THEN 'similar'
+                 WHEN starts_with(line, '|') THEN 'path' ELSE 'other' END AS kind
+  FROM stripped),
+keyed AS (
+  SELECT *, max(CASE WHEN kind = 'id' THEN line_no END) OVER (
+              PARTITION BY source_file ORDER BY line_no
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS id_line_no,
+         regexp_replace(split_part(line, CASE kind WHEN 'id' THEN 'Id:' WHEN 'asin' THEN 'ASIN:'
+                          WHEN 'title' THEN 'title:' WHEN 'group' THEN 'group:'
+                          WHEN 'salesrank' THEN 'salesrank:' WHEN 'similar' THEN 'similar:'
+                          ELSE chr(0) END, 2), '^{ws}+|{ws}+$', '', 'g') AS value
+  FROM kinds),
+matched AS (
+  SELECT *, regexp_extract(line,
+    '(?i)([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}){ws}+(?:cutomer|customer):{ws}*({nonws}+){ws}+'
+    || 'rating:{ws}*([0-9]+){ws}+votes:{ws}*([0-9]+){ws}+helpful:{ws}*([0-9]+)',
+    ['d', 'c', 'r', 'v', 'h']) AS m
+  FROM keyed WHERE kind = 'other'),
+candidates AS (
+  SELECT source_file, line_no, id_line_no, line, m.c AS customer_id,
+         CASE WHEN CAST(split_part(m.d, '-', 1) AS INTEGER) >= 1 THEN
+           try(make_date(CAST(split_part(m.d, '-', 1) AS INTEGER),
+                         CAST(split_part(m.d, '-', 2) AS INTEGER),
+                         CAST(split_part(m.d, '-', 3) AS INTEGER))) END AS review_date,
+         try_cast(m.r AS INTEGER) AS rating, try_cast(m.v AS INTEGER) AS votes,
+         try_cast(m.h AS INTEGER) AS helpful
+  FROM matched WHERE m.d <> ''),
+records AS (
+  SELECT source_file, id_line_no,
+         max(CASE WHEN kind = 'id' AND regexp_full_match(value, '[+-]?[0-9]+')
+                  THEN try_cast(value AS BIGINT) END) AS product_id,
+         arg_max_null(value, line_no) FILTER (WHERE kind = 'asin') AS asin,
+         arg_max_null(value, line_no) FILTER (WHERE kind = 'title') AS title,
+         arg_max_null(value, line_no) FILTER (WHERE kind = 'group') AS product_group,
+         arg_max_null(CASE WHEN regexp_full_match(value, '[+-]?[0-9]+')
+                           THEN try_cast(value AS INTEGER) END, line_no)
+           FILTER (WHERE kind = 'salesrank') AS sales_rank,
+         coalesce(flatten(list(regexp_split_to_array(line, '{ws}+')[3:] ORDER BY line_no)
+           FILTER (WHERE kind = 'similar')), []) AS similar_asins,
+         coalesce(flatten(list(list_filter(list_transform(string_split(line, '|'),
+             lambda x: regexp_replace(x, '^{ws}+|{ws}+$', '', 'g')), lambda x: x <> '') ORDER BY line_no)
+           FILTER (WHERE kind = 'path')), []) AS categories
+  FROM keyed WHERE id_line_no IS NOT NULL
+  GROUP BY source_file, id_line_no),
+reviews AS (
+  SELECT c.source_file, c.line_no, r.asin, c.customer_id, c.review_date, c.rating,
+         c.votes, c.helpful
+  FROM candidates c JOIN records r USING (source_file, id_line_no)
+  WHERE c.id_line_no IS NOT NULL AND c.review_date IS NOT NULL AND c.rating IS NOT NULL
+    AND c.votes IS NOT NULL AND c.helpful IS NOT NULL)
+""".format(ws=_WS_SQL, nonws=_NON_WS_SQL)
+
+SPLIT_RECORDS_SQL = KEYED_LINES_SQL + """
+SELECT source_file, id_line_no, max(line_no) AS end_line_no, list(line ORDER BY line_no) AS lines
+FROM keyed WHERE id_line_no IS NOT NULL GROUP BY source_file, id_line_no
+"""
+
+PARSE_RECORDS_SQL = KEYED_LINES_SQL + """
+SELECT source_file, id_line_no, product_id, asin, title, product_group, sales_rank,
+       similar_asins, categories
+FROM records
+"""
+
+PARSE_SIMILAR_SQL = KEYED_LINES_SQL + """
+SELECT source_file, id_line_no, CAST(pos AS INTEGER) AS pos, asin, similar_asins[pos] AS similar_asin
+FROM (SELECT *, unnest(range(1, len(similar_asins) + 1)) AS pos FROM records)
+"""
+
+PARSE_CATEGORIES_SQL = KEYED_LINES_SQL + """
+SELECT DISTINCT source_file, id_line_no, asin, unnest(categories) AS category_name FROM records
+"""
+
+PARSE_REVIEWS_SQL = KEYED_LINES_SQL + """
+SELECT source_file, line_no, asin, customer_id, review_date, rating, votes, helpful FROM reviews
+"""
+
+PARSE_REJECTS_SQL = KEYED_LINES_SQL + """
+, flagged AS (
+  SELECT k.source_file, k.line_no, k.line,
+         CASE WHEN k.kind = 'id' AND (NOT regexp_full_match(k.value, '[+-]?[0-9]+')
+                                      OR try_cast(k.value AS BIGINT) IS NULL) THEN 'bad_id'
+              WHEN k.id_line_no IS NULL AND (k.kind <> 'other' OR c.line_no IS NOT NULL)
+                THEN 'orphan_line'
+              WHEN k.kind = 'salesrank' AND regexp_full_match(k.value, '[+-]?[0-9]+')
+                   AND try_cast(k.value AS INTEGER) IS NULL THEN 'int_overflow'
+              WHEN c.line_no IS NOT NULL AND (c.rating IS NULL OR c.votes IS NULL
+                                              OR c.helpful IS NULL) THEN 'int_overflow'
+              WHEN c.line_no IS NOT NULL AND c.review_date IS NULL THEN 'bad_date'
+              WHEN k.kind = 'other' AND k.id_line_no IS NOT NULL AND c.line_no IS NULL
+                   AND regexp_matches(k.line, '(?i)cu(?:s)?tomer:') THEN 'no_match'
+         END AS reason
+  FROM keyed k LEFT JOIN candidates c USING (source_file, line_no))
+SELECT source_file, line_no, reason, line AS text FROM flagged WHERE reason IS NOT NULL
+"""
+
+PARSE_COUNTS_SQL = KEYED_LINES_SQL + """
+SELECT (SELECT count(*) FROM keyed WHERE kind = 'id') AS record_count,
+       (SELECT count(*) FROM reviews) AS review_count,
+       (SELECT count(DISTINCT customer_id) FROM reviews) AS customer_count,
+       (SELECT CAST(coalesce(sum(len(similar_asins)), 0) AS BIGINT) FROM records) AS similar_count
+"""
+
+CATEGORY_HIERARCHY_SQL = KEYED_LINES_SQL + r"""
+, paths AS (
+  SELECT source_file, line_no,
+         list_filter(list_transform(string_split(line, '|'),
+                     lambda x: regexp_replace(x, '^{ws}+|{ws}+$', '', 'g')), lambda x: x <> '') AS parts
+  FROM keyed WHERE kind = 'path' AND id_line_no IS NOT NULL),
+edges AS (
+  SELECT DISTINCT source_file, line_no, parts[i] AS parent_name, parts[i + 1] AS child_name
+  FROM (SELECT *, unnest(range(1, len(parts))) AS i FROM paths))
+SELECT parent_name, child_name, count(*) AS path_count FROM edges GROUP BY parent_name, child_name
+""".replace("{ws}", _WS_SQL)

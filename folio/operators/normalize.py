@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio import schema as S
+from folio.operators.dump import KEYED_LINES_SQL
 
 ORDER = ["source_file", "id_line_no"]
 # Review ids are offset + file rank * FILE_STRIDE + line number, which increases with
@@ -195,3 +196,15 @@ def build_reviewers(accepted: DataFrame, existing: DataFrame | None = None) -> D
     if existing is not None:
         customers = customers.join(existing.select("customer_id"), "customer_id", "left_anti")
     return customers
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------------
+
+FILL_PRODUCT_DEFAULTS_SQL = KEYED_LINES_SQL + """
+SELECT source_file, id_line_no, product_id, asin,
+       coalesce(nullif(title, ''), 'Sem Nome') AS title,
+       coalesce(nullif(product_group, ''), 'Sem Grupo') AS product_group, sales_rank
+FROM records
+WHERE product_id IS NOT NULL AND asin IS NOT NULL AND length(asin) BETWEEN 1 AND 10
+  AND (product_group IS NULL OR length(product_group) <= 50)
+"""

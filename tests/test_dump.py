@@ -152,3 +152,24 @@ def test_review_ids_follow_input_order(spark, shared):
     ordered = sorted(rows, key=lambda r: (r.source_file, r.line_no))
     ids = [r.review_id for r in ordered]
     assert ids == sorted(ids) and len(set(ids)) == len(ids)
+
+
+SQL_CASES = [
+    ("split_records", jobs.split_records, D.SPLIT_RECORDS_SQL),
+    ("parse_records", jobs.parse_records, D.PARSE_RECORDS_SQL),
+    ("parse_similar", jobs.parse_similar, D.PARSE_SIMILAR_SQL),
+    ("parse_categories", jobs.parse_categories, D.PARSE_CATEGORIES_SQL),
+    ("parse_reviews", jobs.parse_reviews, D.PARSE_REVIEWS_SQL),
+    ("parse_rejects", jobs.parse_rejects, D.PARSE_REJECTS_SQL),
+    ("parse_counts", jobs.parse_counts, D.PARSE_COUNTS_SQL),
+    ("category_hierarchy", jobs.category_hierarchy, D.CATEGORY_HIERARCHY_SQL),
+    ("fill_product_defaults", jobs.fill_product_defaults, N.FILL_PRODUCT_DEFAULTS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_dump_jobs_match_reference_sql(spark, scale, name, job, sql):
+    from tests.oracle_util import assert_same, duck
+    folder = data_dir(scale)
+    assert_same(job(spark, folder), duck(folder), sql)
