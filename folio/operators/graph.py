@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folio.session import materialize
+
 
 def _symmetric(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -49,11 +51,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node that has an edge: ``(node, component)``, where the
     component is its smallest node. ``edges`` has columns ``u, v``; direction is
     ignored and self-loops add nothing."""
-    current = (edges.where(F.col("u") != F.col("v"))
-               .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-               .distinct().checkpoint())
+    current = materialize(edges.where(F.col("u") != F.col("v"))
+                          .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+                          .distinct())
     while True:
-        current = _small_star(_large_star(current)).checkpoint()
+        current = materialize(_small_star(_large_star(current)))
         if _is_star_forest(current):
             break
     leaves = current.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from folio import schema as S
 from folio.operators.dump import KEYED_LINES_SQL
+from folio.session import materialize
 
 ORDER = ["source_file", "id_line_no"]
 # Review ids are offset + file rank * FILE_STRIDE + line number, which increases with
@@ -67,23 +68,22 @@ def dedup_products(accepted: DataFrame, existing: DataFrame | None = None) -> Da
     id and its ASIN is certainly stored; the records that clash with it are certainly
     skipped; the rest wait for the next round. Clean input takes one round. Every join
     includes the record position, which is unique, so a key shared by many records
-    cannot concentrate work in one task. Each round's result is checkpointed to cut
+    cannot concentrate work in one task. Each round's result is written out to cut
     the lineage.
     """
     cand = accepted.select(*ORDER, "product_id", "asin", "title", "product_group", "sales_rank")
     if existing is not None:
         cand = (cand.join(existing.select("product_id"), "product_id", "left_anti")
                 .join(existing.select("asin"), "asin", "left_anti"))
-    cand = cand.checkpoint()
+    cand = materialize(cand)
     stored = []
     while not cand.isEmpty():
-        safe = (cand.join(_first_per_key(cand, "product_id"), ["product_id", *ORDER], "left_semi")
-                .join(_first_per_key(cand, "asin"), ["asin", *ORDER], "left_semi")
-                .checkpoint())
+        safe = materialize(
+            cand.join(_first_per_key(cand, "product_id"), ["product_id", *ORDER], "left_semi")
+            .join(_first_per_key(cand, "asin"), ["asin", *ORDER], "left_semi"))
         stored.append(safe)
-        cand = (cand.join(safe.select("product_id"), "product_id", "left_anti")
-                .join(safe.select("asin"), "asin", "left_anti")
-                .checkpoint())
+        cand = materialize(cand.join(safe.select("product_id"), "product_id", "left_anti")
+                           .join(safe.select("asin"), "asin", "left_anti"))
     if not stored:
         return cand.select("asin", "product_id", "title", "product_group", "sales_rank", *ORDER)
     out = stored[0]
@@ -97,22 +97,25 @@ def category_names(accepted: DataFrame) -> DataFrame:
     return accepted.select(F.explode("categories").alias("category_name")).distinct()
 
 
-def build_categories(accepted: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def build_categories(accepted: DataFrame, existing: DataFrame | None = None,
+                     id_offset: int | None = None) -> DataFrame:
     """New category rows for names not in ``existing``, with ids above every existing id.
 
-    Ids come from a range-partitioned sort of the new names, so they are unique and
-    repeatable for the same input; the new rows are checkpointed so every later use
-    sees the same ids.
+    Ids start at ``id_offset`` (by default one above the largest existing id) and come
+    from a range-partitioned sort of the new names, so they are unique and repeatable
+    for the same input; the new rows are written out so every later use sees the same
+    ids.
     """
     names = category_names(accepted)
-    offset = 1
+    offset = id_offset or 1
     if existing is not None:
         names = names.join(existing.select("category_name"), "category_name", "left_anti")
-        top = existing.agg(F.max("category_id")).first()[0]
-        offset = (top or 0) + 1
+        if id_offset is None:
+            top = existing.agg(F.max("category_id")).first()[0]
+            offset = (top or 0) + 1
     ranked = (names.repartitionByRange("category_name").sortWithinPartitions("category_name")
               .withColumn("category_id", F.lit(offset) + F.monotonically_increasing_id()))
-    return ranked.select("category_name", "category_id").checkpoint()
+    return materialize(ranked.select("category_name", "category_id"))
 
 
 def record_categories(accepted: DataFrame, category: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from folio.operators import reports as R
 from folio.plans import dashboard as DB
 from folio.plans import load as L
 from folio.plans import uploads as U
-from folio.session import checkpoint_dir, scratch_dir
+from folio.session import checkpoint_dir, materialize, scratch_dir
 from folio.sources.csv_report import export_csv, read_csv_lines
 from folio.sources.store import TableStore
 from folio.sources.tables import (read_folder, read_parquet_table, read_tables as stored_tables,
@@ -208,7 +208,7 @@ def parse_categories(spark, root):
 
 
 def parse_reviews(spark, root):
-    parsed = _parsed(spark, root).checkpoint()
+    parsed = materialize(_parsed(spark, root))
     return D.parse_reviews(parsed, D.parse_records(parsed)).drop("id_line_no", "line")
 
 
@@ -231,7 +231,7 @@ def category_hierarchy(spark, root):
 # -- normalisation ---------------------------------------------------------------------
 
 def _accepted(spark, root) -> DataFrame:
-    return N.accepted_records(D.parse_records(_parsed(spark, root))).checkpoint()
+    return materialize(N.accepted_records(D.parse_records(_parsed(spark, root))))
 
 
 def fill_product_defaults(spark, root):
@@ -257,8 +257,8 @@ def build_product_categories(spark, root):
 
 
 def _fresh_reviews(spark, root) -> tuple[DataFrame, DataFrame]:
-    parsed = _parsed(spark, root).checkpoint()
-    records = D.parse_records(parsed).checkpoint()
+    parsed = materialize(_parsed(spark, root))
+    records = materialize(D.parse_records(parsed))
     stored = N.dedup_products(N.accepted_records(records)).select("asin")
     return N.accepted_reviews(D.parse_reviews(parsed, records), stored), stored
 

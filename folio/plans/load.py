@@ -20,6 +20,7 @@ from folio import schema as S
 from folio.operators import dump as D
 from folio.operators import integrity as I
 from folio.operators import normalize as N
+from folio.session import materialize
 from folio.sources.store import TableStore
 
 QUARANTINE = "quarantine"
@@ -89,8 +90,8 @@ def plan_load(lines: DataFrame, existing: dict[str, DataFrame] | None = None,
         store.append(stage, parsed, f"{run_id}-parsed")
         parsed = store.read_batch(stage, f"{run_id}-parsed", None)
     else:
-        parsed = parsed.checkpoint()
-    records = D.parse_records(parsed).checkpoint()
+        parsed = materialize(parsed)
+    records = materialize(D.parse_records(parsed))
     accepted = N.accepted_records(records)
 
     product_new = reuse("product")
@@ -100,7 +101,10 @@ def plan_load(lines: DataFrame, existing: dict[str, DataFrame] | None = None,
 
     category_new = reuse("category")
     if category_new is None:
-        category_new = N.build_categories(accepted, existing["category"])
+        offset = None
+        if store is not None and run_id:
+            offset = (store.id_max("category", f"{run_id}-") or 0) + 1
+        category_new = N.build_categories(accepted, existing["category"], offset)
     category_all = existing["category"].unionByName(
         category_new.select(*S.CATEGORY.fieldNames()))
 
@@ -109,7 +113,8 @@ def plan_load(lines: DataFrame, existing: dict[str, DataFrame] | None = None,
 
     reviews = D.parse_reviews(parsed, records)
     kept_reviews = N.accepted_reviews(reviews, stored_asins)
-    top_id = existing["review"].agg(F.max("review_id")).first()[0]
+    top_id = (store.id_max("review", f"{run_id}-") if store is not None and run_id
+              else existing["review"].agg(F.max("review_id")).first()[0])
     review_new = reuse("review")
     if review_new is None:
         review_new = N.build_reviews(kept_reviews, N.file_ranks(lines), (top_id or 0) + 1)
@@ -188,7 +193,7 @@ def write_load(plan: LoadPlan, store: TableStore, run_id: str,
         else:
             staged[name] = store.stage(name, plan.new_rows[name], batch)
             new[name] = store.read_staged(name, staged[name], S.TABLES[name])
-    violations = validate_new_rows(new, plan.existing).checkpoint()
+    violations = materialize(validate_new_rows(new, plan.existing))
     if not violations.isEmpty():
         raise LoadValidationError(violations)
     quarantine = None
@@ -223,7 +228,7 @@ def load_catalog(lines: DataFrame, store: TableStore, run_id: str,
     existing = store_tables(store, exclude_run=run_id)
     plan = plan_load(lines, existing, store, run_id)
     if strict:
-        found = faults(plan).checkpoint()
+        found = materialize(faults(plan))
         if not found.isEmpty():
             raise LoadRefused(found)
     write_load(plan, store, run_id, on_step)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every folio job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes, and splits skewed join partitions (hot
@@ -55,3 +55,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one job run."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/folio-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint`` but computes the rows only
+    once (a checkpoint computes them for its count and again for its files), and the
+    files survive the loss of any executor.
+    """
+    path = scratch_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

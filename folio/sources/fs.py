@@ -49,6 +49,23 @@ def create_marker(spark: SparkSession, path: str, text: str = "") -> bool:
     return True
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole content of a small file."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> bool:
     fs, src = _fs_and_path(spark, source)
     _, dst = _fs_and_path(spark, target)

@@ -96,3 +96,15 @@ def test_declared_types_are_enforced(spark, tmp_root):
     good = os.path.join(tmp_root, "good.parquet")
     spark.createDataFrame([("0000000001", 1)], "asin string, product_id bigint").write.parquet(good)
     assert read_parquet_table(spark, good, "product").first().asin == "0000000001"
+
+
+def test_store_knows_the_largest_id_without_scanning(spark, tmp_root):
+    from folio.sources import fs
+    store = TableStore(spark, tmp_root)
+    rows = spark.createDataFrame([(5, "Books[1]"), (9, "Music[2]")], S.CATEGORY)
+    store.append("category", rows, "a-category")
+    store.append("category", spark.createDataFrame([(3, "Folk[20]")], S.CATEGORY), "b-category")
+    assert store.id_max("category") == 9
+    assert store.id_max("category", exclude_batch_prefix="a-") == 3
+    entries = fs.list_names(spark, f"{tmp_root}/category/_log")
+    assert '"category_id": 9' in fs.read_text(spark, f"{tmp_root}/category/_log/{entries[0]}")
