@@ -37,8 +37,8 @@ def build_session(master: str | None = None, app_name: str = "folio",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Lineage cuts (``DataFrame.checkpoint``) and job scratch space go there, so
-    they survive the loss of any executor. The folder must be set up front.
+    Lineage cuts (``materialize``), stream checkpoints and job scratch space go there,
+    so they survive the loss of any executor. The folder must be set up front.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
