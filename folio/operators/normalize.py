@@ -75,7 +75,6 @@ def dedup_products(accepted: DataFrame, existing: DataFrame | None = None) -> Da
     if existing is not None:
         cand = (cand.join(existing.select("product_id"), "product_id", "left_anti")
                 .join(existing.select("asin"), "asin", "left_anti"))
-    cand = materialize(cand)
     stored = []
     while not cand.isEmpty():
         safe = materialize(

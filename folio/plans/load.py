@@ -193,9 +193,9 @@ def write_load(plan: LoadPlan, store: TableStore, run_id: str,
         else:
             staged[name] = store.stage(name, plan.new_rows[name], batch)
             new[name] = store.read_staged(name, staged[name], S.TABLES[name])
-    violations = materialize(validate_new_rows(new, plan.existing))
+    violations = validate_new_rows(new, plan.existing)
     if not violations.isEmpty():
-        raise LoadValidationError(violations)
+        raise LoadValidationError(materialize(violations))
     quarantine = None
     if not store.committed(QUARANTINE, f"{run_id}-{QUARANTINE}"):
         quarantine = store.stage(QUARANTINE, plan.quarantine, f"{run_id}-{QUARANTINE}")
@@ -228,9 +228,9 @@ def load_catalog(lines: DataFrame, store: TableStore, run_id: str,
     existing = store_tables(store, exclude_run=run_id)
     plan = plan_load(lines, existing, store, run_id)
     if strict:
-        found = materialize(faults(plan))
+        found = faults(plan)
         if not found.isEmpty():
-            raise LoadRefused(found)
+            raise LoadRefused(materialize(found))
     write_load(plan, store, run_id, on_step)
     return plan
 
