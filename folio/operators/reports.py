@@ -219,6 +219,24 @@ def product_review_summary(product: DataFrame, review: DataFrame) -> DataFrame:
                     F.coalesce(F.col("customer_count"), F.lit(0)).alias("customer_count")))
 
 
+def reviewer_summary(reviewer: DataFrame, review: DataFrame) -> DataFrame:
+    """One row per reviewer: review count, distinct products, mean rating and helpful
+    votes, first and last review day. Reviewers without reviews get count 0 and NULLs.
+
+    Reviews are aggregated per customer (combined map-side, so a very active reviewer
+    is no hot task) before meeting the reviewer table.
+    """
+    stats = review.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("c"), F.count_distinct("asin").alias("product_count"),
+        F.sum("rating").alias("rs"), F.sum("helpful").alias("hs"),
+        F.min("review_date").alias("first_review"), F.max("review_date").alias("last_review"))
+    return (reviewer.select("customer_id").join(stats, "customer_id", "left")
+            .select("customer_id", F.coalesce(F.col("c"), F.lit(0)).alias("review_count"),
+                    F.coalesce(F.col("product_count"), F.lit(0)).alias("product_count"),
+                    _mean("rs", "c").alias("avg_rating"), _mean("hs", "c").alias("avg_helpful"),
+                    "first_review", "last_review"))
+
+
 def approx_reviewers_by_group(product: DataFrame, review: DataFrame,
                               lg_config_k: int = 14) -> DataFrame:
     """Exact review count and estimated distinct customers per product group.
@@ -393,6 +411,18 @@ SELECT p.asin, p.product_group, COALESCE(s.c, 0) AS review_count,
 FROM product p LEFT JOIN s ON s.asin = p.asin
 """
 
+REVIEWER_SUMMARY_SQL = """
+WITH s AS (SELECT customer_id, COUNT(*) AS c, COUNT(DISTINCT asin) AS product_count,
+                  SUM(rating) AS rs, SUM(helpful) AS hs,
+                  MIN(review_date) AS first_review, MAX(review_date) AS last_review
+           FROM review GROUP BY customer_id)
+SELECT r.customer_id, COALESCE(s.c, 0) AS review_count,
+       COALESCE(s.product_count, 0) AS product_count,
+       CAST(s.rs AS DOUBLE) / s.c AS avg_rating, CAST(s.hs AS DOUBLE) / s.c AS avg_helpful,
+       s.first_review, s.last_review
+FROM reviewer r LEFT JOIN s ON s.customer_id = r.customer_id
+"""
+
 PREVIEW_REPORT_SQL = """
 WITH r AS (SELECT product_group, asin, title, sales_rank,
                   row_number() OVER (PARTITION BY product_group ORDER BY sales_rank, asin) AS k

@@ -144,6 +144,11 @@ def product_review_summary(spark, root):
     return R.product_review_summary(t["product"], t["review"])
 
 
+def reviewer_summary(spark, root):
+    t = _tables(spark, root, "reviewer", "review")
+    return R.reviewer_summary(t["reviewer"], t["review"])
+
+
 def approx_reviewers_by_group(spark, root):
     t = _tables(spark, root, "product", "review")
     return R.approx_reviewers_by_group(t["product"], t["review"])

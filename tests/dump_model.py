@@ -1,7 +1,7 @@
 """A plain-Python, one-line-at-a-time model of dump parsing and loading.
 
 It processes each file in line order exactly as the format describes, with no
-concern for scale, and serves as the brute-force reference for the Spark jobs.
+concern for scale; the Spark jobs must give the same results.
 """
 
 import datetime
