@@ -19,6 +19,7 @@ def _write(folder, name, data: bytes, compress=False):
     return path
 
 
+# invented dump text: a header, a CRLF file, an empty file and a file of repeated records
 FILES = {
     "a.txt": b"# header\nId:   1\nASIN: B1\n\n  title: x\nlast line without newline",
     "b.txt": b"Id:   2\r\nASIN: B2\r\n  title: crlf\r\n",
