@@ -173,3 +173,28 @@ def test_dump_jobs_match_reference_sql(spark, scale, name, job, sql):
     from tests.oracle_util import assert_same, duck
     folder = data_dir(scale)
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_dedup_equals_one_at_a_time_insertion(spark):
+    """Random cases, each with its own ids and keys, checked against sequential insertion."""
+    import random
+    rng = random.Random(7)
+    rows, want = [], set()
+    for case in range(300):
+        seen_ids, seen_asins = set(), set()
+        for position in range(rng.randint(1, 8)):
+            pid = case * 100 + rng.randint(0, 3)
+            asin = f"C{case}-{rng.choice('ABCD')}"
+            rows.append((f"f{rng.randint(0, 1)}", position * 10 + case % 7, pid, asin))
+        ordered = sorted((r for r in rows if r[3].startswith(f"C{case}-")), key=lambda r: (r[0], r[1]))
+        for source, line, pid, asin in ordered:
+            if pid in seen_ids or asin in seen_asins:
+                continue
+            seen_ids.add(pid)
+            seen_asins.add(asin)
+            want.add((source, line, pid, asin))
+    df = spark.createDataFrame(rows, "source_file string, id_line_no bigint, product_id bigint, asin string")
+    df = df.select("*", F.lit("t").alias("title"), F.lit("g").alias("product_group"),
+                   F.lit(None).cast("int").alias("sales_rank"))
+    kept = {(r.source_file, r.id_line_no, r.product_id, r.asin) for r in N.dedup_products(df).collect()}
+    assert kept == want
