@@ -2,9 +2,10 @@
 
 Fields are quoted only when they contain a comma, a double quote, CR or LF, with
 inner quotes doubled; NULL is an empty field; other text is written as is, spaces
-kept. The lines are built with column expressions and written by one task, in
-report order, which suits reports (they are cut to a few rows); the file then
-replaces any earlier file of that name.
+kept. The lines are built with column expressions, tagged with an increasing key
+right after the report's own ordering, and written by one task that sorts them by
+that key (merging partitions alone does not keep their order). That suits reports,
+which are cut to a few rows; the file then replaces any earlier file of that name.
 """
 
 from __future__ import annotations
@@ -25,10 +26,11 @@ def _field(col: Column) -> Column:
 
 
 def csv_lines(df: DataFrame) -> DataFrame:
-    """The header and the rows of ``df`` as CSV text lines, in order."""
+    """The header and the rows of ``df`` as CSV text lines, with ``key`` giving their order."""
     spark = df.sparkSession
-    header = spark.createDataFrame([(",".join(df.columns),)], "value string")
-    body = df.select(F.concat_ws(",", *[_field(F.col(c)) for c in df.columns]).alias("value"))
+    header = spark.createDataFrame([(-1, ",".join(df.columns))], "key long, value string")
+    body = df.select(F.monotonically_increasing_id().alias("key"),
+                     F.concat_ws(",", *[_field(F.col(c)) for c in df.columns]).alias("value"))
     return header.union(body)
 
 
@@ -37,7 +39,8 @@ def export_csv(df: DataFrame, folder: str, file_name: str) -> str:
     spark = df.sparkSession
     folder = folder.rstrip("/")
     work = f"{folder}/_{file_name}.{uuid.uuid4().hex[:12]}"
-    csv_lines(df).coalesce(1).write.option("lineSep", "\n").text(work)
+    (csv_lines(df).coalesce(1).sortWithinPartitions("key").select("value")
+     .write.option("lineSep", "\n").text(work))
     part = fs.files_matching(spark, work, "part-")[0]
     target = f"{folder}/{file_name}"
     jvm = spark.sparkContext._jvm
@@ -53,3 +56,23 @@ def export_csv(df: DataFrame, folder: str, file_name: str) -> str:
 def read_csv_lines(spark, path: str) -> DataFrame:
     """A written CSV file as ``(line_no, text)``, the header being line 1."""
     return scan_text_lines(spark, path).select("line_no", "text")
+
+
+# -- reference SQL (DuckDB): the best-seller report exported as CSV lines ---------------------
+
+EXPORT_BEST_SELLERS_CSV_SQL = r"""
+WITH r AS (SELECT product_group, asin, title, sales_rank,
+                  row_number() OVER (PARTITION BY product_group ORDER BY sales_rank, asin) AS k
+           FROM product WHERE sales_rank IS NOT NULL),
+q AS (SELECT CASE WHEN regexp_matches(v, '[,"\r\n]') THEN '"' || replace(v, '"', '""') || '"'
+                  ELSE v END AS f, pos, col
+      FROM (SELECT row_number() OVER (ORDER BY product_group, sales_rank, asin) AS pos,
+                   product_group, asin, title, CAST(sales_rank AS VARCHAR) AS sales_rank
+            FROM r WHERE k <= 10)
+      UNPIVOT (v FOR col IN (product_group, asin, title, sales_rank)))
+SELECT CAST(1 AS BIGINT) AS line_no, 'product_group,asin,title,sales_rank' AS text
+UNION ALL
+SELECT pos + 1, string_agg(f, ',' ORDER BY CASE col WHEN 'product_group' THEN 1 WHEN 'asin' THEN 2
+                                                    WHEN 'title' THEN 3 ELSE 4 END)
+FROM q GROUP BY pos
+"""

@@ -71,3 +71,24 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# -- reference SQL (DuckDB) -----------------------------------------------------------------
+
+READ_TABLES_SQL = """
+SELECT 'product' AS table_name, COUNT(*) AS row_count, COUNT(DISTINCT asin) AS distinct_first FROM product
+UNION ALL SELECT 'category', COUNT(*), COUNT(DISTINCT category_id) FROM category
+UNION ALL SELECT 'product_category', COUNT(*), COUNT(DISTINCT asin) FROM product_category
+UNION ALL SELECT 'reviewer', COUNT(*), COUNT(DISTINCT customer_id) FROM reviewer
+UNION ALL SELECT 'review', COUNT(*), COUNT(DISTINCT review_id) FROM review
+UNION ALL SELECT 'similar_product', COUNT(*), COUNT(DISTINCT asin) FROM similar_product
+"""
+
+WRITE_TABLES_SQL = """
+SELECT 'product' AS table_name, COUNT(*) AS rows_written FROM product
+UNION ALL SELECT 'category', COUNT(*) FROM category
+UNION ALL SELECT 'product_category', COUNT(*) FROM product_category
+UNION ALL SELECT 'reviewer', COUNT(*) FROM reviewer
+UNION ALL SELECT 'review', COUNT(*) FROM review
+UNION ALL SELECT 'similar_product', COUNT(*) FROM similar_product
+"""

@@ -109,3 +109,16 @@ def test_store_knows_the_largest_id_without_scanning(spark, tmp_root):
     assert store.id_max("category", exclude_batch_prefix="a-") == 3
     entries = fs.list_names(spark, f"{tmp_root}/category/_log")
     assert '"category_id": 9' in fs.read_text(spark, f"{tmp_root}/category/_log/{entries[0]}")
+
+
+def test_csv_export_keeps_report_order(spark, tmp_root):
+    from folio.plans import jobs
+    from tests.conftest import data_dir
+    report = jobs.best_sellers_by_group(spark, data_dir("sf0.01")).drop("pos")
+    path = csv_report.export_csv(report, tmp_root, "q4.csv")
+    with open(path, encoding="utf-8") as handle:
+        lines = handle.read().split("\n")
+    assert lines[0] == "product_group,asin,title,sales_rank"
+    rows = report.collect()
+    assert len(lines) == len(rows) + 2 and lines[-1] == ""
+    assert [line.split(",")[1] for line in lines[1:-1]] == [r.asin for r in rows]
