@@ -210,3 +210,56 @@ FROM records
 WHERE product_id IS NOT NULL AND asin IS NOT NULL AND length(asin) BETWEEN 1 AND 10
   AND (product_group IS NULL OR length(product_group) <= 50)
 """
+
+# Accepted records walked in input order, each stored unless its id or asin is taken.
+_STORED_PRODUCTS_SQL = KEYED_LINES_SQL + """
+, accepted AS (
+  SELECT source_file, id_line_no, product_id, asin,
+         coalesce(nullif(title, ''), 'Sem Nome') AS title,
+         coalesce(nullif(product_group, ''), 'Sem Grupo') AS product_group, sales_rank,
+         similar_asins, categories,
+         row_number() OVER (ORDER BY source_file, id_line_no) AS k
+  FROM records
+  WHERE product_id IS NOT NULL AND asin IS NOT NULL AND length(asin) BETWEEN 1 AND 10
+    AND (product_group IS NULL OR length(product_group) <= 50)),
+walk AS MATERIALIZED (
+  WITH RECURSIVE w(k, ids, asins, kept) AS (
+    SELECT 0, CAST([] AS BIGINT[]), CAST([] AS VARCHAR[]), CAST([] AS BIGINT[])
+    UNION ALL
+    SELECT a.k,
+           CASE WHEN list_contains(w.ids, a.product_id) OR list_contains(w.asins, a.asin)
+                THEN w.ids ELSE list_append(w.ids, a.product_id) END,
+           CASE WHEN list_contains(w.ids, a.product_id) OR list_contains(w.asins, a.asin)
+                THEN w.asins ELSE list_append(w.asins, a.asin) END,
+           CASE WHEN list_contains(w.ids, a.product_id) OR list_contains(w.asins, a.asin)
+                THEN w.kept ELSE list_append(w.kept, a.k) END
+    FROM w JOIN accepted a ON a.k = w.k + 1)
+  SELECT kept FROM w ORDER BY k DESC LIMIT 1),
+stored AS (SELECT * FROM accepted WHERE k IN (SELECT unnest(kept) FROM walk))
+"""
+
+DEDUP_PRODUCTS_SQL = _STORED_PRODUCTS_SQL + """
+SELECT asin, product_id, title, product_group, sales_rank, source_file, id_line_no FROM stored
+"""
+
+BUILD_REVIEWERS_SQL = _STORED_PRODUCTS_SQL + """
+SELECT DISTINCT customer_id FROM reviews
+WHERE asin IN (SELECT asin FROM stored) AND rating BETWEEN 1 AND 5 AND length(customer_id) <= 70
+"""
+
+LOAD_CATALOG_DUMP_SQL = _STORED_PRODUCTS_SQL + """
+, names AS (SELECT DISTINCT unnest(categories) AS category_name FROM accepted),
+pairs AS (SELECT DISTINCT asin, unnest(categories) AS category_name FROM accepted
+          WHERE asin IN (SELECT asin FROM stored)),
+kept_reviews AS (SELECT * FROM reviews WHERE asin IN (SELECT asin FROM stored)
+                 AND rating BETWEEN 1 AND 5 AND length(customer_id) <= 70),
+links AS (SELECT DISTINCT asin, similar_asin
+          FROM (SELECT asin, unnest(similar_asins) AS similar_asin FROM accepted)
+          WHERE asin IN (SELECT asin FROM stored) AND similar_asin IN (SELECT asin FROM stored))
+SELECT 'product' AS table_name, CAST(COUNT(*) AS BIGINT) AS stored FROM stored
+UNION ALL SELECT 'category', COUNT(*) FROM names
+UNION ALL SELECT 'product_category', COUNT(*) FROM pairs
+UNION ALL SELECT 'reviewer', COUNT(DISTINCT customer_id) FROM kept_reviews
+UNION ALL SELECT 'review', COUNT(*) FROM kept_reviews
+UNION ALL SELECT 'similar_product', COUNT(*) FROM links
+"""

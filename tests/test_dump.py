@@ -164,6 +164,9 @@ SQL_CASES = [
     ("parse_counts", jobs.parse_counts, D.PARSE_COUNTS_SQL),
     ("category_hierarchy", jobs.category_hierarchy, D.CATEGORY_HIERARCHY_SQL),
     ("fill_product_defaults", jobs.fill_product_defaults, N.FILL_PRODUCT_DEFAULTS_SQL),
+    ("dedup_products", jobs.dedup_products, N.DEDUP_PRODUCTS_SQL),
+    ("build_reviewers", jobs.build_reviewers, N.BUILD_REVIEWERS_SQL),
+    ("load_catalog_dump", jobs.load_catalog_dump, N.LOAD_CATALOG_DUMP_SQL),
 ]
 
 
