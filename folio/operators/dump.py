@@ -279,6 +279,7 @@ records AS (
   SELECT source_file, id_line_no,
          max(CASE WHEN kind = 'id' AND regexp_full_match(value, '[+-]?[0-9]+')
                   THEN try_cast(value AS BIGINT) END) AS product_id,
+         max(CASE WHEN line_no = id_line_no THEN line END) AS id_text,
          arg_max_null(value, line_no) FILTER (WHERE kind = 'asin') AS asin,
          arg_max_null(value, line_no) FILTER (WHERE kind = 'title') AS title,
          arg_max_null(value, line_no) FILTER (WHERE kind = 'group') AS product_group,
@@ -294,7 +295,7 @@ records AS (
   GROUP BY source_file, id_line_no),
 reviews AS (
   SELECT c.source_file, c.line_no, r.asin, c.customer_id, c.review_date, c.rating,
-         c.votes, c.helpful
+         c.votes, c.helpful, c.line
   FROM candidates c JOIN records r USING (source_file, id_line_no)
   WHERE c.id_line_no IS NOT NULL AND c.review_date IS NOT NULL AND c.rating IS NOT NULL
     AND c.votes IS NOT NULL AND c.helpful IS NOT NULL)
@@ -324,7 +325,7 @@ PARSE_REVIEWS_SQL = KEYED_LINES_SQL + """
 SELECT source_file, line_no, asin, customer_id, review_date, rating, votes, helpful FROM reviews
 """
 
-PARSE_REJECTS_SQL = KEYED_LINES_SQL + """
+REJECTED_LINES_CTE = """
 , flagged AS (
   SELECT k.source_file, k.line_no, k.line,
          CASE WHEN k.kind = 'id' AND (NOT regexp_full_match(k.value, '[+-]?[0-9]+')
@@ -340,6 +341,9 @@ PARSE_REJECTS_SQL = KEYED_LINES_SQL + """
                    AND regexp_matches(k.line, '(?i)cu(?:s)?tomer:') THEN 'no_match'
          END AS reason
   FROM keyed k LEFT JOIN candidates c USING (source_file, line_no))
+"""
+
+PARSE_REJECTS_SQL = KEYED_LINES_SQL + REJECTED_LINES_CTE + """
 SELECT source_file, line_no, reason, line AS text FROM flagged WHERE reason IS NOT NULL
 """
 

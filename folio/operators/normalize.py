@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio import schema as S
-from folio.operators.dump import KEYED_LINES_SQL
+from folio.operators.dump import KEYED_LINES_SQL, REJECTED_LINES_CTE
 from folio.session import materialize
 
 ORDER = ["source_file", "id_line_no"]
@@ -263,3 +263,48 @@ UNION ALL SELECT 'reviewer', COUNT(DISTINCT customer_id) FROM kept_reviews
 UNION ALL SELECT 'review', COUNT(*) FROM kept_reviews
 UNION ALL SELECT 'similar_product', COUNT(*) FROM links
 """
+
+LOAD_SUMMARY_SQL = _STORED_PRODUCTS_SQL + """
+, kept_reviews AS (SELECT * FROM reviews WHERE asin IN (SELECT asin FROM stored)
+                   AND rating BETWEEN 1 AND 5 AND length(customer_id) <= 70),
+offered_links AS (SELECT asin, similar_asin
+                  FROM (SELECT asin, unnest(similar_asins) AS similar_asin FROM accepted)
+                  WHERE asin IN (SELECT asin FROM stored)
+                    AND similar_asin IN (SELECT asin FROM stored))
+SELECT 'product' AS table_name, (SELECT COUNT(*) FROM accepted) AS submitted,
+       (SELECT COUNT(*) FROM stored) AS stored
+UNION ALL SELECT 'category', (SELECT COUNT(DISTINCT c) FROM (SELECT unnest(categories) AS c FROM accepted)),
+       (SELECT COUNT(DISTINCT c) FROM (SELECT unnest(categories) AS c FROM accepted))
+UNION ALL SELECT 'product_category',
+       (SELECT COALESCE(SUM(len(list_distinct(categories))), 0) FROM accepted),
+       (SELECT COUNT(*) FROM (SELECT DISTINCT asin, unnest(categories) FROM accepted
+                              WHERE asin IN (SELECT asin FROM stored)))
+UNION ALL SELECT 'reviewer', (SELECT COUNT(DISTINCT customer_id) FROM kept_reviews),
+       (SELECT COUNT(DISTINCT customer_id) FROM kept_reviews)
+UNION ALL SELECT 'review', (SELECT COUNT(*) FROM kept_reviews), (SELECT COUNT(*) FROM kept_reviews)
+UNION ALL SELECT 'similar_product', (SELECT COUNT(*) FROM offered_links),
+       (SELECT COUNT(*) FROM (SELECT DISTINCT asin, similar_asin FROM offered_links))
+"""
+
+LOAD_QUARANTINE_SQL = _STORED_PRODUCTS_SQL + REJECTED_LINES_CTE + """
+SELECT source_file, line_no, reason, line AS text FROM flagged WHERE reason IS NOT NULL
+UNION ALL
+SELECT source_file, id_line_no, CASE WHEN asin IS NULL OR asin = '' THEN 'no_asin'
+                                     WHEN length(asin) > 10 THEN 'asin_length'
+                                     ELSE 'group_length' END, id_text
+FROM records
+WHERE product_id IS NOT NULL AND (asin IS NULL OR asin = '' OR length(asin) > 10
+                                  OR length(product_group) > 50)
+UNION ALL
+SELECT source_file, id_line_no, 'pair_unknown_product', id_text FROM records
+WHERE (source_file, id_line_no) IN (SELECT (source_file, id_line_no) FROM accepted
+                                    WHERE len(categories) > 0
+                                      AND asin NOT IN (SELECT asin FROM stored))
+UNION ALL
+SELECT source_file, line_no,
+       CASE WHEN asin IS NULL OR asin NOT IN (SELECT asin FROM stored) THEN 'unknown_product'
+            WHEN rating NOT BETWEEN 1 AND 5 THEN 'rating_range' ELSE 'customer_length' END, line
+FROM reviews
+WHERE asin IS NULL OR asin NOT IN (SELECT asin FROM stored) OR rating NOT BETWEEN 1 AND 5
+   OR length(customer_id) > 70
+"""

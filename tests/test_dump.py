@@ -167,6 +167,8 @@ SQL_CASES = [
     ("dedup_products", jobs.dedup_products, N.DEDUP_PRODUCTS_SQL),
     ("build_reviewers", jobs.build_reviewers, N.BUILD_REVIEWERS_SQL),
     ("load_catalog_dump", jobs.load_catalog_dump, N.LOAD_CATALOG_DUMP_SQL),
+    ("load_summary", jobs.load_summary, N.LOAD_SUMMARY_SQL),
+    ("load_quarantine", jobs.load_quarantine, N.LOAD_QUARANTINE_SQL),
 ]
 
 
