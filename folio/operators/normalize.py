@@ -308,3 +308,16 @@ FROM reviews
 WHERE asin IS NULL OR asin NOT IN (SELECT asin FROM stored) OR rating NOT BETWEEN 1 AND 5
    OR length(customer_id) > 70
 """
+
+RELOAD_CATALOG_DUMP_SQL = """
+WITH first AS (""" + LOAD_CATALOG_DUMP_SQL + """)
+SELECT table_name, stored AS after_first,
+       CASE WHEN table_name = 'review' THEN 2 * stored ELSE stored END AS after_second
+FROM first
+"""
+
+LOAD_CATALOG_STRICT_SQL = """
+WITH q AS (""" + LOAD_QUARANTINE_SQL + """)
+SELECT reason, COUNT(*) AS fault_count FROM q
+WHERE reason NOT IN ('bad_date', 'no_match') GROUP BY reason
+"""
