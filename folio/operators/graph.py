@@ -40,11 +40,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every edge joins a leaf to its component's centre and no leaf is
     also a centre; edges are oriented larger node first."""
-    centres = edges.select(F.col("v").alias("u")).distinct()
-    stats = edges.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("u").alias("leaves")).first()
-    if stats["n"] != stats["leaves"]:
-        return False
-    return edges.select("u").join(centres, "u", "left_semi").isEmpty()
+    centres = edges.select(F.col("v").alias("u")).distinct().withColumn("is_centre", F.lit(1))
+    stats = (edges.select("u").join(centres, "u", "left")
+             .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("u").alias("leaves"),
+                  F.count("is_centre").alias("both")).first())
+    return stats["n"] == stats["leaves"] and stats["both"] == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
