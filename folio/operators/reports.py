@@ -26,6 +26,12 @@ def _top_n(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     return df.orderBy(*order).limit(n).withColumn("pos", F.row_number().over(Window.orderBy(*order)))
 
 
+def preview(report: DataFrame, order: list[Column], n: int = 20) -> DataFrame:
+    """The first ``n`` rows of a report in ``order``, with their position ``pos`` first."""
+    top = _top_n(report, order, n)
+    return top.select("pos", *[c for c in report.columns if c != "pos"])
+
+
 def _top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: int) -> DataFrame:
     window = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn("pos", F.row_number().over(window)).where(F.col("pos") <= n)
@@ -160,9 +166,13 @@ def _category_pairs(category: DataFrame, product_category: DataFrame) -> DataFra
 
 
 def most_helpful_categories(category: DataFrame, product_category: DataFrame,
-                            review: DataFrame, n: int = 5) -> DataFrame:
+                            review: DataFrame, n: int = 5,
+                            min_rating: int | None = None) -> DataFrame:
     """The n categories with the highest mean helpful votes, each review counted once
-    per category of its product."""
+    per category of its product. With ``min_rating`` only reviews rated at least that
+    count."""
+    if min_rating is not None:
+        review = review.where(F.col("rating") >= min_rating)
     sums = (_review_stats(review).join(_category_pairs(category, product_category), "asin")
             .groupBy("category_name")
             .agg(F.sum("helpful_sum").alias("s"), F.sum("review_count").alias("c"))
@@ -172,8 +182,13 @@ def most_helpful_categories(category: DataFrame, product_category: DataFrame,
 
 
 def most_helpful_categories_per_product(category: DataFrame, product_category: DataFrame,
-                                        review: DataFrame, n: int = 5) -> DataFrame:
-    """The n categories with the highest mean of their reviewed products' mean helpful."""
+                                        review: DataFrame, n: int = 5,
+                                        min_rating: int | None = None) -> DataFrame:
+    """The n categories with the highest mean of their reviewed products' mean helpful.
+
+    With ``min_rating`` only reviews rated at least that count."""
+    if min_rating is not None:
+        review = review.where(F.col("rating") >= min_rating)
     means = _review_stats(review).select(
         "asin", _mean("helpful_sum", "review_count").alias("product_mean"))
     pairs = _category_pairs(category, product_category).select("asin", "category_name").distinct()

@@ -7,7 +7,7 @@ new folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio import schema as S
@@ -162,11 +162,8 @@ def similar_components(spark, root):
 
 def preview_report(spark, root, n: int = 20):
     """The first ``n`` rows of the best-seller report, with their position."""
-    report = R.best_sellers_by_group(_tables(spark, root, "product")["product"])
-    order = [F.col("product_group"), F.col("sales_rank"), F.col("asin")]
-    top = report.orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("pos"),
-                      "product_group", "asin", "title", "sales_rank")
+    report = R.best_sellers_by_group(_tables(spark, root, "product")["product"]).drop("pos")
+    return R.preview(report, [F.col("product_group"), F.col("sales_rank"), F.col("asin")], n)
 
 
 def export_report_csv(spark, root, out_root: str | None = None):

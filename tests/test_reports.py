@@ -84,3 +84,12 @@ def test_distinct_reviewer_estimate_within_five_percent(spark, scale):
     for group, (count, distinct) in exact.items():
         assert got[group][0] == count
         assert abs(got[group][1] - distinct) <= 0.05 * distinct
+
+
+def test_category_reports_with_a_rating_floor(spark):
+    folder = data_dir("sf0.01")
+    con = duck(folder)
+    t = jobs._tables(spark, folder, "category", "product_category", "review")
+    got = R.most_helpful_categories(t["category"], t["product_category"], t["review"], min_rating=4)
+    assert_same(got, con, R.MOST_HELPFUL_CATEGORIES_SQL.replace(
+        "FROM review r JOIN pairs", "FROM (SELECT * FROM review WHERE rating >= 4) r JOIN pairs"))

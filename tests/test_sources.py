@@ -4,7 +4,6 @@ import gzip
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from folio import schema as S
 from folio.sources import csv_report, dump_files
