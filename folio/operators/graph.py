@@ -75,3 +75,21 @@ def similar_components(product: DataFrame, similar: DataFrame) -> DataFrame:
                 .select("asin", F.coalesce("component", "asin").alias("component_id")))
     sizes = assigned.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return assigned.join(sizes, "component_id").select("asin", "component_id", "component_size")
+
+
+# -- reference SQL (DuckDB): reachability by recursion, fine for small tables -----------------
+
+SIMILAR_COMPONENTS_SQL = """
+WITH RECURSIVE nodes AS (SELECT DISTINCT asin FROM product),
+edges AS (SELECT asin AS a, similar_asin AS b FROM similar_product
+          WHERE asin IN (SELECT asin FROM nodes) AND similar_asin IN (SELECT asin FROM nodes)
+            AND asin <> similar_asin),
+both_ways AS (SELECT a, b FROM edges UNION SELECT b, a FROM edges),
+reach(asin, other) AS (
+  SELECT asin, asin FROM nodes
+  UNION
+  SELECT r.asin, w.b FROM reach r JOIN both_ways w ON w.a = r.other),
+labelled AS (SELECT asin, min(other) AS component_id FROM reach GROUP BY asin)
+SELECT asin, component_id, COUNT(*) OVER (PARTITION BY component_id) AS component_size
+FROM labelled
+"""

@@ -321,3 +321,15 @@ WITH q AS (""" + LOAD_QUARANTINE_SQL + """)
 SELECT reason, COUNT(*) AS fault_count FROM q
 WHERE reason NOT IN ('bad_date', 'no_match') GROUP BY reason
 """
+
+# Links kept by a load onto the stored product table: the walk starts from the stored
+# ids and asins, so stored products count as earlier than every record.
+BUILD_SIMILAR_SQL = _STORED_PRODUCTS_SQL.replace(
+    "SELECT 0, CAST([] AS BIGINT[]), CAST([] AS VARCHAR[]), CAST([] AS BIGINT[])",
+    "SELECT 0, CAST(list(product_id) AS BIGINT[]), CAST(list(asin) AS VARCHAR[]), "
+    "CAST([] AS BIGINT[]) FROM product") + """
+, kept_asins AS (SELECT asin FROM stored UNION SELECT asin FROM product)
+SELECT DISTINCT asin, similar_asin
+FROM (SELECT asin, unnest(similar_asins) AS similar_asin FROM accepted)
+WHERE asin IN (SELECT asin FROM kept_asins) AND similar_asin IN (SELECT asin FROM kept_asins)
+"""

@@ -169,6 +169,7 @@ SQL_CASES = [
     ("load_catalog_dump", jobs.load_catalog_dump, N.LOAD_CATALOG_DUMP_SQL),
     ("load_summary", jobs.load_summary, N.LOAD_SUMMARY_SQL),
     ("load_quarantine", jobs.load_quarantine, N.LOAD_QUARANTINE_SQL),
+    ("build_similar", jobs.build_similar, N.BUILD_SIMILAR_SQL),
 ]
 
 

@@ -52,6 +52,7 @@ CASES = [
     ("check_domains", lambda s, d: jobs.check_domains(s, d), I.CHECK_DOMAINS_SQL),
     ("check_unique", lambda s, d: jobs.check_unique(s, d), I.CHECK_UNIQUE_SQL),
     ("check_foreign_keys", lambda s, d: jobs.check_foreign_keys(s, d), I.CHECK_FOREIGN_KEYS_SQL),
+    ("validate_tables", lambda s, d: jobs.validate_tables(s, d), I.VALIDATE_TABLES_SQL),
 ]
 
 
