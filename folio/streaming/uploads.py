@@ -5,8 +5,9 @@ The upload stream reads upload-line files as they land. Each micro-batch is load
 Spark re-runs an unfinished batch with the same id after a restart, and the store
 skips the writes that batch already committed, so no line is lost or appended twice.
 
-The daily rating stream keeps per (product, day) counts and rating sums in Spark's
-checkpointed state, with no watermark, so rows however late still count.
+The daily rating stream commits per (product, day) counts and rating sums of each
+micro-batch under its batch id, so the totals are exact across restarts and rows however
+late still count; no watermark drops anything.
 """
 
 from __future__ import annotations
@@ -50,30 +51,29 @@ def start_daily_rating_stream(stream: DataFrame, product: DataFrame, store: Tabl
                               available_now: bool = True) -> StreamingQuery:
     """Maintain review counts and rating sums per (asin, review_date).
 
-    Each batch writes the changed keys with their new totals to the
-    ``daily_rating_changes`` table of the store; ``daily_rating_view`` reads the
-    latest totals.
+    Each micro-batch is judged as a batch query (so adaptive execution can broadcast the
+    batch's few products instead of shuffling the product table) and its per-key counts
+    and rating sums are committed to the ``daily_rating_changes`` table under the batch
+    id; a re-run batch is skipped. ``daily_rating_view`` adds the batches up, late rows
+    included however late.
     """
-    totals = (accepted_uploads(stream, product)
-              .groupBy("asin", "review_date")
-              .agg(F.count(F.lit(1)).alias("review_count"),
-                   F.sum("rating").cast("bigint").alias("rating_sum")))
-
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        store.append(DAILY_CHANGES, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                     f"{name}-{batch_id}")
-
-    writer = (totals.writeStream.outputMode("update").foreachBatch(write_changes)
+    def write_totals(batch: DataFrame, batch_id: int) -> None:
+        totals = (accepted_uploads(batch, product)
+                  .groupBy("asin", "review_date")
+                  .agg(F.count(F.lit(1)).alias("review_count"),
+                       F.sum("rating").cast("bigint").alias("rating_sum"))
+                  .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        store.append(DAILY_CHANGES, totals, f"{name}-{batch_id}")
+
+    writer = (stream.writeStream.foreachBatch(write_totals)
               .option("checkpointLocation", checkpoint).queryName(name))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def daily_rating_view(store: TableStore) -> DataFrame:
-    """Latest count and mean rating per (asin, review_date) from the change table."""
-    changes = store.read(DAILY_CHANGES, DAILY_SCHEMA)
-    latest = changes.groupBy("asin", "review_date").agg(
-        F.max_by(F.struct("review_count", "rating_sum"), "batch_id").alias("t"))
-    return latest.select("asin", "review_date", F.col("t.review_count").alias("review_count"),
-                         (F.col("t.rating_sum").cast("double") / F.col("t.review_count"))
-                         .alias("avg_rating"))
+    """Count and mean rating per (asin, review_date) over every committed batch."""
+    totals = (store.read(DAILY_CHANGES, DAILY_SCHEMA).groupBy("asin", "review_date")
+              .agg(F.sum("review_count").alias("review_count"), F.sum("rating_sum").alias("s")))
+    return totals.select("asin", "review_date", "review_count",
+                         (F.col("s").cast("double") / F.col("review_count")).alias("avg_rating"))
