@@ -252,6 +252,39 @@ def reviewer_summary(reviewer: DataFrame, review: DataFrame) -> DataFrame:
                     "first_review", "last_review"))
 
 
+def mutual_similar_links(product: DataFrame, similar: DataFrame) -> DataFrame:
+    """Pairs of stored products that each list the other as similar, once per pair
+    (``asin`` < ``other_asin``), with both titles and sales ranks.
+
+    The link table meets its own mirror on both columns, so a product many others point
+    at is no hot key; self-links are left out.
+    """
+    links = similar.select("asin", "similar_asin").where(F.col("asin") < F.col("similar_asin")).distinct()
+    back = similar.select(F.col("similar_asin").alias("asin"), F.col("asin").alias("similar_asin"))
+    pairs = links.join(back.distinct(), ["asin", "similar_asin"], "left_semi")
+    left = product.select("asin", "title", "sales_rank")
+    right = product.select(F.col("asin").alias("similar_asin"), F.col("title").alias("other_title"),
+                           F.col("sales_rank").alias("other_sales_rank"))
+    return (pairs.join(left, "asin").join(right, "similar_asin")
+            .select("asin", "title", "sales_rank", F.col("similar_asin").alias("other_asin"),
+                    "other_title", "other_sales_rank"))
+
+
+def group_daily_ratings(product: DataFrame, review: DataFrame) -> DataFrame:
+    """Review count and mean rating per product group and day.
+
+    Reviews are first counted per (asin, day), combined map-side, so the join with the
+    product table sees one row per product and day rather than one per review.
+    """
+    per_day = review.groupBy("asin", "review_date").agg(F.count(F.lit(1)).alias("c"),
+                                                        F.sum("rating").alias("s"))
+    return (per_day.join(product.select("asin", "product_group"), "asin")
+            .groupBy("product_group", "review_date")
+            .agg(F.sum("c").alias("review_count"), F.sum("s").alias("s"))
+            .select("product_group", "review_date", "review_count",
+                    _mean("s", "review_count").alias("avg_rating")))
+
+
 def approx_reviewers_by_group(product: DataFrame, review: DataFrame,
                               lg_config_k: int = 14) -> DataFrame:
     """Exact review count and estimated distinct customers per product group.
@@ -438,6 +471,22 @@ SELECT r.customer_id, COALESCE(s.c, 0) AS review_count,
 FROM reviewer r LEFT JOIN s ON s.customer_id = r.customer_id
 """
 
+MUTUAL_SIMILAR_LINKS_SQL = """
+WITH pairs AS (SELECT DISTINCT s.asin, s.similar_asin FROM similar_product s
+               JOIN similar_product b ON b.asin = s.similar_asin AND b.similar_asin = s.asin
+               WHERE s.asin < s.similar_asin)
+SELECT p.asin, a.title, a.sales_rank, p.similar_asin AS other_asin, o.title AS other_title,
+       o.sales_rank AS other_sales_rank
+FROM pairs p JOIN product a ON a.asin = p.asin JOIN product o ON o.asin = p.similar_asin
+"""
+
+GROUP_DAILY_RATINGS_SQL = """
+SELECT p.product_group, r.review_date, COUNT(*) AS review_count,
+       CAST(SUM(r.rating) AS DOUBLE) / COUNT(*) AS avg_rating
+FROM review r JOIN product p ON p.asin = r.asin
+GROUP BY p.product_group, r.review_date
+"""
+
 PREVIEW_REPORT_SQL = """
 WITH r AS (SELECT product_group, asin, title, sales_rank,
                   row_number() OVER (PARTITION BY product_group ORDER BY sales_rank, asin) AS k

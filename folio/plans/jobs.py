@@ -144,6 +144,16 @@ def product_review_summary(spark, root):
     return R.product_review_summary(t["product"], t["review"])
 
 
+def mutual_similar_links(spark, root):
+    t = _tables(spark, root, "product", "similar_product")
+    return R.mutual_similar_links(t["product"], t["similar_product"])
+
+
+def group_daily_ratings(spark, root):
+    t = _tables(spark, root, "product", "review")
+    return R.group_daily_ratings(t["product"], t["review"])
+
+
 def reviewer_summary(spark, root):
     t = _tables(spark, root, "reviewer", "review")
     return R.reviewer_summary(t["reviewer"], t["review"])

@@ -48,6 +48,8 @@ CASES = [
     ("product_review_summary", lambda s, d: jobs.product_review_summary(s, d),
      R.PRODUCT_REVIEW_SUMMARY_SQL),
     ("reviewer_summary", lambda s, d: jobs.reviewer_summary(s, d), R.REVIEWER_SUMMARY_SQL),
+    ("mutual_similar_links", lambda s, d: jobs.mutual_similar_links(s, d), R.MUTUAL_SIMILAR_LINKS_SQL),
+    ("group_daily_ratings", lambda s, d: jobs.group_daily_ratings(s, d), R.GROUP_DAILY_RATINGS_SQL),
     ("check_not_null", lambda s, d: jobs.check_not_null(s, d), I.CHECK_NOT_NULL_SQL),
     ("check_domains", lambda s, d: jobs.check_domains(s, d), I.CHECK_DOMAINS_SQL),
     ("check_unique", lambda s, d: jobs.check_unique(s, d), I.CHECK_UNIQUE_SQL),
