@@ -204,3 +204,60 @@ def test_dedup_equals_one_at_a_time_insertion(spark):
                    F.lit(None).cast("int").alias("sales_rank"))
     kept = {(r.source_file, r.id_line_no, r.product_id, r.asin) for r in N.dedup_products(df).collect()}
     assert kept == want
+
+
+# An invented dump holding every kind of fault the loader handles.
+FAULTY = (
+    "ASIN: B0ORPHAN01\n"
+    "  2001-1-1  cutomer: CX  rating: 5  votes: 1  helpful: 1\n"
+    "Id:   10\r\n"
+    "ASIN: B000000010\r\n"
+    "\ttitle:\tTabbed\r\n"
+    "  group: Book\n"
+    "  salesrank: 3000000000\n"
+    "    0000-1-1  cutomer: C1  rating: 4  votes: 1  helpful: 1\n"
+    "    2002-2-2  customer: C2  rating: 4  votes: 3000000000  helpful: 1\n"
+    "    2002-2-3  CUSTOMER:C3  rating:5  votes:2  helpful:1\n"
+    "    2002-2-4  cutomer: C4 rating: 6 votes: 1 helpful: 0\n"
+    "Id:   abc\n"
+    "ASIN: B000000011\n"
+    "Id:   11\n"
+    "ASIN: B000000010\n"
+    "   |Books[1]|Rail[100]\n"
+    "    2003-1-1  cutomer: C5  rating: 3  votes: 1  helpful: 1\n"
+    "Id:   10\n"
+    "ASIN: B000000012\n"
+    "   |Books[1]|Maps[200]\n"
+    "    2003-1-2  cutomer: C6  rating: 3  votes: 1  helpful: 1\n"
+    "Id:   13\n"
+    "ASIN: B0000000130\n"
+    "Id:   14\n"
+    "  group: " + "G" * 51 + "\n"
+    "ASIN: B000000014\n"
+    "Id:   15\n"
+    "  title: no key\n"
+    "Id:   16\n"
+    "ASIN: B000000016\n"
+    "  similar: 2  B000000010  B000000016\n"
+    "    2004-4-4  cutomer: " + "L" * 71 + "  rating: 2  votes: 0  helpful: 0\n"
+)
+
+
+def test_faulty_dump_matches_model(spark, tmp_root):
+    lines = dump_lines(spark, {"faulty.txt": FAULTY})
+    model = M.load([(r.source_file, r.line_no, r.text) for r in lines.collect()])
+    store = TableStore(spark, tmp_root)
+    plan = L.load_catalog(lines, store, "faulty")
+    quarantine = sorted(tuple(r) for r in store.read(L.QUARANTINE, S.QUARANTINE).collect())
+    assert quarantine == sorted(model["quarantine"])
+    reasons = {r[2] for r in quarantine}
+    assert reasons >= {"orphan_line", "bad_id", "int_overflow", "bad_date", "no_asin",
+                       "asin_length", "group_length", "pair_unknown_product", "unknown_product",
+                       "rating_range", "customer_length"}
+    assert {(r.asin, r.product_id) for r in store.read("product", S.PRODUCT).collect()} == {
+        (p["asin"], p["product_id"]) for p in model["product"]}
+    assert {tuple(r) for r in store.read("similar_product", S.SIMILAR_PRODUCT).collect()} == \
+        model["similar_product"]
+    assert store.read("review", S.REVIEW).count() == len(model["review"])
+    faults = {r.reason for r in L.faults(plan).collect()}
+    assert "bad_date" not in faults and "bad_id" in faults
