@@ -155,7 +155,8 @@ def accepted_reviews(reviews: DataFrame, stored_asins: DataFrame) -> DataFrame:
 
 def review_rejects(reviews: DataFrame, stored_asins: DataFrame) -> DataFrame:
     """Review lines a load refuses, with the first reason, as quarantine rows."""
-    return (reviews.join(stored_asins.withColumn("stored", F.lit(True)), "asin", "left")
+    stored = stored_asins.select("asin").distinct().withColumn("stored", F.lit(True))
+    return (reviews.join(stored, "asin", "left")
             .withColumn("reason",
                         F.when(F.col("stored").isNull(), "unknown_product")
                         .when(~F.col("rating").between(S.RATING_MIN, S.RATING_MAX),
