@@ -155,11 +155,21 @@ def _confirm(candidates: DataFrame, sets: DataFrame) -> DataFrame:
             .where(common * 100 >= union * SIMILARITY_PERCENT).select("a", "b"))
 
 
-def _groups(links: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id`` and ``component`` (the smallest id reachable) of all documents."""
-    found = connected_components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
-    return (ids.join(found.select(F.col("node").alias("id"), "component"), "id", "left")
-            .select("id", F.coalesce("component", "id").alias("component")))
+def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``id``, ``component``) after more links between their members.
+
+    Only links between different groups count, so the graph shrinks from round to round.
+    """
+    one, two = (groups.select(F.col("id").alias(name), F.col("component").alias(of))
+                for name, of in (("a", "u"), ("b", "v")))
+    edges = materialize(links.join(one, "a").join(two, "b").where(F.col("u") != F.col("v"))
+                        .select("u", "v").distinct())
+    if edges.isEmpty():
+        return groups
+    merged = connected_components(edges).select(F.col("node").alias("component"),
+                                                F.col("component").alias("merged"))
+    return materialize(groups.join(merged, "component", "left")
+                       .select("id", F.coalesce("merged", "component").alias("component")))
 
 
 def _open_nodes(nodes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -190,17 +200,17 @@ def near_duplicates(documents: DataFrame, recall: float = RECALL) -> DataFrame:
     classes = materialize(filled.groupBy("set_mark").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"),
         F.first("sketch").alias("sketch")))
-    links = _links(documents, classes.drop("set_mark"), recall)
-    groups = materialize(_groups(links, classes.select("id")))
-    named = materialize(classes.select("set_mark", "id").join(groups, "id").select("set_mark", "component"))
+    groups = _similar_groups(documents, classes.drop("set_mark"), recall)
+    named = materialize(classes.select("set_mark", "id").join(groups, "id", "left")
+                        .select("set_mark", F.coalesce("component", "id").alias("component")))
     component = F.coalesce("component", "doc_id")
     return (sketched.join(named, "set_mark", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     (component == F.col("doc_id")).alias("kept")))
 
 
-def _links(documents: DataFrame, classes: DataFrame, recall: float) -> DataFrame:
-    """Links that connect all similar classes: (``a``, ``b``)."""
+def _similar_groups(documents: DataFrame, classes: DataFrame, recall: float) -> DataFrame:
+    """``id`` and ``component`` of the classes that share a node with another one."""
     missed = 1 - SIMILARITY_PERCENT / 100
     trees = math.ceil(math.log(1 - recall) / math.log(missed))
     roots = classes.withColumn("node", F.lit(0).cast("long"))
@@ -214,34 +224,30 @@ def _links(documents: DataFrame, classes: DataFrame, recall: float) -> DataFrame
     sets = materialize(_full_sets(documents.join(sized(met.withColumnRenamed("id", "doc_id")),
                                                  "doc_id", "left_semi")))
     pairs = nodes.where(F.col("id") != F.col("least")).select(F.col("id").alias("a"), F.col("least").alias("b"))
-    links = materialize(_confirm(_candidates(pairs, classes), sets))
+    groups = _merge(met.withColumn("component", F.col("id")),
+                    _confirm(_candidates(pairs, classes), sets))
     nodes = nodes.select("node", "id")
     for depth in range(1, DEEPEST + 1):
-        members = _open_nodes(nodes, _groups(links, met))
-        if members.isEmpty():
-            break
-        last = depth == DEEPEST
-        small = members if last else members.where(F.col("size") <= SMALL_NODE)
+        members = _open_nodes(nodes, groups)
+        small = members if depth == DEEPEST else members.where(F.col("size") <= SMALL_NODE)
         large = members.where(F.col("size") > SMALL_NODE)
+        more = depth < DEEPEST and not large.isEmpty()
         # Outside the group named `least`, everybody meets all members of other groups.
         other = small.select("node", F.col("id").alias("b"), F.col("component").alias("other"))
         pairs = (small.where(F.col("component") != F.col("least")).join(other, "node")
                  .where((F.col("component") != F.col("other"))
                         & ((F.col("other") == F.col("least")) | (F.col("id") < F.col("b"))))
                  .select(F.col("id").alias("a"), "b"))
-        if not last:
-            pivot = (large.groupBy("node").agg(F.min_by("id", F.xxhash64("id", "node")).alias("b")))
-            pivot = materialize(pivot.join(_labels(members), "b"))
+        if more:
+            chosen = large.groupBy("node").agg(F.min_by(F.struct("id", "component"),
+                                                        F.xxhash64("id", "node")).alias("one"))
+            chosen = materialize(chosen.select("node", F.col("one.id").alias("b"),
+                                               F.col("one.component").alias("other")))
             pairs = pairs.unionByName(
-                large.join(pivot, "node").where(F.col("component") != F.col("other"))
+                large.join(chosen, "node").where(F.col("component") != F.col("other"))
                 .select(F.col("id").alias("a"), "b"))
-        found = materialize(_confirm(_candidates(pairs, classes), sets))
-        links = links.unionByName(found)
-        if last:
+        groups = _merge(groups, _confirm(_candidates(pairs, classes), sets))
+        if not more:
             break
         nodes = materialize(_branch(large.join(classes.select("id", "sketch"), "id"), trees // 2, depth))
-    return links
-
-
-def _labels(members: DataFrame) -> DataFrame:
-    return members.select(F.col("id").alias("b"), F.col("component").alias("other")).distinct()
+    return groups
