@@ -4,8 +4,9 @@ Uses the alternating large-star / small-star edge rewriting of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014): each step is one
 aggregation and one join on the edge list, every component turns into a star around
 its smallest node, and the number of steps grows with the logarithm of the component
-size rather than its diameter. A node with very many links is only a hot join key,
-which adaptive execution splits.
+size rather than its diameter. A node with very many links is a hot join key. Adaptive
+execution can split it only where both sides come straight from a shuffle, so aggregates
+are written out before they are joined.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ def _symmetric(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node around u."""
     sym = _symmetric(edges)
-    low = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    low = materialize(sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return (sym.join(low, "u").where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
@@ -31,7 +32,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
     smaller = _symmetric(edges).where(F.col("v") < F.col("u"))
-    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    low = materialize(smaller.groupBy("u").agg(F.min("v").alias("m")))
     moved = (smaller.join(low, "u").where(F.col("v") != F.col("m"))
              .select(F.col("v").alias("u"), F.col("m").alias("v")))
     return moved.unionByName(low.select("u", F.col("m").alias("v"))).distinct()
@@ -54,13 +55,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     current = materialize(edges.where(F.col("u") != F.col("v"))
                           .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                           .distinct())
-    while True:
-        current = materialize(_small_star(_large_star(current)))
-        if _is_star_forest(current):
-            break
+    while not _is_star_forest(current):
+        current = materialize(_small_star(materialize(_large_star(current))))
     leaves = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     centres = current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    return leaves.unionByName(centres)
+    return materialize(leaves.unionByName(centres))
 
 
 def similar_components(product: DataFrame, similar: DataFrame) -> DataFrame:
@@ -73,7 +72,9 @@ def similar_components(product: DataFrame, similar: DataFrame) -> DataFrame:
     labels = connected_components(edges)
     assigned = (nodes.join(labels.withColumnRenamed("node", "asin"), "asin", "left")
                 .select("asin", F.coalesce("component", "asin").alias("component_id")))
-    sizes = assigned.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    assigned = materialize(assigned)
+    sizes = materialize(assigned.groupBy("component_id")
+                        .agg(F.count(F.lit(1)).alias("component_size")))
     return assigned.join(sizes, "component_id").select("asin", "component_id", "component_size")
 
 

@@ -66,4 +66,4 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = scratch_dir(df.sparkSession, "stage")
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
