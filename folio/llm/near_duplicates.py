@@ -34,11 +34,11 @@ SKETCH = 64
 # similarity 0.75 agree in less with a probability of about 3 in 10 million.
 LEAST_AGREEMENT = 0.47
 # Nodes up to this size are compared exhaustively; larger ones branch on.
-SMALL_NODE = 32
-DEEPEST = 6
-
-# Ids up to this many are sent to every executor, so that texts need no shuffle.
-BROADCAST_IDS = 1_000_000
+SMALL_NODE = 64
+# Nodes that are still large after so many branchings are compared exhaustively as well.
+DEEPEST = 4
+# Ids or pairs up to this many are sent to every executor, so that texts need no shuffle.
+BROADCAST_IDS = 500_000
 
 _ROUND = np.random.default_rng(4).integers(0, 2**32, (2, SKETCH), dtype=np.uint32)
 _FACTORS, _MASKS = _ROUND[0] | 1, _ROUND[1]
@@ -145,13 +145,60 @@ def _candidates(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return joined.select("a", "b", "sketch_a", "sketch_b").mapInArrow(agree, f"a {kind}, b {kind}")
 
 
+def _compare_nodes(members: DataFrame) -> DataFrame:
+    """Compare all members of small nodes: pairs of different groups that may be linked.
+
+    Members lie next to each other, so each is compared with the next one, the one after
+    that, and so on, for all nodes of a batch at once.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables(
+                [rest, pa.Table.from_batches([batch])])
+            nodes = table["node"].to_numpy()
+            rest = table.slice(int(np.searchsorted(nodes != nodes[-1:], False)) if len(nodes) else 0)
+            yield from pairs(table.slice(0, len(table) - len(rest)))
+        if rest is not None:
+            yield from pairs(rest)
+
+    def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        if not len(table):
+            return
+        ids = table["id"].combine_chunks()
+        node, group, size = (table[name].to_numpy() for name in ("node", "component", "n_shingles"))
+        tokens = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint32).reshape(-1, SKETCH)
+        for step in range(1, len(node)):
+            same = node[step:] == node[:-step]
+            if not same.any():
+                break
+            small, large = np.minimum(size[step:], size[:-step]), np.maximum(size[step:], size[:-step])
+            one = np.flatnonzero(same & (group[step:] != group[:-step])
+                                 & (small * 100 >= large * SIMILARITY_PERCENT))
+            one = one[(tokens[one] == tokens[one + step]).mean(axis=1) >= LEAST_AGREEMENT]
+            yield pa.record_batch({"a": ids.take(pa.array(one)), "b": ids.take(pa.array(one + step))})
+
+    kind = members.schema["id"].dataType.simpleString()
+    return (members.select("node", "id", "component", "n_shingles", "sketch").repartition("node")
+            .sortWithinPartitions("node").mapInArrow(compare, f"a {kind}, b {kind}"))
+
+
 def _confirm(candidates: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+    """The pairs whose full sets are similar enough.
+
+    If the candidates are few enough, they go to the sets, and only sets of candidates are
+    shuffled.
+    """
+    candidates = materialize(candidates)
     one, two = (sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
                 for name in "ab")
+    if candidates.count() <= BROADCAST_IDS:
+        candidates = F.broadcast(candidates)
+        two = two.join(F.broadcast(candidates.select("b").distinct()), "b", "left_semi")
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
-    return (candidates.join(one, "a").join(two, "b")
+    return (one.join(candidates, "a").join(two, "b")
             .where(common * 100 >= union * SIMILARITY_PERCENT).select("a", "b"))
 
 
@@ -228,26 +275,38 @@ def _similar_groups(documents: DataFrame, classes: DataFrame, recall: float) ->
                     _confirm(_candidates(pairs, classes), sets))
     nodes = nodes.select("node", "id")
     for depth in range(1, DEEPEST + 1):
-        members = _open_nodes(nodes, groups)
-        small = members if depth == DEEPEST else members.where(F.col("size") <= SMALL_NODE)
-        large = members.where(F.col("size") > SMALL_NODE)
-        more = depth < DEEPEST and not large.isEmpty()
-        # Outside the group named `least`, everybody meets all members of other groups.
-        other = small.select("node", F.col("id").alias("b"), F.col("component").alias("other"))
-        pairs = (small.where(F.col("component") != F.col("least")).join(other, "node")
-                 .where((F.col("component") != F.col("other"))
-                        & ((F.col("other") == F.col("least")) | (F.col("id") < F.col("b"))))
-                 .select(F.col("id").alias("a"), "b"))
+        members = _open_nodes(nodes, groups).join(classes, "id")
+        small = members.where(F.col("size") <= SMALL_NODE)
+        large = materialize(members.where(F.col("size") > SMALL_NODE))
+        candidates = _compare_nodes(small).distinct()
+        more = not large.isEmpty()
         if more:
-            chosen = large.groupBy("node").agg(F.min_by(F.struct("id", "component"),
-                                                        F.xxhash64("id", "node")).alias("one"))
-            chosen = materialize(chosen.select("node", F.col("one.id").alias("b"),
-                                               F.col("one.component").alias("other")))
-            pairs = pairs.unionByName(
-                large.join(chosen, "node").where(F.col("component") != F.col("other"))
-                .select(F.col("id").alias("a"), "b"))
-        groups = _merge(groups, _confirm(_candidates(pairs, classes), sets))
-        if not more:
+            pairs = _pivot_pairs(large) if depth < DEEPEST else _all_pairs(large)
+            candidates = candidates.unionByName(_candidates(pairs, classes))
+        groups = _merge(groups, _confirm(candidates, sets))
+        if not more or depth == DEEPEST:
             break
-        nodes = materialize(_branch(large.join(classes.select("id", "sketch"), "id"), trees // 2, depth))
+        nodes = materialize(_branch(large, trees // 2, depth))
     return groups
+
+
+def _pivot_pairs(members: DataFrame) -> DataFrame:
+    """Each member with one of its node, unless they are in one group."""
+    chosen = members.groupBy("node").agg(F.min_by(F.struct("id", "component"),
+                                                  F.xxhash64("id", "node")).alias("one"))
+    chosen = materialize(chosen.select("node", F.col("one.id").alias("b"),
+                                       F.col("one.component").alias("other")))
+    return (members.join(chosen, "node").where(F.col("component") != F.col("other"))
+            .select(F.col("id").alias("a"), "b"))
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """All pairs of a node's members from different groups whose sizes allow a link."""
+    other = members.select("node", F.col("id").alias("b"), F.col("component").alias("other"),
+                           F.col("n_shingles").alias("n"))
+    small, large = F.least("n", "n_shingles"), F.greatest("n", "n_shingles")
+    # Whoever is outside the node's first group meets that group, and each other once.
+    return (members.where(F.col("component") != F.col("least")).join(other, "node")
+            .where((F.col("component") != F.col("other")) & (small * 100 >= large * SIMILARITY_PERCENT)
+                   & ((F.col("other") == F.col("least")) | (F.col("id") < F.col("b"))))
+            .select(F.col("id").alias("a"), "b"))
