@@ -1,8 +1,8 @@
 """Find benchmark passages in documents, copied or paraphrased, by latent semantic retrieval.
 
 Passages of all documents are TF-IDF vectors over hashed words. A distributed randomised
-singular value decomposition (one pass with a random test matrix, then the Nystrom formula)
-gives their leading directions. Windows of every document and the benchmark items are
+singular value decomposition (one pass with a sparse random test matrix, then the Nystrom
+formula) gives their leading directions. Windows of every document and the benchmark items are
 compared by cosine in that space, and candidates are checked word by word: by the longest
 common subsequence, and for looser matches by the item's answer as well.
 """
@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.llm.text_kernels import distinct, join_texts, span_hashes, text_chunks, words
+from folio.llm.text_kernels import join_texts, span_hashes, text_chunks, words
 
 VOCABULARY = 4096        # hashed word buckets
-DIRECTIONS = 64
+DIRECTIONS = 48
 SPARE_DIRECTIONS = 8     # extra columns of the random test matrix
 BLOCK, BLOCKS = 8, 4     # a window has so many words in so many blocks; windows start at each block
-LEAST_COSINE = 0.5
+LEAST_COSINE = 0.65      # for items that fill a window; less for shorter ones
 COPIED = 0.7             # share of an item's words that makes a copy on its own
 PARAPHRASED = 0.5        # share that needs the answer besides
 ANSWER_WORDS = 3         # items without an answer of their own: so many last words
@@ -100,48 +100,40 @@ class LatentSpace:
 
 def fit_latent_space(documents: DataFrame, seed: int = 3) -> LatentSpace:
     """Leading directions of the TF-IDF vectors of all passages of all documents."""
-    texts = documents.select("text")
-
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(VOCABULARY + 1, np.int64)
-        for batch in batches:
-            for _, part in text_chunks(batch["text"], CHUNK):
-                hashes, first = _word_hashes(part)
-                passage = np.arange(len(hashes)) // (BLOCK * BLOCKS)
-                keys = distinct(passage * VOCABULARY + (hashes % np.uint64(VOCABULARY)).astype(np.int64))
-                total[:-1] += np.bincount(keys % VOCABULARY, minlength=VOCABULARY)
-                total[-1] += passage[-1] + 1 if len(passage) else 0
-        yield _slices(total, 1)
-
-    counted = _add_up(texts.mapInArrow(frequencies, "slice int, total binary"), np.int64)
-    if not len(counted) or not counted[-1]:
-        return LatentSpace(np.zeros((VOCABULARY, DIRECTIONS), np.float32))
-    weight = np.log((1 + counted[-1]) / (1 + counted[:-1])).astype(np.float32)
-    width = DIRECTIONS + SPARE_DIRECTIONS
-    test = np.random.default_rng(seed).normal(size=(VOCABULARY, width)).astype(np.float32)
+    width, length = DIRECTIONS + SPARE_DIRECTIONS, BLOCK * BLOCKS
+    rng = np.random.default_rng(seed)
+    column, sign = rng.integers(0, width, VOCABULARY), rng.choice((-1.0, 1.0), VOCABULARY)
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sum of a' (a test) over the unit vectors a of this task's passages."""
-        total = np.zeros((VOCABULARY, width), np.float32)
-        weighted = test * weight[:, None]
+        """Sum of c' (c test) over the word counts c of this task's passages, and of c."""
+        total = np.zeros((VOCABULARY, width + 1))
         for batch in batches:
             for _, part in text_chunks(batch["text"], CHUNK):
                 hashes, _ = _word_hashes(part)
                 if not len(hashes):
                     continue
                 bucket = (hashes % np.uint64(VOCABULARY)).astype(np.uint16)
-                starts = np.arange(0, len(bucket), BLOCK * BLOCKS)
-                passage = np.add.reduceat(weighted[bucket], starts, axis=0)
-                passage /= np.add.reduceat(weight[bucket]**2, starts)[:, None] + 1e-6
+                passage = np.arange(len(bucket)) // length
+                image = np.bincount(passage * width + column[bucket], sign[bucket],
+                                    (passage[-1] + 1) * width).reshape(-1, width).astype(np.float32)
                 order = np.argsort(bucket, kind="stable")
                 ordered = bucket[order]
                 runs = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-                total[ordered[runs]] += np.add.reduceat(passage[order // (BLOCK * BLOCKS)], runs, axis=0)
-        yield _slices(total * weight[:, None], 8)
-
-    image = _add_up(texts.mapInArrow(products, "slice int, total binary"), np.float32)
-    image = image.reshape(VOCABULARY, width).astype(np.float64)
-    inner = test.T.astype(np.float64) @ image
+                total[ordered[runs], :-1] += np.add.reduceat(image[passage[order]], runs, axis=0)
+                total[:, -1] += np.bincount(bucket, minlength=VOCABULARY)
+        yield _slices(total, 8)
+
+    total = _add_up(documents.select("text").mapInArrow(products, "slice int, total binary"), np.float64)
+    total = total.reshape(-1, width + 1)
+    counts = total[:, -1]
+    if not counts.any():
+        return LatentSpace(np.zeros((VOCABULARY, DIRECTIONS), np.float32))
+    # Weighting the words afterwards is the same as a test matrix with the inverse weights.
+    weight = np.log1p(counts.sum() / length / (1 + counts))
+    image = total[:, :-1] * weight[:, None]
+    test = np.zeros((VOCABULARY, width))
+    test[np.arange(VOCABULARY), column] = sign / weight
+    inner = test.T @ image
     values, vectors = np.linalg.eigh((inner + inner.T) / 2)
     good = values > values[-1] * 1e-9
     left, strength, _ = np.linalg.svd(image @ (vectors[:, good] / np.sqrt(values[good])), full_matrices=False)
@@ -158,6 +150,7 @@ class Items:
     answers: list[np.ndarray]
     vectors: np.ndarray        # unit vectors of the items' windows
     item: np.ndarray           # item of each vector
+    least: np.ndarray          # least cosine for each vector
 
     @classmethod
     def of(cls, rows: list, space: LatentSpace) -> "Items":
@@ -169,7 +162,9 @@ class Items:
         vectors, starts, item = space.windows(hashes, first)
         # Of a long item, windows that are cut off at its end say little.
         whole = (starts == first[item]) | (starts + BLOCK * BLOCKS <= first[item + 1])
-        return cls([row.item_id for row in rows], found, answers, vectors[whole], item[whole])
+        filled = np.minimum(np.diff(first), BLOCK * BLOCKS) / (BLOCK * BLOCKS)
+        return cls([row.item_id for row in rows], found, answers, vectors[whole], item[whole],
+                   (LEAST_COSINE * np.sqrt(filled[item[whole]])).astype(np.float32))
 
 
 def common_subsequence(items: np.ndarray, regions: np.ndarray) -> np.ndarray:
@@ -198,7 +193,7 @@ def find_items(texts: list[bytes], space: LatentSpace, items: Items) -> list[lis
     if not len(vectors) or not len(items.vectors):
         return found
     cosine = vectors @ items.vectors.T
-    window, vector = np.nonzero(cosine >= LEAST_COSINE)
+    window, vector = np.nonzero(cosine >= items.least)
     if not len(window):
         return found
     # The best window of each text and item, widened so that the whole item fits.
@@ -210,14 +205,16 @@ def find_items(texts: list[bytes], space: LatentSpace, items: Items) -> list[lis
         part = order[begin:begin + 2000]
         regions = []
         for at, number in zip(window[part], item[part]):
-            reach = len(items.words[number]) + BLOCK
+            reach = max(len(items.words[number]) - BLOCK * (BLOCKS - 2), 2 * BLOCK)
             regions.append(hashes[max(first[text[at]], starts[at] - reach):
                                   min(first[text[at] + 1], starts[at] + BLOCK * BLOCKS + reach)])
         common = common_subsequence(_padded([items.words[number] for number in item[part]]), _padded(regions))
         for at, number, length, region in zip(window[part], item[part], common, regions):
             share = float(length) / len(items.words[number])
+            if share < PARAPHRASED:
+                continue
             answered = bool(np.isin(items.answers[number], region).all())
-            if share >= COPIED or share >= PARAPHRASED and answered:
+            if share >= COPIED or answered:
                 found[text[at]].append({"item_id": items.ids[number], "share": share, "answered": answered})
     return found
 

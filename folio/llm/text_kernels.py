@@ -20,7 +20,8 @@ _WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
-_BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
+# A random value for each byte; upper and lower case have the same one.
+_BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers: dict[int, np.ndarray] = {}
 
@@ -91,7 +92,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """A 64-bit hash of each ``data[start:end]`` with A-Z lower-cased."""
     powers, inverse = _power_table(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[_LOWER[data]] * powers[:len(data)], out=total[1:])
+    np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=total[1:])
     return mix((total[ends] - total[starts]) * inverse[starts]
                + (ends - starts).astype(np.uint64))
 
