@@ -100,30 +100,17 @@ def _full_sets(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(collect, f"doc_id {kind}, shingles array<long>")
 
 
-def _branch(members: DataFrame, choices: int, depth: int) -> DataFrame:
+def _branch(members: DataFrame, classes: DataFrame, choices: int, depth: int) -> DataFrame:
     """Children of the nodes: (``node``, ``id``) for each chosen token of each member.
 
-    ``members`` has ``node``, ``id`` and ``sketch``. The node decides which tokens are
-    chosen, so all its members branch by the same ones.
+    Every depth chooses other tokens of the sketch, so only these are joined to the members.
     """
-
-    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            node = batch["node"].to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            tokens = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint32).reshape(-1, SKETCH)
-            rows = np.arange(len(node))
-            start = mix(node + np.uint64(depth)) % np.uint64(SKETCH)
-            for k in range(choices):
-                # An odd stride reaches different tokens of the sketch each time.
-                place = ((start + np.uint64(k * 7)) % np.uint64(SKETCH)).astype(np.int64)
-                token = tokens[rows, place].astype(np.uint64)
-                child = mix(mix(node + np.uint64(k + 1)) ^ mix(token + (place.astype(np.uint64) << np.uint64(32))))
-                yield pa.record_batch({"node": child.view(np.int64), "id": batch["id"]})
-
-    kind = members.schema["id"].dataType.simpleString()
-    return members.select("node", "id", "sketch").mapInArrow(children, f"node long, id {kind}")
+    places = [(depth * choices + k) * 5 % SKETCH for k in range(choices)]
+    tokens = classes.select("id", F.array(*[F.substring("sketch", 4 * place + 1, 4)
+                                            for place in places]).alias("tokens"))
+    child = F.posexplode("tokens").alias("choice", "token")
+    return (members.select("node", "id").join(tokens, "id").select("node", "id", child)
+            .select(F.xxhash64("node", "choice", "token").alias("node"), "id"))
 
 
 def _candidates(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -260,8 +247,8 @@ def _similar_groups(documents: DataFrame, classes: DataFrame, recall: float) ->
     """``id`` and ``component`` of the classes that share a node with another one."""
     missed = 1 - SIMILARITY_PERCENT / 100
     trees = math.ceil(math.log(1 - recall) / math.log(missed))
-    roots = classes.withColumn("node", F.lit(0).cast("long"))
-    nodes = materialize(_branch(roots, trees, 0))
+    roots = classes.select("id", F.lit(0).cast("long").alias("node"))
+    nodes = materialize(_branch(roots, classes, trees, 0))
     # Documents that are alone in their nodes are like no other.
     shared = materialize(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size"),
                                                    F.min("id").alias("least"))
@@ -275,18 +262,18 @@ def _similar_groups(documents: DataFrame, classes: DataFrame, recall: float) ->
                     _confirm(_candidates(pairs, classes), sets))
     nodes = nodes.select("node", "id")
     for depth in range(1, DEEPEST + 1):
-        members = _open_nodes(nodes, groups).join(classes, "id")
-        small = members.where(F.col("size") <= SMALL_NODE)
-        large = materialize(members.where(F.col("size") > SMALL_NODE))
+        members = _open_nodes(nodes, groups)
+        small = members.where(F.col("size") <= SMALL_NODE).join(classes, "id")
+        large = members.where(F.col("size") > SMALL_NODE)
         candidates = _compare_nodes(small).distinct()
         more = not large.isEmpty()
         if more:
-            pairs = _pivot_pairs(large) if depth < DEEPEST else _all_pairs(large)
+            pairs = _pivot_pairs(large) if depth < DEEPEST else _all_pairs(large.join(classes.drop("sketch"), "id"))
             candidates = candidates.unionByName(_candidates(pairs, classes))
         groups = _merge(groups, _confirm(candidates, sets))
         if not more or depth == DEEPEST:
             break
-        nodes = materialize(_branch(large, trees // 2, depth))
+        nodes = materialize(_branch(large, classes, trees // 2, depth))
     return groups
 
 
