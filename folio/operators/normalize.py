@@ -91,6 +91,10 @@ def dedup_products(accepted: DataFrame, existing: DataFrame | None = None) -> Da
     return out.select("asin", "product_id", "title", "product_group", "sales_rank", *ORDER)
 
 
+# Buckets that new category names are numbered in.
+CATEGORY_BUCKETS = 1024
+
+
 def category_names(accepted: DataFrame) -> DataFrame:
     """Distinct category names over the accepted records."""
     return accepted.select(F.explode("categories").alias("category_name")).distinct()
@@ -100,10 +104,9 @@ def build_categories(accepted: DataFrame, existing: DataFrame | None = None,
                      id_offset: int | None = None) -> DataFrame:
     """New category rows for names not in ``existing``, with ids above every existing id.
 
-    Ids start at ``id_offset`` (by default one above the largest existing id) and come
-    from a range-partitioned sort of the new names, so they are unique and repeatable
-    for the same input; the new rows are written out so every later use sees the same
-    ids.
+    Ids start at ``id_offset`` (by default one above the largest existing id). Names are
+    numbered within a fixed number of hash buckets, one bucket after the other, so the same
+    new names always get the same ids, however the data is partitioned.
     """
     names = category_names(accepted)
     offset = id_offset or 1
@@ -112,8 +115,14 @@ def build_categories(accepted: DataFrame, existing: DataFrame | None = None,
         if id_offset is None:
             top = existing.agg(F.max("category_id")).first()[0]
             offset = (top or 0) + 1
-    ranked = (names.repartitionByRange("category_name").sortWithinPartitions("category_name")
-              .withColumn("category_id", F.lit(offset) + F.monotonically_increasing_id()))
+    placed = materialize(names.withColumn("bucket", F.pmod(F.xxhash64("category_name"),
+                                                           F.lit(CATEGORY_BUCKETS))))
+    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = (placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+              .select("bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("category_name"))
+    ranked = placed.join(before, "bucket").withColumn(
+        "category_id", F.lit(offset) + F.col("before") + place - 1)
     return materialize(ranked.select("category_name", "category_id"))
 
 

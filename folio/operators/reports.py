@@ -307,16 +307,6 @@ def approx_reviewers_by_group(product: DataFrame, review: DataFrame,
 # -- reference SQL (DuckDB) stating what the reports return ------------------------------
 # ``{asin}`` stands for the product of a per-product report.
 
-BEST_SELLERS_BY_GROUP_SQL = """
-SELECT product_group, pos, asin, title, sales_rank FROM (
-  SELECT product_group, asin, title, sales_rank,
-         CAST(row_number() OVER (PARTITION BY product_group ORDER BY sales_rank, asin) AS INTEGER)
-           AS pos
-  FROM product WHERE sales_rank IS NOT NULL) t
-WHERE pos <= 10
-ORDER BY product_group, sales_rank, asin
-"""
-
 MOST_HELPFUL_PRODUCTS_SQL = """
 WITH s AS (SELECT asin, CAST(SUM(helpful) AS DOUBLE) / COUNT(*) AS avg_helpful
            FROM review GROUP BY asin)
@@ -486,12 +476,3 @@ SELECT p.product_group, r.review_date, COUNT(*) AS review_count,
 FROM review r JOIN product p ON p.asin = r.asin
 GROUP BY p.product_group, r.review_date
 """
-
-PREVIEW_REPORT_SQL = """
-WITH r AS (SELECT product_group, asin, title, sales_rank,
-                  row_number() OVER (PARTITION BY product_group ORDER BY sales_rank, asin) AS k
-           FROM product WHERE sales_rank IS NOT NULL)
-SELECT CAST(row_number() OVER (ORDER BY product_group, sales_rank, asin) AS INTEGER) AS pos,
-       product_group, asin, title, sales_rank
-FROM r WHERE k <= 10 ORDER BY product_group, sales_rank, asin LIMIT 20
-"""

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators import reports as R
-from folio.sources.csv_report import export_csv, read_csv_lines
+from folio.sources.csv_report import export_csv
 
 # Report names and their export file names, in run order; the first three need a product.
 REPORT_FILES = [
@@ -39,6 +39,11 @@ def dashboard_reports(tables: dict[str, DataFrame], asin: str | None = None) ->
     return out
 
 
+def _csv_records(spark: SparkSession, path: str) -> int:
+    """Rows of an exported report; a quoted title may hold line breaks."""
+    return spark.read.csv(path, header=True, quote='"', escape='"', multiLine=True).count()
+
+
 def run_dashboard(tables: dict[str, DataFrame], output: str, asin: str | None = None) -> DataFrame:
     """Export every report to ``output``; one row per report with its file and row count."""
     spark = tables["product"].sparkSession
@@ -48,5 +53,5 @@ def run_dashboard(tables: dict[str, DataFrame], output: str, asin: str | None =
         if name not in reports:
             continue
         path = export_csv(reports[name], output, file_name)
-        rows.append((name, file_name, read_csv_lines(spark, path).count() - 1))
+        rows.append((name, file_name, _csv_records(spark, path)))
     return spark.createDataFrame(rows, "report string, file_name string, row_count bigint")

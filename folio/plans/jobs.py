@@ -7,6 +7,8 @@ new folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -190,11 +192,16 @@ def run_dashboard(spark, root, asin: str | None = None, out_root: str | None = N
     return DB.run_dashboard(tables, _out(spark, out_root, "dashboard"), asin)
 
 
+def new_run(purpose: str) -> str:
+    """An identity of its own for each run, so that no run takes another's work for its own."""
+    return f"{purpose}-{uuid.uuid4().hex[:12]}"
+
+
 # -- stored tables -------------------------------------------------------------------
 
 def write_tables(spark, root, out_root: str | None = None):
     store = TableStore(spark, _out(spark, out_root, "tables"))
-    return _write(store, _tables(spark, root), "write")
+    return _write(store, _tables(spark, root), new_run("write"))
 
 
 def read_tables(spark, root):
@@ -295,10 +302,14 @@ def build_similar(spark, root):
 
 # -- loads -----------------------------------------------------------------------------
 
-def load_catalog_dump(spark, root, out_root: str | None = None, run_id: str = "load"):
-    """Load ``catalog_line`` into six empty tables; row count per table."""
+def load_catalog_dump(spark, root, out_root: str | None = None,
+                      run_id: str | None = None):
+    """Load ``catalog_line`` into six empty tables; row count per table.
+
+    Give the ``run_id`` of an interrupted load to finish it; without one, a new load begins.
+    """
     store = TableStore(spark, _out(spark, out_root, "load"))
-    L.load_catalog(dump_lines(spark, root), store, run_id)
+    L.load_catalog(dump_lines(spark, root), store, run_id or new_run("load"))
     return L.table_counts(store).select("table_name", "stored")
 
 
@@ -317,7 +328,7 @@ def load_catalog_strict(spark, root, out_root: str | None = None):
     load went ahead). The tables are not touched when a fault is found."""
     store = TableStore(spark, _out(spark, out_root, "strict"))
     try:
-        L.load_catalog(dump_lines(spark, root), store, "strict", strict=True)
+        L.load_catalog(dump_lines(spark, root), store, new_run("strict"), strict=True)
     except L.LoadRefused as refused:
         return refused.faults
     return spark.createDataFrame([], "reason string, fault_count bigint")
@@ -327,9 +338,9 @@ def reload_catalog_dump(spark, root, out_root: str | None = None):
     """Load the dump twice into empty tables: row counts after each load."""
     store = TableStore(spark, _out(spark, out_root, "reload"))
     lines = dump_lines(spark, root)
-    L.load_catalog(lines, store, "first")
+    L.load_catalog(lines, store, new_run("first"))
     first = {r["table_name"]: r["stored"] for r in L.table_counts(store).collect()}
-    L.load_catalog(lines, store, "second")
+    L.load_catalog(lines, store, new_run("second"))
     second = L.table_counts(store)
     rows = [(r["table_name"], first[r["table_name"]], r["stored"]) for r in second.collect()]
     return spark.createDataFrame(rows, "table_name string, after_first bigint, after_second bigint")
@@ -342,8 +353,8 @@ def dump_to_reports(spark, root, asin: str | None = "B000HOT001", out_root: str
     """
     out = _out(spark, out_root, "dump-to-reports")
     store = TableStore(spark, f"{out}/tables")
-    reset_tables(store, "reset")
-    plan = L.load_catalog(dump_lines(spark, root), store, "load")
+    reset_tables(store, new_run("reset"))
+    plan = L.load_catalog(dump_lines(spark, root), store, new_run("load"))
     tables = stored_tables(store)
     if asin is None or tables["product"].where(F.col("asin") == asin).isEmpty():
         first = plan.accepted.orderBy("source_file", "id_line_no").select("asin").first()

@@ -103,7 +103,7 @@ def plan_load(lines: DataFrame, existing: dict[str, DataFrame] | None = None,
     if category_new is None:
         offset = None
         if store is not None and run_id:
-            offset = (store.id_max("category", f"{run_id}-") or 0) + 1
+            offset = (store.id_max("category", f"{run_id}-category") or 0) + 1
         category_new = N.build_categories(accepted, existing["category"], offset)
     category_all = existing["category"].unionByName(
         category_new.select(*S.CATEGORY.fieldNames()))
@@ -113,7 +113,7 @@ def plan_load(lines: DataFrame, existing: dict[str, DataFrame] | None = None,
 
     reviews = D.parse_reviews(parsed, records)
     kept_reviews = N.accepted_reviews(reviews, stored_asins)
-    top_id = (store.id_max("review", f"{run_id}-") if store is not None and run_id
+    top_id = (store.id_max("review", f"{run_id}-review") if store is not None and run_id
               else existing["review"].agg(F.max("review_id")).first()[0])
     review_new = reuse("review")
     if review_new is None:
@@ -212,8 +212,8 @@ def write_load(plan: LoadPlan, store: TableStore, run_id: str,
 
 def store_tables(store: TableStore, exclude_run: str | None = None) -> dict[str, DataFrame]:
     """The six tables in the store, optionally as they were before run ``exclude_run``."""
-    prefix = f"{exclude_run}-" if exclude_run else None
-    return {name: store.read(name, S.TABLES[name], prefix) for name in S.TABLE_ORDER}
+    return {name: store.read(name, S.TABLES[name], f"{exclude_run}-{name}" if exclude_run else None)
+            for name in S.TABLE_ORDER}
 
 
 def load_catalog(lines: DataFrame, store: TableStore, run_id: str,

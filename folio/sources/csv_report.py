@@ -56,23 +56,3 @@ def export_csv(df: DataFrame, folder: str, file_name: str) -> str:
 def read_csv_lines(spark, path: str) -> DataFrame:
     """A written CSV file as ``(line_no, text)``, the header being line 1."""
     return scan_text_lines(spark, path).select("line_no", "text")
-
-
-# -- reference SQL (DuckDB): the best-seller report exported as CSV lines ---------------------
-
-EXPORT_BEST_SELLERS_CSV_SQL = r"""
-WITH r AS (SELECT product_group, asin, title, sales_rank,
-                  row_number() OVER (PARTITION BY product_group ORDER BY sales_rank, asin) AS k
-           FROM product WHERE sales_rank IS NOT NULL),
-q AS (SELECT CASE WHEN regexp_matches(v, '[,"\r\n]') THEN '"' || replace(v, '"', '""') || '"'
-                  ELSE v END AS f, pos, col
-      FROM (SELECT row_number() OVER (ORDER BY product_group, sales_rank, asin) AS pos,
-                   product_group, asin, title, CAST(sales_rank AS VARCHAR) AS sales_rank
-            FROM r WHERE k <= 10)
-      UNPIVOT (v FOR col IN (product_group, asin, title, sales_rank)))
-SELECT CAST(1 AS BIGINT) AS line_no, 'product_group,asin,title,sales_rank' AS text
-UNION ALL
-SELECT pos + 1, string_agg(f, ',' ORDER BY CASE col WHEN 'product_group' THEN 1 WHEN 'asin' THEN 2
-                                                    WHEN 'title' THEN 3 ELSE 4 END)
-FROM q GROUP BY pos
-"""

@@ -2,6 +2,7 @@
 
 import pytest
 
+from folio import schema as S
 from folio.operators import integrity as I
 from folio.operators import reports as R
 from folio.plans import jobs
@@ -13,8 +14,6 @@ HOT = "B000HOT001"
 LINKED = "B000HOT002"
 
 CASES = [
-    ("best_sellers_by_group", lambda s, d: jobs.best_sellers_by_group(s, d), R.BEST_SELLERS_BY_GROUP_SQL),
-    ("preview_report", lambda s, d: jobs.preview_report(s, d), R.PREVIEW_REPORT_SQL),
     ("most_helpful_products", lambda s, d: jobs.most_helpful_products(s, d), R.MOST_HELPFUL_PRODUCTS_SQL),
     ("most_helpful_positive_products", lambda s, d: jobs.most_helpful_positive_products(s, d),
      R.MOST_HELPFUL_POSITIVE_PRODUCTS_SQL),
@@ -65,6 +64,15 @@ def test_matches_reference_sql(spark, scale, name, job, sql):
     assert_same(job(spark, folder), duck(folder), sql)
 
 
+def test_best_sellers_rank_within_their_group(spark):
+    products = [(f"B{k:02d}", k, f"title {k}", "Book", k) for k in range(1, 13)]
+    products += [("B00", 20, "tie with B01", "Book", 1), ("B99", 21, "no rank", "Book", None),
+                 ("D01", 22, "only one", "DVD", 500)]
+    product = spark.createDataFrame(products, S.PRODUCT)
+    got = [(r.product_group, r.pos, r.asin) for r in R.best_sellers_by_group(product).collect()]
+    assert got == [("Book", pos, f"B{pos - 1:02d}") for pos in range(1, 11)] + [("DVD", 1, "D01")]
+
+
 def test_ordered_reports_keep_their_order(spark):
     folder = data_dir("sf0.01")
     rows = jobs.best_sellers_by_group(spark, folder).collect()

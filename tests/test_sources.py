@@ -105,7 +105,7 @@ def test_store_knows_the_largest_id_without_scanning(spark, tmp_root):
     store.append("category", rows, "a-category")
     store.append("category", spark.createDataFrame([(3, "Folk[20]")], S.CATEGORY), "b-category")
     assert store.id_max("category") == 9
-    assert store.id_max("category", exclude_batch_prefix="a-") == 3
+    assert store.id_max("category", exclude_batch="a-category") == 3
     entries = fs.list_names(spark, f"{tmp_root}/category/_log")
     assert '"category_id": 9' in fs.read_text(spark, f"{tmp_root}/category/_log/{entries[0]}")
 
