@@ -83,7 +83,7 @@ def test_store_commits_whole_batches_once(spark, tmp_root):
     assert store.read("reviewer", S.REVIEWER).count() == 2
     store.commit("reviewer", folder)
     assert store.read("reviewer", S.REVIEWER).count() == 4
-    assert store.read("reviewer", S.REVIEWER, "run2-").count() == 2
+    assert store.read("reviewer", S.REVIEWER, "run2-reviewer").count() == 2
     store.replace("reviewer", rows.limit(1), "run3-reviewer")
     assert store.read("reviewer", S.REVIEWER).count() == 1
 
