@@ -201,15 +201,20 @@ def find_items(texts: list[bytes], space: LatentSpace, items: Items) -> list[lis
     order = np.lexsort((-value, item, text[window]))
     pair = text[window][order] * len(items.ids) + item[order]
     order = order[np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))]
-    for begin in range(0, len(order), 2000):
-        part = order[begin:begin + 2000]
+    for begin in range(0, len(order), 256):
+        part = order[begin:begin + 256]
         regions = []
         for at, number in zip(window[part], item[part]):
             reach = max(len(items.words[number]) - BLOCK * (BLOCKS - 2), 2 * BLOCK)
             regions.append(hashes[max(first[text[at]], starts[at] - reach):
                                   min(first[text[at] + 1], starts[at] + BLOCK * BLOCKS + reach)])
-        common = common_subsequence(_padded([items.words[number] for number in item[part]]), _padded(regions))
-        for at, number, length, region in zip(window[part], item[part], common, regions):
+        wanted, region_words = _padded([items.words[number] for number in item[part]]), _padded(regions)
+        # No common subsequence is longer than the number of the item's words that occur at all.
+        present = ((wanted[:, :, None] == region_words[:, None, :]).any(axis=2) & (wanted != 0)).sum(axis=1)
+        likely = np.flatnonzero(present >= PARAPHRASED * (wanted != 0).sum(axis=1))
+        common = common_subsequence(wanted[likely], region_words[likely])
+        for k, length in zip(likely, common):
+            at, number, region = window[part[k]], item[part[k]], regions[k]
             share = float(length) / len(items.words[number])
             if share < PARAPHRASED:
                 continue

@@ -158,6 +158,16 @@ def _marginals(odds: np.ndarray, text: np.ndarray,
     return both[:, 1] / both.sum(axis=1), expected
 
 
+def _sample_lines(texts: list[bytes], together: int = 250) -> Lines:
+    """Lines of many texts, found in small batches to bound the temporary arrays."""
+    parts = [line_features(texts[start:start + together]) for start in range(0, len(texts), together)]
+    if not parts:
+        return line_features(texts)
+    return Lines(np.concatenate([part.text + k * together for k, part in enumerate(parts)]),
+                 np.concatenate([part.length for part in parts]),
+                 np.concatenate([part.features for part in parts]))
+
+
 def fit_quality(texts: list[bytes], labels: np.ndarray, rounds: int = 3,
                 steps: int = 50) -> QualityModel:
     """Fit on texts with labels 1 (good) and 0 (bad).
@@ -168,7 +178,7 @@ def fit_quality(texts: list[bytes], labels: np.ndarray, rounds: int = 3,
     constant.
     """
     labels = np.asarray(labels, np.float64)
-    lines = line_features(texts)
+    lines = _sample_lines(texts)
     features = lines.features.shape[1]
     edges = np.tile(SHARE_EDGES, (features, 1))
     if len(lines.text):
