@@ -6,9 +6,10 @@ minwise tokens are chosen, and documents that share a chosen token go on to a co
 meet in a small node of some tree almost surely, and nodes are compared there.
 
 Three things keep the work in proportion to the input, however large a group of copies is.
-Equal sets are one document. In each node, everybody is first compared with one member
-only; a node whose members are then connected anyway is finished. And only documents of
-different groups are compared in the rest. All links are confirmed on the full sets.
+Equal sets are one document. In each node, everybody is first compared with its most central
+member, which joins most near copies of one text; a node whose members are then connected
+anyway is finished. And only documents of different groups are compared in the rest. All
+links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -33,10 +34,12 @@ SKETCH = 64
 # Pairs whose sketches agree in fewer tokens than this share are no candidates. Links of
 # similarity 0.75 agree in less with a probability of about 3 in 10 million.
 LEAST_AGREEMENT = 0.47
-# Nodes up to this size are compared exhaustively; larger ones branch on.
-SMALL_NODE = 64
-# Nodes that are still large after so many branchings are compared exhaustively as well.
-DEEPEST = 4
+# A node is the documents that agree in so many chosen tokens. Documents of nodes that are
+# too large branch on, in new trees and by more tokens.
+BRANCHINGS = (1, 2, 4)
+# Nodes up to this size are compared in one piece. Larger ones branch on; those that are left
+# after the last branching are compared in pieces of this size.
+SMALL_NODE = 512
 # Ids or pairs up to this many are sent to every executor, so that texts need no shuffle.
 BROADCAST_IDS = 500_000
 
@@ -100,17 +103,21 @@ def _full_sets(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(collect, f"doc_id {kind}, shingles array<long>")
 
 
-def _branch(members: DataFrame, classes: DataFrame, choices: int, depth: int) -> DataFrame:
-    """Children of the nodes: (``node``, ``id``) for each chosen token of each member.
+def _branch(documents: DataFrame, tokens: int, recall: float) -> DataFrame:
+    """(``node``, ``id``) for each document and tree; nodes agree in ``tokens`` of the sketch.
 
-    Every depth chooses other tokens of the sketch, so only these are joined to the members.
+    There are as many trees as a pair of similarity 0.75 needs to meet with probability
+    ``recall``. Documents that are alone in a node are left out of it.
     """
-    places = [(depth * choices + k) * 5 % SKETCH for k in range(choices)]
-    tokens = classes.select("id", F.array(*[F.substring("sketch", 4 * place + 1, 4)
-                                            for place in places]).alias("tokens"))
-    child = F.posexplode("tokens").alias("choice", "token")
-    return (members.select("node", "id").join(tokens, "id").select("node", "id", child)
-            .select(F.xxhash64("node", "choice", "token").alias("node"), "id"))
+    trees = math.ceil(math.log(1 - recall) / math.log(1 - (SIMILARITY_PERCENT / 100) ** tokens))
+    order = np.random.default_rng(tokens)
+    places = np.concatenate([order.permutation(SKETCH) for _ in range(-(-trees * tokens // SKETCH))])
+    paths = [F.xxhash64(F.lit(tree), *[F.substring("sketch", 4 * int(place) + 1, 4)
+                                       for place in places[tree * tokens:(tree + 1) * tokens]])
+             for tree in range(trees)]
+    nodes = materialize(documents.select("id", F.explode(F.array(*paths)).alias("node")))
+    shared = materialize(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
+    return materialize(nodes.join(shared, "node"))
 
 
 def _candidates(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -133,11 +140,20 @@ def _candidates(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def _compare_nodes(members: DataFrame) -> DataFrame:
-    """Compare all members of small nodes: pairs of different groups that may be linked.
+    """Compare all members of each node: pairs of different groups that may be linked.
 
-    Members lie next to each other, so each is compared with the next one, the one after
-    that, and so on, for all nodes of a batch at once.
+    Large nodes are dealt into parts, and every two parts meet in a piece of their own, so
+    that no task holds a whole large node. The members of a piece lie next to each other:
+    each is compared with the next one, the one after that, and so on, for all pieces of a
+    batch at once.
     """
+    parts = F.when(F.col("size") <= SMALL_NODE, 1).otherwise(F.ceil(F.col("size") * 2 / SMALL_NODE))
+    own = F.pmod(F.xxhash64("id"), parts).alias("own")
+    least, most = F.least("own", "other"), F.greatest("own", "other")
+    # Two documents of one part are compared where the part meets itself only.
+    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
+    pieces = (members.select("*", own, F.explode(F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1)).alias("other"))
+              .withColumns({"node": F.xxhash64("node", least, most), "side": side}))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -154,7 +170,8 @@ def _compare_nodes(members: DataFrame) -> DataFrame:
         if not len(table):
             return
         ids = table["id"].combine_chunks()
-        node, group, size = (table[name].to_numpy() for name in ("node", "component", "n_shingles"))
+        node, group, size, side = (table[name].to_numpy()
+                                   for name in ("node", "component", "n_shingles", "side"))
         tokens = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint32).reshape(-1, SKETCH)
         for step in range(1, len(node)):
             same = node[step:] == node[:-step]
@@ -162,12 +179,13 @@ def _compare_nodes(members: DataFrame) -> DataFrame:
                 break
             small, large = np.minimum(size[step:], size[:-step]), np.maximum(size[step:], size[:-step])
             one = np.flatnonzero(same & (group[step:] != group[:-step])
+                                 & ((side[step:] == 0) | (side[step:] != side[:-step]))
                                  & (small * 100 >= large * SIMILARITY_PERCENT))
             one = one[(tokens[one] == tokens[one + step]).mean(axis=1) >= LEAST_AGREEMENT]
             yield pa.record_batch({"a": ids.take(pa.array(one)), "b": ids.take(pa.array(one + step))})
 
     kind = members.schema["id"].dataType.simpleString()
-    return (members.select("node", "id", "component", "n_shingles", "sketch").repartition("node")
+    return (pieces.select("node", "id", "component", "n_shingles", "sketch", "side").repartition("node")
             .sortWithinPartitions("node").mapInArrow(compare, f"a {kind}, b {kind}"))
 
 
@@ -206,14 +224,27 @@ def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
                        .select("id", F.coalesce("merged", "component").alias("component")))
 
 
+def _central_pairs(nodes: DataFrame) -> DataFrame:
+    """Each member with the most central one of its node, unless they are in one group.
+
+    Whoever shares its nodes with the most others is central: among near copies of a text,
+    that is one close to the text itself.
+    """
+    reach = materialize(nodes.groupBy("id").agg(F.sum("size").alias("reach")))
+    chosen = (nodes.join(reach, "id").groupBy("node")
+              .agg(F.max(F.struct("reach", "id", "component")).alias("most")))
+    chosen = materialize(chosen.select("node", F.col("most.id").alias("b"),
+                                       F.col("most.component").alias("other")))
+    return (nodes.join(chosen, "node").where(F.col("component") != F.col("other"))
+            .select(F.col("id").alias("a"), "b"))
+
+
 def _open_nodes(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of nodes that hold more than one group: ``node``, ``id``, ``component``,
-    ``size`` of the node and its smallest ``least`` component."""
+    """Members of nodes that hold more than one group, with their ``component``."""
     labelled = materialize(nodes.join(groups, "id"))
-    several = materialize(labelled.groupBy("node").agg(
-        F.count(F.lit(1)).alias("size"), F.min("component").alias("least"),
-        F.max("component").alias("most")).where(F.col("least") != F.col("most")).drop("most"))
-    return materialize(labelled.join(several, "node"))
+    several = (labelled.groupBy("node").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+               .where(F.col("least") != F.col("most")).select("node"))
+    return materialize(labelled.join(materialize(several), "node"))
 
 
 def near_duplicates(documents: DataFrame, recall: float = RECALL) -> DataFrame:
@@ -245,55 +276,21 @@ def near_duplicates(documents: DataFrame, recall: float = RECALL) -> DataFrame:
 
 def _similar_groups(documents: DataFrame, classes: DataFrame, recall: float) -> DataFrame:
     """``id`` and ``component`` of the classes that share a node with another one."""
-    missed = 1 - SIMILARITY_PERCENT / 100
-    trees = math.ceil(math.log(1 - recall) / math.log(missed))
-    roots = classes.select("id", F.lit(0).cast("long").alias("node"))
-    nodes = materialize(_branch(roots, classes, trees, 0))
+    nodes = _branch(classes, BRANCHINGS[0], recall)
     # Documents that are alone in their nodes are like no other.
-    shared = materialize(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size"),
-                                                   F.min("id").alias("least"))
-                         .where(F.col("size") > 1).drop("size"))
-    nodes = materialize(nodes.join(shared, "node"))
     met = materialize(nodes.select("id").distinct())
     sets = materialize(_full_sets(documents.join(sized(met.withColumnRenamed("id", "doc_id")),
                                                  "doc_id", "left_semi")))
-    pairs = nodes.where(F.col("id") != F.col("least")).select(F.col("id").alias("a"), F.col("least").alias("b"))
-    groups = _merge(met.withColumn("component", F.col("id")),
-                    _confirm(_candidates(pairs, classes), sets))
-    nodes = nodes.select("node", "id")
-    for depth in range(1, DEEPEST + 1):
+    groups = met.withColumn("component", F.col("id"))
+    for tokens in BRANCHINGS:
+        if tokens != BRANCHINGS[0]:
+            nodes = _branch(classes.join(sized(large), "id", "left_semi"), tokens, recall)
+        central = _central_pairs(_open_nodes(nodes, groups))
+        groups = _merge(groups, _confirm(_candidates(central, classes), sets))
         members = _open_nodes(nodes, groups)
-        small = members.where(F.col("size") <= SMALL_NODE).join(classes, "id")
-        large = members.where(F.col("size") > SMALL_NODE)
-        candidates = _compare_nodes(small).distinct()
-        more = not large.isEmpty()
-        if more:
-            pairs = _pivot_pairs(large) if depth < DEEPEST else _all_pairs(large.join(classes.drop("sketch"), "id"))
-            candidates = candidates.unionByName(_candidates(pairs, classes))
-        groups = _merge(groups, _confirm(candidates, sets))
-        if not more or depth == DEEPEST:
+        small = members if tokens == BRANCHINGS[-1] else members.where(F.col("size") <= SMALL_NODE)
+        groups = _merge(groups, _confirm(_compare_nodes(small.join(classes, "id")).distinct(), sets))
+        large = materialize(members.where(F.col("size") > SMALL_NODE).select("id").distinct())
+        if large.isEmpty():
             break
-        nodes = materialize(_branch(large, classes, trees // 2, depth))
     return groups
-
-
-def _pivot_pairs(members: DataFrame) -> DataFrame:
-    """Each member with one of its node, unless they are in one group."""
-    chosen = members.groupBy("node").agg(F.min_by(F.struct("id", "component"),
-                                                  F.xxhash64("id", "node")).alias("one"))
-    chosen = materialize(chosen.select("node", F.col("one.id").alias("b"),
-                                       F.col("one.component").alias("other")))
-    return (members.join(chosen, "node").where(F.col("component") != F.col("other"))
-            .select(F.col("id").alias("a"), "b"))
-
-
-def _all_pairs(members: DataFrame) -> DataFrame:
-    """All pairs of a node's members from different groups whose sizes allow a link."""
-    other = members.select("node", F.col("id").alias("b"), F.col("component").alias("other"),
-                           F.col("n_shingles").alias("n"))
-    small, large = F.least("n", "n_shingles"), F.greatest("n", "n_shingles")
-    # Whoever is outside the node's first group meets that group, and each other once.
-    return (members.where(F.col("component") != F.col("least")).join(other, "node")
-            .where((F.col("component") != F.col("other")) & (small * 100 >= large * SIMILARITY_PERCENT)
-                   & ((F.col("other") == F.col("least")) | (F.col("id") < F.col("b"))))
-            .select(F.col("id").alias("a"), "b"))
