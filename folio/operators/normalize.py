@@ -196,7 +196,7 @@ def build_reviews(accepted: DataFrame, ranks: DataFrame, id_offset: int = 1) ->
     """
     review_id = (F.lit(id_offset) + (F.col("file_rank") - 1).cast("bigint") * FILE_STRIDE
                  + F.col("line_no"))
-    return (accepted.join(F.broadcast(ranks), "source_file")
+    return (accepted.join(ranks, "source_file")
             .select("source_file", "line_no", review_id.alias("review_id"), "asin",
                     "customer_id", "review_date", F.lit(S.MIDNIGHT).alias("review_time"),
                     "rating", "votes", "helpful"))
