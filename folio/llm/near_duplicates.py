@@ -39,7 +39,13 @@ LEAST_AGREEMENT = 0.47
 BRANCHINGS = (1, 2, 4)
 # Nodes up to this size are compared in one piece. Larger ones branch on; those that are left
 # after the last branching are compared in pieces of this size.
-SMALL_NODE = 512
+SMALL_NODE = 1024
+# A piece of a node with more likely pairs than this for each member is crowded.
+CROWDED = 2
+# Crowded pieces are compared by up to twice as many shingles of each set. Samples of sets of
+# similarity 0.75 agree in less than this share with a probability of about 1 in 10 million.
+SAMPLE = 1024
+LEAST_SAMPLED_PERCENT = 68
 # Ids or pairs up to this many are sent to every executor, so that texts need no shuffle.
 BROADCAST_IDS = 500_000
 
@@ -139,13 +145,13 @@ def _candidates(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return joined.select("a", "b", "sketch_a", "sketch_b").mapInArrow(agree, f"a {kind}, b {kind}")
 
 
-def _compare_nodes(members: DataFrame) -> DataFrame:
-    """Compare all members of each node: pairs of different groups that may be linked.
+def _compare_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Compare all members of each node: distinct pairs of different groups that may be linked.
 
     Large nodes are dealt into parts, and every two parts meet in a piece of their own, so
     that no task holds a whole large node. The members of a piece lie next to each other:
     each is compared with the next one, the one after that, and so on, for all pieces of a
-    batch at once.
+    batch at once. Pieces with many likely pairs are compared again by their shingles.
     """
     parts = F.when(F.col("size") <= SMALL_NODE, 1).otherwise(F.ceil(F.col("size") * 2 / SMALL_NODE))
     own = F.pmod(F.xxhash64("id"), parts).alias("own")
@@ -156,37 +162,114 @@ def _compare_nodes(members: DataFrame) -> DataFrame:
               .withColumns({"node": F.xxhash64("node", least, most), "side": side}))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables(
-                [rest, pa.Table.from_batches([batch])])
+        for table in _whole_nodes(batches):
+            node, group, size, side = (table[name].to_numpy()
+                                       for name in ("node", "component", "n_shingles", "side"))
+            tokens = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint32).reshape(-1, SKETCH)
+            piece = np.cumsum(np.append(False, node[1:] != node[:-1]))
+            members, likely = np.bincount(piece), np.zeros(piece[-1] + 1, np.int64)
+            crowded = np.zeros(len(likely), bool)
+            found = [np.zeros((2, 0), np.int64)]
+            for step in range(1, len(node)):
+                same = piece[step:] == piece[:-step]
+                if not same.any():
+                    break
+                small, large = np.minimum(size[step:], size[:-step]), np.maximum(size[step:], size[:-step])
+                one = np.flatnonzero(same & ~crowded[piece[step:]] & (group[step:] != group[:-step])
+                                     & ((side[step:] == 0) | (side[step:] != side[:-step]))
+                                     & (small * 100 >= large * SIMILARITY_PERCENT))
+                one = one[(tokens[one] == tokens[one + step]).mean(axis=1) >= LEAST_AGREEMENT]
+                found.append(np.stack((one, one + step)))
+                likely += np.bincount(piece[one], minlength=len(likely))
+                crowded = likely > CROWDED * members
+            one, two = np.concatenate(found, axis=1)
+            clear, rest = ~crowded[piece[one]], np.flatnonzero(crowded[piece])
+            ids, groups = table["id"].combine_chunks(), table["component"].combine_chunks()
+            pairs, left = int(clear.sum()), len(rest)
+            yield pa.record_batch({
+                "node": pa.array(np.concatenate((np.zeros(pairs, np.int64), node[rest])),
+                                 mask=np.arange(pairs + left) < pairs),
+                "component": pa.concat_arrays([pa.nulls(pairs, groups.type), groups.take(pa.array(rest))]),
+                "a": ids.take(pa.array(np.concatenate((one[clear], rest)))),
+                "b": pa.concat_arrays([ids.take(pa.array(two[clear])), pa.nulls(left, ids.type)])})
+
+    kind = members.schema["id"].dataType.simpleString()
+    compared = materialize(
+        pieces.select("node", "id", "component", "n_shingles", "sketch", "side").repartition("node")
+        .sortWithinPartitions("node")
+        .mapInArrow(compare, f"node long, component {kind}, a {kind}, b {kind}"))
+    crowded = compared.where(F.col("node").isNotNull()).select("node", "component", F.col("a").alias("id"))
+    return (compared.where(F.col("node").isNull()).select("a", "b")
+            .unionByName(_compare_crowded(crowded, sets)).distinct())
+
+
+def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, sorted by ``node``, cut so that no node is in two tables."""
+    rest = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        nodes = table["node"].to_numpy()
+        begin = len(nodes) - int(np.argmax(np.append(nodes[::-1] != nodes[-1], True)))
+        rest = table.slice(begin)
+        if begin:
+            yield table.slice(0, begin)
+    if rest is not None:
+        yield rest
+
+
+def _compare_crowded(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Compare the members (``node``, ``id``, ``component``) of each node by their shingles.
+
+    Where many texts are a little less similar than a link needs, sketches cannot tell, and
+    the pairs would be too many to hand on. Sets of up to ``SAMPLE`` shingles are compared in
+    full. Of larger ones, those shingles are that end in so many zero bits.
+    """
+    level = F.greatest(F.lit(0), F.ceil(F.log2(F.size("shingles") / SAMPLE))).cast("int")
+    samples = (sets.select(F.col("doc_id").alias("id"), "shingles", level.alias("level"))
+               .select("id", "level", F.expr("filter(shingles, x -> x & (shiftleft(1L, level) - 1) = 0)").alias("sample")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_nodes(batches):
             nodes = table["node"].to_numpy()
-            rest = table.slice(int(np.searchsorted(nodes != nodes[-1:], False)) if len(nodes) else 0)
-            yield from pairs(table.slice(0, len(table) - len(rest)))
-        if rest is not None:
-            yield from pairs(rest)
-
-    def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        if not len(table):
-            return
-        ids = table["id"].combine_chunks()
-        node, group, size, side = (table[name].to_numpy()
-                                   for name in ("node", "component", "n_shingles", "side"))
-        tokens = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint32).reshape(-1, SKETCH)
-        for step in range(1, len(node)):
-            same = node[step:] == node[:-step]
-            if not same.any():
-                break
-            small, large = np.minimum(size[step:], size[:-step]), np.maximum(size[step:], size[:-step])
-            one = np.flatnonzero(same & (group[step:] != group[:-step])
-                                 & ((side[step:] == 0) | (side[step:] != side[:-step]))
-                                 & (small * 100 >= large * SIMILARITY_PERCENT))
-            one = one[(tokens[one] == tokens[one + step]).mean(axis=1) >= LEAST_AGREEMENT]
-            yield pa.record_batch({"a": ids.take(pa.array(one)), "b": ids.take(pa.array(one + step))})
+            edges = np.flatnonzero(np.concatenate(([True], nodes[1:] != nodes[:-1], [True])))
+            for begin, end in zip(edges[:-1], edges[1:]):
+                part = table.slice(begin, end - begin)
+                one, two = _similar_samples(part["sample"].combine_chunks(), part["level"].to_numpy(),
+                                            part["component"].to_numpy())
+                ids = part["id"].combine_chunks()
+                yield pa.record_batch({"a": ids.take(pa.array(one)), "b": ids.take(pa.array(two))})
 
     kind = members.schema["id"].dataType.simpleString()
-    return (pieces.select("node", "id", "component", "n_shingles", "sketch", "side").repartition("node")
-            .sortWithinPartitions("node").mapInArrow(compare, f"a {kind}, b {kind}"))
+    return (members.join(samples, "id").select("node", "id", "component", "level", "sample")
+            .repartition("node").sortWithinPartitions("node").mapInArrow(compare, f"a {kind}, b {kind}"))
+
+
+def _similar_samples(samples: pa.ListArray, level: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Pairs of rows of different groups whose sampled sets are similar enough."""
+    counts = np.diff(samples.offsets.to_numpy())
+    values, owner = samples.flatten().to_numpy(), np.repeat(np.arange(len(counts)), counts)
+    # Members of similar size are at most one level apart, and meet at the higher one.
+    sparser = np.bincount(owner, (values >> level[owner]) & 1 == 0, len(counts))
+    _, column, holders = np.unique(values, return_inverse=True, return_counts=True)
+    shared = holders[column] > 1
+    column, owner = (np.cumsum(holders > 1) - 1)[column[shared]], owner[shared]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((len(counts), len(counts)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, SAMPLE):
+        begin, end = np.searchsorted(column, (first, first + SAMPLE))
+        held = np.zeros((len(counts), SAMPLE), np.float32)
+        held[owner[begin:end], column[begin:end] - first] = 1
+        common += held @ held.T
+    size = np.where(level[:, None] < level[None], sparser[:, None], counts[:, None])
+    union = size + size.T - common
+    exact = np.maximum(level[:, None], level[None]) == 0
+    least = np.where(exact, SIMILARITY_PERCENT, LEAST_SAMPLED_PERCENT)
+    near = (common * 100 >= union * least) & (np.abs(level[:, None] - level[None]) <= 1)
+    return np.stack(np.nonzero(np.triu(near & (group[:, None] != group[None]), 1)))
 
 
 def _confirm(candidates: DataFrame, sets: DataFrame) -> DataFrame:
@@ -289,7 +372,7 @@ def _similar_groups(documents: DataFrame, classes: DataFrame, recall: float) ->
         groups = _merge(groups, _confirm(_candidates(central, classes), sets))
         members = _open_nodes(nodes, groups)
         small = members if tokens == BRANCHINGS[-1] else members.where(F.col("size") <= SMALL_NODE)
-        groups = _merge(groups, _confirm(_compare_nodes(small.join(classes, "id")).distinct(), sets))
+        groups = _merge(groups, _confirm(_compare_nodes(small.join(classes, "id"), sets), sets))
         large = materialize(members.where(F.col("size") > SMALL_NODE).select("id").distinct())
         if large.isEmpty():
             break
