@@ -37,9 +37,11 @@ LEAST_AGREEMENT = 0.47
 # A node is the documents that agree in so many chosen tokens. Documents of nodes that are
 # too large branch on, in new trees and by more tokens.
 BRANCHINGS = (1, 2, 4)
-# Nodes up to this size are compared in one piece. Larger ones branch on; those that are left
-# after the last branching are compared in pieces of this size.
-SMALL_NODE = 1024
+# Nodes up to this size are compared; documents of larger ones branch on. Nodes that are still
+# larger after the last branching are compared as well.
+SMALL_NODE = 4096
+# Larger nodes than this are compared in pieces of this size.
+PIECE = 1024
 # A piece of a node with more likely pairs than this for each member is crowded.
 CROWDED = 2
 # Crowded pieces are compared by up to twice as many shingles of each set. Samples of sets of
@@ -153,7 +155,7 @@ def _compare_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
     each is compared with the next one, the one after that, and so on, for all pieces of a
     batch at once. Pieces with many likely pairs are compared again by their shingles.
     """
-    parts = F.when(F.col("size") <= SMALL_NODE, 1).otherwise(F.ceil(F.col("size") * 2 / SMALL_NODE))
+    parts = F.when(F.col("size") <= PIECE, 1).otherwise(F.ceil(F.col("size") * 2 / PIECE))
     own = F.pmod(F.xxhash64("id"), parts).alias("own")
     least, most = F.least("own", "other"), F.greatest("own", "other")
     # Two documents of one part are compared where the part meets itself only.
