@@ -1,7 +1,7 @@
 """Stream review uploads into the catalogue, exactly once across restarts.
 
 The upload stream reads upload-line files as they land. Each micro-batch is loaded by
-``bulk_load_reviews`` under a run identity made of the query name and the batch id;
+``bulk_load_reviews`` under a run identity made of the checkpoint's id and the batch id;
 Spark re-runs an unfinished batch with the same id after a restart, and the store
 skips the writes that batch already committed, so no line is lost or appended twice.
 
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from folio import schema as S
 from folio.plans.uploads import accepted_uploads, bulk_load_reviews
 from folio.sources.store import TableStore
+from folio.streaming.identity import batch_run_id
 
 DAILY_CHANGES = "daily_rating_changes"
 DAILY_SCHEMA = S._schema(("asin", S.S), ("review_date", S.D), ("review_count", S.L),
@@ -38,7 +39,7 @@ def start_review_upload_stream(stream: DataFrame, store: TableStore, checkpoint:
                                ) -> StreamingQuery:
     """Append every accepted upload line to ``review`` as it arrives."""
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        bulk_load_reviews(batch, store, f"{name}-{batch_id}")
+        bulk_load_reviews(batch, store, batch_run_id(batch.sparkSession, checkpoint, name, batch_id))
 
     writer = (stream.writeStream.foreachBatch(load_batch)
               .option("checkpointLocation", checkpoint).queryName(name))
@@ -63,7 +64,7 @@ def start_daily_rating_stream(stream: DataFrame, product: DataFrame, store: Tabl
                   .agg(F.count(F.lit(1)).alias("review_count"),
                        F.sum("rating").cast("bigint").alias("rating_sum"))
                   .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        store.append(DAILY_CHANGES, totals, f"{name}-{batch_id}")
+        store.append(DAILY_CHANGES, totals, batch_run_id(batch.sparkSession, checkpoint, name, batch_id))
 
     writer = (stream.writeStream.foreachBatch(write_totals)
               .option("checkpointLocation", checkpoint).queryName(name))

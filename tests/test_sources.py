@@ -121,3 +121,15 @@ def test_csv_export_keeps_report_order(spark, tmp_root):
     rows = report.collect()
     assert len(lines) == len(rows) + 2 and lines[-1] == ""
     assert [line.split(",")[1] for line in lines[1:-1]] == [r.asin for r in rows]
+
+
+def test_files_of_one_name_are_numbered_apart(spark, tmp_root):
+    paths = []
+    for year in ("2024", "2025"):
+        os.makedirs(os.path.join(tmp_root, year))
+        paths.append(os.path.join(tmp_root, year, "dump.txt"))
+        with open(paths[-1], "w") as file:
+            file.write(f"{year}\nend\n")
+    got = sorted(tuple(r) for r in dump_files.scan_dump(spark, paths).collect())
+    assert [(line, text) for _, line, text in got] == [(1, "2024"), (2, "end"), (1, "2025"), (2, "end")]
+    assert [name.endswith(f"{year}/dump.txt") for (name, *_), year in zip(got, ("2024", "2024", "2025", "2025"))] == [True] * 4

@@ -108,3 +108,18 @@ def test_catalog_file_stream_loads_each_file_once(spark, tmp_root):
         if name == "review":
             streamed, batch = streamed.drop("review_id"), batch.drop("review_id")
         assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect())), name
+
+
+def test_stream_with_a_new_checkpoint_loses_nothing(spark, tmp_root):
+    """Two streams of one name and store, each with its own landing folder and checkpoint."""
+    store = TableStore(spark, os.path.join(tmp_root, "tables"))
+    product = spark.createDataFrame([("B1", 1, "t", "Book", 1)], S.PRODUCT)
+    for day in (1, 2):
+        landing = os.path.join(tmp_root, f"landing{day}")
+        (spark.createDataFrame([(day, "f.csv", f"B1,c,2006-07-0{day},00:00:00,5,3,2")],
+                               "upload_line_id long, file_name string, line string")
+         .withColumn("arrived_at", F.lit("2006-07-03").cast("timestamp"))
+         .select(*S.REVIEW_UPLOAD.names).write.parquet(landing))
+        SU.start_daily_rating_stream(SU.read_upload_stream(spark, landing), product, store,
+                                     os.path.join(tmp_root, f"ckpt{day}")).awaitTermination()
+    assert sorted(r.review_date.day for r in SU.daily_rating_view(store).collect()) == [1, 2]
