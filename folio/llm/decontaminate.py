@@ -3,7 +3,9 @@
 Passages of all documents are TF-IDF vectors over hashed words. A distributed randomised
 singular value decomposition (one pass with a sparse random test matrix, then the Nystrom
 formula) gives their leading directions. Windows of every document and the benchmark items are
-compared by cosine in that space, and candidates are checked word by word: by the longest
+compared by cosine in that space. A passage with half of an item's words can be far from it
+there, so places that hold enough of an item's rarer words are candidates too; these leave out
+no passage that the check would accept. Candidates are checked word by word: by the longest
 common subsequence, and for looser matches by the item's answer as well.
 """
 
@@ -28,6 +30,7 @@ LEAST_COSINE = 0.65      # for items that fill a window; less for shorter ones
 COPIED = 0.7             # share of an item's words that makes a copy on its own
 PARAPHRASED = 0.5        # share that needs the answer besides
 ANSWER_WORDS = 3         # items without an answer of their own: so many last words
+KEY_SHARE = 0.3          # larger: more words are looked up, and fewer places are candidates
 ITEMS_PER_PASS = 2000
 BRANCHES = 64            # intermediate sums of what the tasks return
 CHUNK = 1 << 18
@@ -90,6 +93,7 @@ class LatentSpace:
     """A row for each word bucket: its part in the vector of a passage that holds it."""
 
     rows: np.ndarray
+    counts: np.ndarray  # how often the words of each bucket occur
 
     def windows(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Unit vectors of all windows, with each one's first word and text."""
@@ -127,7 +131,7 @@ def fit_latent_space(documents: DataFrame, seed: int = 3) -> LatentSpace:
     total = total.reshape(-1, width + 1)
     counts = total[:, -1]
     if not counts.any():
-        return LatentSpace(np.zeros((VOCABULARY, DIRECTIONS), np.float32))
+        return LatentSpace(np.zeros((VOCABULARY, DIRECTIONS), np.float32), counts)
     # Weighting the words afterwards is the same as a test matrix with the inverse weights.
     weight = np.log1p(counts.sum() / length / (1 + counts))
     image = total[:, :-1] * weight[:, None]
@@ -138,7 +142,56 @@ def fit_latent_space(documents: DataFrame, seed: int = 3) -> LatentSpace:
     good = values > values[-1] * 1e-9
     left, strength, _ = np.linalg.svd(image @ (vectors[:, good] / np.sqrt(values[good])), full_matrices=False)
     left, strength = left[:, :DIRECTIONS], strength[:DIRECTIONS]
-    return LatentSpace((weight[:, None] * left / np.maximum(strength, strength[0] * 1e-6)).astype(np.float32))
+    return LatentSpace((weight[:, None] * left / np.maximum(strength, strength[0] * 1e-6)).astype(np.float32),
+                       counts)
+
+
+@dataclass
+class KeyWords:
+    """The rarer words of all items, by which places that may hold an item are found.
+
+    A passage that is accepted has at least half of the item's words. Of any choice of words
+    that is larger than the other half by k, it thus has at least k.
+    """
+
+    words: np.ndarray    # hashes in ascending order
+    bounds: np.ndarray   # where the items of each word begin in ``holders``
+    holders: np.ndarray  # items
+    least: np.ndarray    # k of each item
+    seen: np.ndarray     # whether a word begins with these 16 bits
+
+    @classmethod
+    def of(cls, items: list[np.ndarray], counts: np.ndarray) -> "KeyWords":
+        pairs, least = [np.zeros((0, 2), np.uint64)], np.ones(len(items), np.int64)
+        for number, item in enumerate(items):
+            needed = math.ceil(PARAPHRASED * len(item))
+            least[number] = max(1, math.ceil(needed * KEY_SHARE))
+            rare = np.argsort(counts[item % np.uint64(VOCABULARY)], kind="stable")
+            chosen = np.unique(item[rare[:len(item) - needed + least[number]]])
+            pairs.append(np.stack((chosen, np.full(len(chosen), number, np.uint64)), axis=1))
+        pairs = np.concatenate(pairs)
+        pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+        words, bounds = np.unique(pairs[:, 0], return_index=True)
+        seen = np.zeros(1 << 16, bool)
+        seen[words >> np.uint64(48)] = True
+        return cls(words, np.append(bounds, len(pairs)), pairs[:, 1].astype(np.int64), least, seen)
+
+    def places(self, hashes: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words from which on enough key words of an item follow within its reach, and the item."""
+        place = np.flatnonzero(self.seen[hashes >> np.uint64(48)])
+        at = np.searchsorted(self.words, hashes[place])
+        known = self.words[np.minimum(at, len(self.words) - 1)] == hashes[place]
+        place, at = place[known], at[known]
+        number = self.bounds[at + 1] - self.bounds[at]
+        place = np.repeat(place, number)
+        item = self.holders[np.arange(len(place)) + np.repeat(self.bounds[at] - np.cumsum(number) + number, number)]
+        stride = len(hashes) + int(reach.max()) + 1
+        line = np.sort(item * stride + place)
+        item = line // stride
+        last = np.arange(len(line)) + self.least[item] - 1
+        enough = last < len(line)
+        enough[enough] = line[last[enough]] - line[enough] <= reach[item[enough]]
+        return line[enough] % stride, item[enough]
 
 
 @dataclass
@@ -146,11 +199,14 @@ class Items:
     """Benchmark items, ready to be looked for."""
 
     ids: list
-    words: list[np.ndarray]    # word hashes
+    words: np.ndarray          # word hashes of all items
+    bounds: np.ndarray         # where those of each begin
     answers: list[np.ndarray]
     vectors: np.ndarray        # unit vectors of the items' windows
     item: np.ndarray           # item of each vector
     least: np.ndarray          # least cosine for each vector
+    keys: KeyWords
+    reach: np.ndarray          # words that an item may spread over
 
     @classmethod
     def of(cls, rows: list, space: LatentSpace) -> "Items":
@@ -163,8 +219,9 @@ class Items:
         # Of a long item, windows that are cut off at its end say little.
         whole = (starts == first[item]) | (starts + BLOCK * BLOCKS <= first[item + 1])
         filled = np.minimum(np.diff(first), BLOCK * BLOCKS) / (BLOCK * BLOCKS)
-        return cls([row.item_id for row in rows], found, answers, vectors[whole], item[whole],
-                   (LEAST_COSINE * np.sqrt(filled[item[whole]])).astype(np.float32))
+        return cls([row.item_id for row in rows], hashes, first, answers, vectors[whole], item[whole],
+                   (LEAST_COSINE * np.sqrt(filled[item[whole]])).astype(np.float32),
+                   KeyWords.of(found, space.counts), np.maximum(BLOCK * BLOCKS, np.diff(first) * 5 // 4))
 
 
 def common_subsequence(items: np.ndarray, regions: np.ndarray) -> np.ndarray:
@@ -178,50 +235,55 @@ def common_subsequence(items: np.ndarray, regions: np.ndarray) -> np.ndarray:
     return best[:, -1]
 
 
-def _padded(rows: list[np.ndarray]) -> np.ndarray:
-    out = np.zeros((len(rows), max(map(len, rows), default=0)), np.uint64)
-    for k, row in enumerate(rows):
-        out[k, :len(row)] = row
-    return out
+def _rows(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``words[start:end]`` for each pair as rows, filled up with 0."""
+    places = starts[:, None] + np.arange(max(ends - starts, default=0))
+    return np.where(places < ends[:, None], words[np.minimum(places, len(words) - 1)], np.uint64(0))
 
 
 def find_items(texts: list[bytes], space: LatentSpace, items: Items) -> list[list[dict]]:
     """The benchmark items that each text holds, with the share of their words."""
     hashes, first = _word_hashes(texts)
     vectors, starts, text = space.windows(hashes, first)
-    found: list[list[dict]] = [[] for _ in texts]
     if not len(vectors) or not len(items.vectors):
-        return found
+        return [[] for _ in texts]
     cosine = vectors @ items.vectors.T
     window, vector = np.nonzero(cosine >= items.least)
-    if not len(window):
-        return found
-    # The best window of each text and item, widened so that the whole item fits.
-    value, item = cosine[window, vector], items.item[vector]
-    order = np.lexsort((-value, item, text[window]))
-    pair = text[window][order] * len(items.ids) + item[order]
-    order = order[np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))]
-    for begin in range(0, len(order), 256):
-        part = order[begin:begin + 256]
-        regions = []
-        for at, number in zip(window[part], item[part]):
-            reach = max(len(items.words[number]) - BLOCK * (BLOCKS - 2), 2 * BLOCK)
-            regions.append(hashes[max(first[text[at]], starts[at] - reach):
-                                  min(first[text[at] + 1], starts[at] + BLOCK * BLOCKS + reach)])
-        wanted, region_words = _padded([items.words[number] for number in item[part]]), _padded(regions)
+    # The best window of each text and item.
+    near = items.item[vector]
+    order = np.lexsort((-cosine[window, vector], near, text[window]))
+    pair = text[window][order] * len(items.ids) + near[order]
+    order = order[np.flatnonzero(np.append(True, pair[1:] != pair[:-1])[:len(pair)])]
+    window, near = window[order], near[order]
+    middle = np.minimum(starts[window] + BLOCK * BLOCKS // 2, first[text[window] + 1] - 1)
+    place, item = items.keys.places(hashes, items.reach)
+    place, item = np.append(place, middle), np.append(item, near)
+    # Places of one item that are close together are checked as one.
+    length = BLOCK * BLOCKS
+    text = np.searchsorted(first, place, side="right") - 1
+    _, one = np.unique((place // length * len(texts) + text) * len(items.ids) + item, return_index=True)
+    text, item, begin = text[one], item[one], place[one] // length * length
+    begin, end = (np.maximum(first[text], begin - items.reach[item]),
+                  np.minimum(first[text + 1], begin + length + items.reach[item]))
+    best: list[dict[int, dict]] = [{} for _ in texts]
+    sizes = np.diff(items.bounds)
+    order = np.argsort(sizes[item], kind="stable")
+    for part in np.split(order, range(256, len(order), 256)):
+        wanted = _rows(items.words, items.bounds[item[part]], items.bounds[item[part] + 1])
+        regions = _rows(hashes, begin[part], end[part])
         # No common subsequence is longer than the number of the item's words that occur at all.
-        present = ((wanted[:, :, None] == region_words[:, None, :]).any(axis=2) & (wanted != 0)).sum(axis=1)
-        likely = np.flatnonzero(present >= PARAPHRASED * (wanted != 0).sum(axis=1))
-        common = common_subsequence(wanted[likely], region_words[likely])
-        for k, length in zip(likely, common):
-            at, number, region = window[part[k]], item[part[k]], regions[k]
-            share = float(length) / len(items.words[number])
-            if share < PARAPHRASED:
+        present = ((wanted[:, :, None] == regions[:, None, :]).any(axis=2) & (wanted != 0)).sum(axis=1)
+        likely = np.flatnonzero(present >= PARAPHRASED * sizes[item[part]])
+        common = common_subsequence(wanted[likely], regions[likely])
+        for k, found in zip(likely, common):
+            number, old = item[part[k]], best[text[part[k]]]
+            share = float(found) / int(sizes[number])
+            if share < PARAPHRASED or number in old and share <= old[number]["share"]:
                 continue
-            answered = bool(np.isin(items.answers[number], region).all())
+            answered = bool(np.isin(items.answers[number], regions[k]).all())
             if share >= COPIED or answered:
-                found[text[at]].append({"item_id": items.ids[number], "share": share, "answered": answered})
-    return found
+                old[number] = {"item_id": items.ids[number], "share": share, "answered": answered}
+    return [list(found.values()) for found in best]
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
