@@ -247,17 +247,10 @@ def find_items(texts: list[bytes], space: LatentSpace, items: Items) -> list[lis
     vectors, starts, text = space.windows(hashes, first)
     if not len(vectors) or not len(items.vectors):
         return [[] for _ in texts]
-    cosine = vectors @ items.vectors.T
-    window, vector = np.nonzero(cosine >= items.least)
-    # The best window of each text and item.
-    near = items.item[vector]
-    order = np.lexsort((-cosine[window, vector], near, text[window]))
-    pair = text[window][order] * len(items.ids) + near[order]
-    order = order[np.flatnonzero(np.append(True, pair[1:] != pair[:-1])[:len(pair)])]
-    window, near = window[order], near[order]
+    window, vector = np.nonzero(vectors @ items.vectors.T >= items.least)
     middle = np.minimum(starts[window] + BLOCK * BLOCKS // 2, first[text[window] + 1] - 1)
     place, item = items.keys.places(hashes, items.reach)
-    place, item = np.append(place, middle), np.append(item, near)
+    place, item = np.append(place, middle), np.append(item, items.item[vector])
     # Places of one item that are close together are checked as one.
     length = BLOCK * BLOCKS
     text = np.searchsorted(first, place, side="right") - 1
@@ -272,7 +265,9 @@ def find_items(texts: list[bytes], space: LatentSpace, items: Items) -> list[lis
         wanted = _rows(items.words, items.bounds[item[part]], items.bounds[item[part] + 1])
         regions = _rows(hashes, begin[part], end[part])
         # No common subsequence is longer than the number of the item's words that occur at all.
-        present = ((wanted[:, :, None] == regions[:, None, :]).any(axis=2) & (wanted != 0)).sum(axis=1)
+        # Parts of the hashes never show fewer of them, and are quicker to compare.
+        short, near = wanted.astype(np.uint16), regions.astype(np.uint16)
+        present = ((short[:, :, None] == near[:, None, :]).any(axis=2) & (wanted != 0)).sum(axis=1)
         likely = np.flatnonzero(present >= PARAPHRASED * sizes[item[part]])
         common = common_subsequence(wanted[likely], regions[likely])
         for k, found in zip(likely, common):
