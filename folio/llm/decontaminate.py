@@ -12,6 +12,7 @@ common subsequence, and for looser matches by the item's answer as well.
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,11 +36,48 @@ ITEMS_PER_PASS = 2000
 BRANCHES = 64            # intermediate sums of what the tasks return
 CHUNK = 1 << 18
 
+_PUNCTUATION, _MARK_LEADS = np.zeros(256, bool), np.zeros(256, bool)
+_PUNCTUATION[list(string.punctuation.encode())] = True
+_MARK_LEADS[[0xC2, 0xE2, 0xE3, 0xEF]] = True
+_FULL_WIDTH = [chr(ord(char) + 0xFEE0).encode()[2] for char in string.punctuation if char < "`"]
+
+
+def _marks(data: np.ndarray) -> np.ndarray:
+    """Whether each byte belongs to a punctuation mark, in ASCII or in UTF-8."""
+    mark = _PUNCTUATION[data]
+    lead = np.flatnonzero(data >= 0xC2)
+    lead = lead[_MARK_LEADS[data[lead]]]
+    second = data[lead + 1]
+    latin = lead[(data[lead] == 0xC2) & ~np.isin(second, (0xAA, 0xB5, 0xBA))]  # not the letters among them
+    general = lead[(data[lead] == 0xE2) & (second <= 0x81)]                    # dashes, quotes, dots
+    wide = lead[(data[lead] == 0xE3) & (second == 0x80)]
+    wide = wide[~np.isin(data[wide + 2], (0x85, 0x86, 0x87))]                  # not the letters among them
+    full = lead[(data[lead] == 0xEF) & (second == 0xBC)]
+    full = full[np.isin(data[full + 2], _FULL_WIDTH)]
+    mark[latin] = mark[latin + 1] = True
+    for found in (general, wide, full):
+        mark[found] = mark[found + 1] = mark[found + 2] = True
+    return mark
+
 
 def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, and where the words of each text begin (total appended)."""
+    """Hashes of all words, and where the words of each text begin (total appended).
+
+    Punctuation at both ends of a word does not count; a word of nothing else is none.
+    """
     data, starts, _ = join_texts(texts)
     word_starts, word_ends, first = words(data, starts)
+    mark = _marks(data)
+    edges = np.flatnonzero(mark[word_starts] | mark[word_ends - 1])
+    if len(edges):
+        inner = np.flatnonzero(~mark)  # ends with the line feed after the last text
+        begin = inner[np.searchsorted(inner, word_starts[edges])]
+        end = inner[np.searchsorted(inner, word_ends[edges]) - 1] + 1
+        kept = np.ones(len(word_starts), bool)
+        kept[edges] = begin < word_ends[edges]
+        word_starts[edges], word_ends[edges] = begin, end
+        first = np.append(0, np.cumsum(kept))[first]
+        word_starts, word_ends = word_starts[kept], word_ends[kept]
     return span_hashes(data, word_starts, word_ends), first
 
 
@@ -221,7 +259,7 @@ class Items:
         filled = np.minimum(np.diff(first), BLOCK * BLOCKS) / (BLOCK * BLOCKS)
         return cls([row.item_id for row in rows], hashes, first, answers, vectors[whole], item[whole],
                    (LEAST_COSINE * np.sqrt(filled[item[whole]])).astype(np.float32),
-                   KeyWords.of(found, space.counts), np.maximum(BLOCK * BLOCKS, np.diff(first) * 5 // 4))
+                   KeyWords.of(found, space.counts), np.maximum(2 * BLOCK, np.diff(first) * 5 // 4))
 
 
 def common_subsequence(items: np.ndarray, regions: np.ndarray) -> np.ndarray:
@@ -252,7 +290,7 @@ def find_items(texts: list[bytes], space: LatentSpace, items: Items) -> list[lis
     place, item = items.keys.places(hashes, items.reach)
     place, item = np.append(place, middle), np.append(item, items.item[vector])
     # Places of one item that are close together are checked as one.
-    length = BLOCK * BLOCKS
+    length = 2 * BLOCK
     text = np.searchsorted(first, place, side="right") - 1
     _, one = np.unique((place // length * len(texts) + text) * len(items.ids) + item, return_index=True)
     text, item, begin = text[one], item[one], place[one] // length * length
