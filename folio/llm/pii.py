@@ -36,6 +36,7 @@ FIRST_NAMES = (
 )
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora")
 
+NAME_KINDS = ("titled", "surname", "first", "last")
 _NAME = r"[^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+"
 _FIRST = "|".join(name for names in FIRST_NAMES for name in names)
 ENTITIES = re.compile(
@@ -50,6 +51,7 @@ ENTITIES = re.compile(
     r"|\+\d{8,15}(?!\w))"
     rf"|(?<!\w)(?:(?:{'|'.join(TITLES)})\.?\s(?:(?P<titled>{_FIRST})\s)?(?P<surname>{_NAME})"
     rf"|(?P<first>{_FIRST})\s(?P<last>{_NAME}))(?!\w)")
+_MENTION = re.compile(rf"(?<!\w){_NAME}(?!\w)")
 # A quick test that every text with an entity passes.
 CANDIDATE = (r"[0-9]|@|[Pp]assw|pwd|token|secret|api.?key|\b(?:" + "|".join(TITLES)
              + r")\b|" + _FIRST)
@@ -180,15 +182,26 @@ class Surrogates:
 
     def replace(self, text: str) -> tuple[str, int]:
         """The text with surrogates, and how many entities were replaced."""
-        out, last, count = [], 0, 0
+        spans, names, count = [], {}, 0
         for match in ENTITIES.finditer(text):
-            replaced = False
+            before = len(spans)
             for kind, found in match.groupdict().items():
                 new = self.of(kind, found) if found else None
                 if new is not None:
-                    out += [text[last:match.start(kind)], new]
-                    last, replaced = match.end(kind), True
-            count += replaced
+                    spans.append((*match.span(kind), new))
+                    if kind in NAME_KINDS:
+                        names.setdefault(found, new)
+            count += len(spans) > before
+        if names:
+            # A name that the text gives in full somewhere is replaced wherever it stands alone.
+            gaps = zip([0, *(end for _, end, _ in spans)], [*(start for start, _, _ in spans), len(text)])
+            mentions = [(*match.span(), names[match[0]]) for start, end in gaps
+                        for match in _MENTION.finditer(text, start, end) if match[0] in names]
+            spans, count = sorted(spans + mentions), count + len(mentions)
+        out, last = [], 0
+        for start, end, new in spans:
+            out += [text[last:start], new]
+            last = end
         return "".join(out) + text[last:], count
 
 
@@ -198,7 +211,8 @@ def replace_entities(documents: DataFrame, key: bytes) -> DataFrame:
     All other columns are kept, but for one named ``entities``, which is replaced. Texts
     without entities, empty and null ones come out unchanged with 0 entities. Emails,
     phone, card and social security numbers, IPv4 addresses, access keys, assigned passwords
-    and tokens, and names after a title or with a common first name are found.
+    and tokens, and names after a title or with a common first name are found; so are all other
+    mentions of such a first name or surname in the same text.
     """
     surrogates = Surrogates(key)
     columns = [name for name in documents.columns if name != "entities"]
