@@ -36,24 +36,30 @@ FIRST_NAMES = (
 )
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora")
 
+SECRET_PIECE = 200  # longer secrets are exchanged in pieces of so many characters
 NAME_KINDS = ("titled", "surname", "first", "last")
 _NAME = r"[^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+"
 _FIRST = "|".join(name for names in FIRST_NAMES for name in names)
+_CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 ENTITIES = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,5})"
     r"|(?P<secret>(?<!\w)AKIA[0-9A-Z]{16}(?!\w))"
-    r"|(?<!\w)(?:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
-    r"(?P<assigned>[^\s\"'<>]{6,200})"
+    r"|(?<!\w)(?i:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
+    r"(?P<assigned>[^\s\"'<>]{6,})"
     r"|(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
-    r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
+    rf"|(?P<card>{_CARD})"
     r"|(?P<phone>(?<![\w(+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-])"
     r"|\+\d{8,15}(?!\w))"
     rf"|(?<!\w)(?:(?:{'|'.join(TITLES)})\.?\s(?:(?P<titled>{_FIRST})\s)?(?P<surname>{_NAME})"
     rf"|(?P<first>{_FIRST})\s(?P<last>{_NAME}))(?!\w)")
+# A card number may have other numbers before it or after it.
+_CARD_START = re.compile(r"(?<=[ -])\d{4}")
+_CARD_RUN = re.compile(r"\d(?:[ -]?\d){12,18}(?![\w-])")
+_CARD_END = re.compile(r"(?<=\d)(?![^ -])")
 _MENTION = re.compile(rf"(?<!\w){_NAME}(?!\w)")
 # A quick test that every text with an entity passes.
-CANDIDATE = (r"[0-9]|@|[Pp]assw|pwd|token|secret|api.?key|\b(?:" + "|".join(TITLES)
+CANDIDATE = (r"[0-9]|@|(?i:passw|pwd|token|secret|api.?key)|\b(?:" + "|".join(TITLES)
              + r")\b|" + _FIRST)
 
 
@@ -174,24 +180,51 @@ class Surrogates:
                                          [DIGITS + "ABCDEFGHIJKLMNOPQRSTUVWXYZ"] * (len(text) - 4))
         if kind == "assigned":
             plain = all(char in HEX for char in text)
-            return substitute(text, self.key, "hex" if plain else kind, [HEX] * len(text) if plain else None)
+            pieces, before = [], ""
+            for start in range(0, len(text), SECRET_PIECE):
+                piece = text[start:start + SECRET_PIECE]
+                pieces.append(substitute(piece, self.key, ("hex" if plain else kind) + before,
+                                         [HEX] * len(piece) if plain else None))
+                # What comes before decides on the permutation, so that equal pieces do not show.
+                before = blake2b((before + piece).encode(), key=self.key, digest_size=8).hexdigest()
+            return "".join(pieces)
         if kind in ("first", "titled"):
             names = next(names for names in FIRST_NAMES if text in names)
             return names[permute(names.index(text), len(names), self.key, names[0])]
         return substitute(text, self.key, "surname")
 
+    def card(self, text: str, start: int, end: int) -> tuple[int, int, str] | None:
+        """The first card number in a run of digits: its start, its end and its surrogate."""
+        for begin in (start, *(match.start() for match in _CARD_START.finditer(text, start, end))):
+            # From a later start, the number may reach beyond the run.
+            run = _CARD_RUN.match(text, begin)
+            ends = [match.start() for match in _CARD_END.finditer(text, begin, run.end())] if run else []
+            for stop in reversed(ends):
+                new = self.of("card", text[begin:stop]) if len(_digits(text[begin:stop])) >= 13 else None
+                if new is not None:
+                    return begin, stop, new
+        return None
+
     def replace(self, text: str) -> tuple[str, int]:
         """The text with surrogates, and how many entities were replaced."""
         spans, names, count = [], {}, 0
-        for match in ENTITIES.finditer(text):
-            before = len(spans)
+        match = ENTITIES.search(text)
+        while match:
+            before, after = len(spans), match.end()
             for kind, found in match.groupdict().items():
+                if found and kind == "card":
+                    card = self.card(text, *match.span())
+                    if card:
+                        spans.append(card)
+                        after = card[1]
+                    continue
                 new = self.of(kind, found) if found else None
                 if new is not None:
                     spans.append((*match.span(kind), new))
                     if kind in NAME_KINDS:
                         names.setdefault(found, new)
             count += len(spans) > before
+            match = ENTITIES.search(text, after)
         if names:
             # A name that the text gives in full somewhere is replaced wherever it stands alone.
             gaps = zip([0, *(end for _, end, _ in spans)], [*(start for start, _, _ in spans), len(text)])
