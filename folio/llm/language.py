@@ -28,8 +28,8 @@ UNDETERMINED = "und"
 # Windows that go through the network together, which bounds its temporary arrays.
 BATCH = 256
 
-_LETTER = np.zeros(256, bool)
-_LETTER[ord("A"):ord("Z") + 1] = _LETTER[ord("a"):ord("z") + 1] = True
+# Whether each code point is a letter; there are none from the last one on.
+_LETTER = np.fromiter((chr(point).isalpha() for point in range(0x40000)), bool)
 
 
 @dataclass
@@ -81,8 +81,23 @@ def _softmax(values: np.ndarray) -> np.ndarray:
     return values / values.sum(axis=1, keepdims=True)
 
 
+def _letters(data: np.ndarray) -> np.ndarray:
+    """Whether each byte of UTF-8 text belongs to a letter, of any script."""
+    letter = _LETTER[data] & (data < 0x80)
+    lead = np.flatnonzero(data >= 0xC0)
+    size = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+    point = data[lead] & (0x7F >> size)
+    for k in range(1, 4):
+        more = size > k
+        point[more] = point[more] << 6 | data[lead[more] + k] & 0x3F
+    found = _LETTER[np.minimum(point, len(_LETTER) - 1)]
+    for k in range(4):
+        letter[lead[found & (size > k)] + k] = True
+    return letter
+
+
 def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All fixed-length windows of the texts, the text of each, and its ASCII letters.
+    """All fixed-length windows of the texts, the text of each, and its bytes of letters.
 
     The last window of a text is filled up with zero bytes. An empty text has one.
     """
@@ -95,7 +110,7 @@ def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     places = begin[:, None] + np.arange(WINDOW)
     padded = np.concatenate((data, np.zeros(WINDOW, np.uint8)))
     windows = np.where(places < end[:, None], padded[places], 0)
-    return windows, text, segment_sums(_LETTER[data], begin, end) + 1e-3
+    return windows, text, segment_sums(_letters(data), begin, end) + 1e-3
 
 
 def fit_language(texts: list[bytes], labels: np.ndarray, epochs: int = 8,
