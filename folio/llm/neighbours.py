@@ -25,6 +25,7 @@ SAMPLE_QUERIES = 200
 TARGET_RECALL = 0.97
 MOST_LISTS = 4096
 LIST_PART = 4096         # a list is searched in parts of about so many vectors
+QUERY_BLOCK = 8192       # and for blocks of about so many queries
 COLUMN_BLOCK = 16
 SIGNIFICANCE = 2.1       # larger: fewer wrong abandonments, more work
 
@@ -77,8 +78,8 @@ def fit_probes(sample: np.ndarray, centres: np.ndarray, neighbours: int, recall:
     return int(needed[min(len(needed) - 1, math.ceil(recall * len(needed)))]) + 1 if len(needed) else 1
 
 
-def scan_list(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-              neighbours: int, rotation: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def scan_list(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, neighbours: int,
+              rotation: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query, the nearest of one list's vectors: (query, their rows, cosines).
 
     A candidate's squared distance, projected from the columns seen so far, must not exceed
@@ -87,7 +88,7 @@ def scan_list(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, i
     dimensions = vectors.shape[1]
     turned, turned_queries = (vectors @ rotation).T.copy(), queries @ rotation
     for k, query in enumerate(turned_queries):
-        alive = np.flatnonzero(ids != query_ids[k])
+        alive = np.arange(len(ids))
         partial = np.zeros(len(alive))
         # The first candidates, seen in full, give the distance to beat.
         first = alive[:neighbours * 8]
@@ -115,12 +116,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 5
     components, take no part, nor do vectors whose length differs from the commonest one's.
     Centres and the number of probes are fitted on ``SAMPLE_ROWS`` vectors; every vector is
     indexed. Of equal vectors, only the first ``neighbours + 1`` by id can be results, so only
-    these are indexed as candidates, however many there are.
+    these are indexed as candidates, however many there are. Equal queries are searched once,
+    for one neighbour more, as each leaves out itself.
     """
     spark = vectors.sparkSession
     usable = vectors.where(F.col("vec_id").isNotNull() & _usable(F.col("embedding"))).select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), is_query.alias("is_query"))
-    result = "query_id long, vec_id long, score double"
     sizes = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").take(1)
     if not sizes:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -134,48 +135,65 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 5
     rotation = np.linalg.qr(np.random.default_rng(1).normal(size=(dimensions, dimensions)))[0]
     shared = spark.sparkContext.broadcast((centres, rotation))
 
-    def assign(number: int):
+    def assign(number: int, kept: list[str]):
+        """Rows with the ``number`` lists nearest to their ``embedding``, and the columns ``kept``."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if not len(batch):
                     continue
                 near = _unit(_matrix(batch["embedding"])) @ shared.value[0].T
                 chosen = np.argpartition(-near, number - 1, axis=1)[:, :number]
-                yield pa.record_batch({
-                    "list": pa.array(chosen.ravel().astype(np.int32)),
-                    "vec_id": batch["vec_id"].take(pa.array(np.repeat(np.arange(len(batch)), number))),
-                    "embedding": batch["embedding"].take(pa.array(np.repeat(np.arange(len(batch)), number)))})
+                rows = pa.array(np.repeat(np.arange(len(batch)), number))
+                yield pa.record_batch([pa.array(chosen.ravel().astype(np.int32)),
+                                       *(batch[name].take(rows) for name in kept)], ["list", *kept])
         return run
 
-    schema = "list int, vec_id long, embedding array<double>"
+    def pieces(table: DataFrame, size: int) -> Column:
+        """Into how many pieces of about ``size`` rows each list of a table is cut."""
+        numbers = {row["list"]: math.ceil(row["count"] / size)
+                   for row in table.groupBy("list").count().where(F.col("count") > size).collect()}
+        if not numbers:
+            return F.lit(1)
+        return F.coalesce(F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair])[F.col("list")], F.lit(1))
+
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     candidates = materialize(
         usable.select("vec_id", "embedding").withColumn("copy", F.row_number().over(copies))
-        .where(F.col("copy") <= neighbours + 1).drop("copy").mapInArrow(assign(1), schema))
-    # Long lists are split, and each part meets all queries that probe the list.
-    parts = {row["list"]: math.ceil(row["count"] / LIST_PART)
-             for row in candidates.groupBy("list").count().collect()}
-    split = F.create_map(*[F.lit(x) for pair in parts.items() for x in pair])
-    number = F.coalesce(split[F.col("list")], F.lit(1))
-    placed = candidates.withColumn("part", F.pmod(F.xxhash64("vec_id"), number).cast("int"))
-    queries = (usable.where("is_query").select("vec_id", "embedding").mapInArrow(assign(probes), schema)
-               .withColumn("part", F.explode(F.sequence(F.lit(0), number - 1))))
+        .where(F.col("copy") <= neighbours + 1).drop("copy")
+        .mapInArrow(assign(1, ["vec_id", "embedding"]), "list int, vec_id long, embedding array<double>"))
+    # Two hashes stand for a query's vector.
+    asked = usable.where("is_query").select("vec_id", "embedding", F.xxhash64("embedding").alias("key"),
+                                            F.xxhash64(F.lit(1), "embedding").alias("key2"))
+    distinct = materialize(asked.select("key", "key2", "embedding").dropDuplicates(["key", "key2"]))
+    # Long lists are cut into parts, and their queries into blocks; each block meets each part.
+    parts = pieces(candidates, LIST_PART)
+    blocks = pieces(distinct.mapInArrow(assign(probes, []), "list int"), QUERY_BLOCK)
+    every = lambda number: F.explode(F.sequence(F.lit(0), number - 1))
+    placed = (candidates.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
+              .withColumn("block", every(blocks)))
+    queries = (distinct.mapInArrow(assign(probes, ["key", "key2", "embedding"]),
+                                   "list int, key long, key2 long, embedding array<double>")
+               .withColumn("block", F.pmod("key2", blocks).cast("int")).withColumn("part", every(parts)))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = {"query_id": [], "vec_id": [], "score": []}
+        rows, found, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
         if len(left) and len(right):
-            query_ids, ids = (side["vec_id"].to_numpy() for side in (left, right))
-            for k, best, cosines in scan_list(_unit(_matrix(left["embedding"])), query_ids,
-                                              _unit(_matrix(right["embedding"])), ids, neighbours,
-                                              shared.value[1]):
-                found["query_id"].append(np.full(len(best), query_ids[k]))
-                found["vec_id"].append(ids[best])
-                found["score"].append(cosines)
-        return pa.table({name: np.concatenate(values or [np.zeros(0)]).astype(kind)
-                         for (name, values), kind in zip(found.items(), (np.int64, np.int64, np.float64))})
-
-    near = (queries.groupBy("list", "part").cogroup(placed.groupBy("list", "part"))
-            .applyInArrow(search, result))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
-            .select("query_id", "rank", "vec_id", "score"))
+            ids = right["vec_id"].to_numpy()
+            for k, best, cosines in scan_list(_unit(_matrix(left["embedding"])), _unit(_matrix(right["embedding"])),
+                                              ids, neighbours + 1, shared.value[1]):
+                rows.append(np.full(len(best), k))
+                found.append(ids[best])
+                scores.append(cosines)
+        rows = np.concatenate(rows)
+        return pa.table({"key": left["key"].to_numpy()[rows], "key2": left["key2"].to_numpy()[rows],
+                         "vec_id": np.concatenate(found), "score": np.concatenate(scores)})
+
+    near = (queries.groupBy("list", "part", "block").cogroup(placed.groupBy("list", "part", "block"))
+            .applyInArrow(search, "key long, key2 long, vec_id long, score double"))
+    order = Window.partitionBy("key", "key2").orderBy(F.desc("score"), "vec_id")
+    best = (near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours + 1)
+            .groupBy("key", "key2").agg(F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("near")))
+    others = F.slice(F.filter("near", lambda x: x["vec_id"] != F.col("query_id")), 1, neighbours)
+    return (asked.select(F.col("vec_id").alias("query_id"), "key", "key2").join(best, ["key", "key2"])
+            .select("query_id", F.posexplode(others).alias("place", "found"))
+            .select("query_id", (F.col("place") + 1).alias("rank"), "found.vec_id", "found.score"))
