@@ -16,21 +16,28 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
 
 
 def sample_labelled(documents: DataFrame, labels: DataFrame, rows: int,
-                    max_chars: int) -> tuple[list[bytes], np.ndarray]:
+                    mean_chars: int) -> tuple[list[bytes], np.ndarray]:
     """Texts and labels of at most ``rows`` labelled documents, for a classifier's fit.
 
     ``labels`` has ``doc_id`` and ``label``; null labels are left out. The rows are
     chosen by a hash of the id, so that the choice is even and repeatable, and only
-    they are joined with the texts. Of a longer text the first ``max_chars``
-    characters are fitted on. What reaches the driver is thus bounded by
-    ``rows * max_chars`` characters, whatever the corpus holds.
+    they are joined with the texts. Texts are fitted on whole; those that would bring the
+    sample above ``rows`` rows or ``rows * mean_chars`` characters are left out, which bounds
+    what reaches the driver, whatever the corpus holds.
     """
     chosen = (labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull())
               .select("doc_id", "label")
               .orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id", "label").limit(rows))
-    texts = documents.where(F.col("text").isNotNull()).select(
-        "doc_id", F.substring("text", 1, max_chars).alias("text"))
-    table = (texts.join(F.broadcast(chosen), "doc_id")  # at most `rows` small rows
-             .select("doc_id", "label", "text").limit(rows).toArrow().sort_by("doc_id"))
+    texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text")
+    sizes = (texts.join(F.broadcast(chosen), "doc_id")  # at most `rows` small rows
+             .groupBy("doc_id", "label").agg(F.count("*").alias("texts"), F.sum(F.length("text")).alias("chars"))
+             .orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id", "label").collect())
+    kept, free_rows, free_chars = [], rows, rows * mean_chars
+    for row in sizes:
+        if row.texts <= free_rows and row.chars <= free_chars:
+            kept.append((row.doc_id, row.label))
+            free_rows, free_chars = free_rows - row.texts, free_chars - row.chars
+    picked = documents.sparkSession.createDataFrame(kept, chosen.schema)
+    table = texts.join(F.broadcast(picked), "doc_id").select("doc_id", "label", "text").toArrow().sort_by("doc_id")
     found = [text.encode() for text in table["text"].to_pylist()]
     return found, np.array(table["label"].to_pylist())
