@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import (decontaminate, labelled, language, near_duplicates, neighbours, packing, pii,
-                       quality, toxicity, url_filter)
+from folio.llm import (decontaminate, labelled, language, licenses, near_duplicates, neighbours, packing, pii,
+                       quality, toxicity, url_filter, whitening)
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -22,6 +22,13 @@ URL_RULES = [
 ]
 
 
+# Phrases that name a licence, and the label of each.
+LICENSE_PHRASES = [
+    licenses.Statement("mit", "under the mit license"), licenses.Statement("apache-2", "apache license version 2"),
+    licenses.Statement("cc-by-nc", "cc by nc"),
+]
+
+
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -103,3 +110,21 @@ def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its address."""
     return url_filter.judge_urls(_read(spark, folder, "pages"), URL_RULES)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors on their four leading components; ``deviation`` is null beyond 64 bits."""
+    placed = whitening.whiten(_read(spark, folder, "embeddings"), 4)
+    return placed.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that documents name: where the phrases stand, and the labels of all statements."""
+    spans = licenses.license_spans(_read(spark, folder, "documents"), LICENSE_PHRASES + licenses.COMMON)
+    phrase = F.col("statement") < len(LICENSE_PHRASES)
+    joined = lambda labels: F.array_join(F.sort_array(F.collect_set(labels)), ",")
+    start = F.when(phrase, F.col("first_word").cast("long"))
+    return (spans.groupBy("row", "doc_id", "n_words")
+            .agg(F.count_if(phrase).alias("n_base"), F.min(start).alias("first_word"), F.max(start).alias("last_word"),
+                 joined(F.when(phrase, F.col("label"))).alias("base_labels"), joined(F.col("label")).alias("labels"),
+                 F.coalesce(F.max("share"), F.lit(0.0)).alias("score")).drop("row"))

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Texts are handled together up to this many bytes, which bounds the temporary arrays.
 CHUNK_BYTES = 1 << 18
@@ -22,25 +23,27 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 
 # A random value for each byte; upper and lower case have the same one.
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+# Powers of an odd base and of its inverse modulo 2^64, for one block of a text.
+_BLOCK = 1 << 16
 _BASE = 0x9E3779B97F4A7C15 | 1
-_powers: dict[int, np.ndarray] = {}
+_POWERS, _INVERSE = (np.multiply.accumulate(np.append(np.uint64(1), np.full(_BLOCK, base, np.uint64)))
+                     for base in (_BASE, pow(_BASE, -1, 2**64)))
 
 
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Cut a column of texts into runs of about ``limit`` bytes: (first row, texts).
 
-    Null texts come out empty. A text longer than the limit is a run of its own.
+    Null texts come out empty. A text longer than the limit is a run of its own. Only one run
+    at a time is turned into Python objects.
     """
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
-    texts = column.cast(kind).fill_null(b"").to_pylist()
-    first, size = 0, 0
-    for row, text in enumerate(texts):
-        if size and size + len(text) > limit:
-            yield first, texts[first:row]
-            first, size = row, 0
-        size += len(text)
-    if first < len(texts):
-        yield first, texts[first:]
+    texts = column.cast(kind)
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first, done = 0, 0
+    while first < len(texts):
+        end = max(first + 1, int(np.searchsorted(ends, done + limit, side="right")))
+        yield first, [text or b"" for text in texts.slice(first, end - first).to_pylist()]
+        first, done = end, ends[end - 1]
 
 
 def join_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,37 +77,35 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[first]
 
 
-def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse modulo 2^64."""
-    size = 1 << max(16, (size - 1).bit_length())
-    if size not in _powers:
-        tables = []
-        for base in (_BASE, pow(_BASE, -1, 2**64)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            tables.append(np.multiply.accumulate(steps))
-        _powers.clear()
-        _powers[size] = tuple(tables)
-    return _powers[size]
-
-
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ``data[start:end]`` with A-Z lower-cased."""
-    powers, inverse = _power_table(len(data))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts]
-               + (ends - starts).astype(np.uint64))
+    """A 64-bit hash of each ``data[start:end]`` with A-Z lower-cased.
 
-
-def words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words (runs without ASCII white space) of joined texts.
+    Starts and ends must ascend. The bytes are summed in blocks, so that a long text needs no
+    long tables.
+    """
+    before, after, scale = np.zeros((3, len(starts)), np.uint64)
+    total, power, inverse = np.zeros(1, np.uint64), np.ones(1, np.uint64), np.ones(1, np.uint64)
+    for first in range(0, len(data), _BLOCK):
+        block = data[first:first + _BLOCK]
+        sums = np.cumsum(np.append(total, _BYTE_VALUES[block] * _POWERS[:len(block)] * power))
+        begin, end = np.searchsorted(starts, (first, first + _BLOCK))
+        before[begin:end] = sums[starts[begin:end] - first]
+        scale[begin:end] = _INVERSE[starts[begin:end] - first] * inverse
+        begin, end = np.searchsorted(ends, (first, first + _BLOCK), side="right")
+        after[begin:end] = sums[ends[begin:end] - first]
+        total, power, inverse = sums[-1:], power * _POWERS[-1], inverse * _INVERSE[-1]
+    return mix((after - before) * scale + (ends - starts).astype(np.uint64))
+
+
+def words(data: np.ndarray, starts: np.ndarray,
+          apart: np.ndarray = _WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of joined texts: runs without white space, or without the bytes marked in ``apart``.
 
     Returns their starts, their ends, and the index of the first word of each text,
     with the number of words appended.
     """
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(_WHITE_SPACE[data], out=inside[1:])
+    np.logical_not(apart[data], out=inside[1:])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     word_starts, word_ends = edges[::2], edges[1::2]
     first = np.searchsorted(word_starts, starts)
