@@ -9,6 +9,9 @@ single task:
   file is cut into fixed-size chunks of lines; a running maximum inside each chunk and
   a carry-over from the chunks before it (a table with one row per chunk) find the
   record start, so a huge file is still spread over many tasks.
+* ``flag_lines`` is enough where only whether a line belongs to a record matters: every line
+  after a file's first ``Id:`` line does. A table with one row per file tells, so the text of
+  the dump is not shuffled.
 * ``analyse_lines`` classifies each stripped line by its first matching prefix and
   extracts the values, the review fields and any reject reason, all in one projection.
 * Record-level values (the last ASIN line wins, and so on) are aggregations keyed by
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 
 from folio.functions import review_line as RL
 from folio.functions.text import int_overflow, label_value, split_ws, strict_int, strict_long, strip
+from folio.session import broadcast_if_small, materialize
 
 # Lines per ordering chunk of a file; bounds the rows one window task sees.
 LINE_CHUNK = 1 << 18
@@ -46,15 +50,31 @@ def _kind(line: Column) -> Column:
     return expr.otherwise("other")
 
 
+def _classified(lines: DataFrame) -> DataFrame:
+    return (lines.select("source_file", "line_no", strip(F.col("text")).alias("line"))
+            .withColumn("kind", _kind(F.col("line"))))
+
+
+def flag_lines(lines: DataFrame) -> DataFrame:
+    """Strip and classify each line and tell whether it is ``in_record``.
+
+    Input: ``source_file, line_no, text``. Output adds ``line`` (stripped), ``kind`` and
+    ``in_record``.
+    """
+    first = (lines.where(strip(F.col("text")).startswith("Id:")).groupBy("source_file")
+             .agg(F.min("line_no").alias("first_id")))
+    return (_classified(lines).join(broadcast_if_small(materialize(first)), "source_file", "left")
+            .withColumn("in_record", F.coalesce(F.col("line_no") >= F.col("first_id"), F.lit(False))).drop("first_id"))
+
+
 def key_lines(lines: DataFrame, chunk_lines: int = LINE_CHUNK) -> DataFrame:
     """Strip and classify each line and find the ``Id:`` line that starts its record.
 
-    Input: ``source_file, line_no, text``. Output adds ``line`` (stripped), ``kind``
-    and ``id_line_no``, which is NULL for lines before the first ``Id:`` line of a file.
+    Input: ``source_file, line_no, text``. Output adds ``line`` (stripped), ``kind``,
+    ``in_record`` and ``id_line_no``, which is NULL for lines before the first ``Id:`` line of
+    a file.
     """
-    base = (lines.select("source_file", "line_no", strip(F.col("text")).alias("line"))
-            .withColumn("kind", _kind(F.col("line")))
-            .withColumn("chunk", F.expr(f"line_no div {int(chunk_lines)}")))
+    base = _classified(lines).withColumn("chunk", F.expr(f"line_no div {int(chunk_lines)}"))
     id_no = F.when(F.col("kind") == "id", F.col("line_no"))
     before = Window.partitionBy("source_file").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -64,7 +84,7 @@ def key_lines(lines: DataFrame, chunk_lines: int = LINE_CHUNK) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow)
     return (base.join(carry, ["source_file", "chunk"])
             .withColumn("id_line_no", F.coalesce(F.max(id_no).over(running), F.col("carry")))
-            .drop("chunk", "carry"))
+            .withColumn("in_record", F.col("id_line_no").isNotNull()).drop("chunk", "carry"))
 
 
 def _value(kind: Column, line: Column) -> Column:
@@ -79,10 +99,10 @@ def _value(kind: Column, line: Column) -> Column:
 def analyse_lines(keyed: DataFrame) -> DataFrame:
     """Per line: label value, review fields and the reject reason, in one projection.
 
-    Output columns: ``source_file, line_no, id_line_no, kind, line, value, customer_id,
-    review_date, rating, votes, helpful, is_review, reason``.
+    Adds the columns ``value, customer_id, review_date, rating, votes, helpful, is_review,
+    reason`` to those of ``key_lines`` or ``flag_lines``.
     """
-    kind, line, in_record = F.col("kind"), F.col("line"), F.col("id_line_no").isNotNull()
+    kind, line, in_record = F.col("kind"), F.col("line"), F.col("in_record")
     df = keyed.withColumn("value", _value(kind, line))
     df = df.withColumn("match", F.when(kind == "other", RL.review_match(line)).otherwise(""))
     matched = F.col("match") != ""
@@ -196,7 +216,7 @@ def category_edges(parsed: DataFrame) -> DataFrame:
     parts = F.filter(F.transform(F.split(F.col("line"), r"\|"), lambda p: strip(p)),
                      lambda p: p != "")
     pairs = F.arrays_zip(F.slice(F.col("parts"), 1, _BIG), F.slice(F.col("parts"), 2, _BIG))
-    return (parsed.where((F.col("kind") == "path") & F.col("id_line_no").isNotNull())
+    return (parsed.where((F.col("kind") == "path") & F.col("in_record"))
             .select(parts.alias("parts"))
             .where(F.size("parts") >= 2)
             .select(F.explode(F.array_distinct(F.filter(pairs, lambda p: p["1"].isNotNull())))
@@ -211,7 +231,7 @@ def parse_counts(parsed: DataFrame, approximate: bool = False) -> DataFrame:
     With ``approximate`` the customer count is a HyperLogLog++ estimate (relative
     standard deviation 1%), which needs no shuffle of customer ids.
     """
-    in_record = F.col("id_line_no").isNotNull()
+    in_record = F.col("in_record")
     review_customer = F.when(F.col("is_review"), F.col("customer_id"))
     similar_tokens = F.when(in_record & (F.col("kind") == "similar"),
                             F.greatest(F.size(split_ws(F.col("line"))) - 2, F.lit(0)))

@@ -155,23 +155,30 @@ def build_similar(accepted: DataFrame, stored_asins: DataFrame) -> DataFrame:
     return offered_similar(accepted, stored_asins).distinct()
 
 
-def accepted_reviews(reviews: DataFrame, stored_asins: DataFrame) -> DataFrame:
-    """Dump reviews a load keeps: stored product, rating 1 to 5, customer id <= 70 chars."""
-    return (reviews.join(stored_asins, "asin", "left_semi")
-            .where(F.col("rating").between(S.RATING_MIN, S.RATING_MAX)
-                   & (F.length("customer_id") <= S.MAX_CUSTOMER)))
+def judge_reviews(reviews: DataFrame, stored_asins: DataFrame) -> DataFrame:
+    """Dump reviews with the first ``reason`` a load refuses them for; NULL if it keeps them.
 
-
-def review_rejects(reviews: DataFrame, stored_asins: DataFrame) -> DataFrame:
-    """Review lines a load refuses, with the first reason, as quarantine rows."""
-    stored = stored_asins.select("asin").distinct().withColumn("stored", F.lit(True))
+    ``stored_asins`` holds each stored product once and must come from files, not from an
+    aggregation: then the reviews of a very popular product can be split over several tasks.
+    """
+    stored = stored_asins.select("asin", F.lit(True).alias("stored"))
     return (reviews.join(stored, "asin", "left")
             .withColumn("reason",
                         F.when(F.col("stored").isNull(), "unknown_product")
                         .when(~F.col("rating").between(S.RATING_MIN, S.RATING_MAX),
                               "rating_range")
                         .when(F.length("customer_id") > S.MAX_CUSTOMER, "customer_length"))
-            .where(F.col("reason").isNotNull())
+            .drop("stored"))
+
+
+def accepted_reviews(judged: DataFrame) -> DataFrame:
+    """The reviews a load keeps: stored product, rating 1 to 5, customer id <= 70 chars."""
+    return judged.where(F.col("reason").isNull()).drop("reason")
+
+
+def review_rejects(judged: DataFrame) -> DataFrame:
+    """Review lines a load refuses, with the first reason, as quarantine rows."""
+    return (judged.where(F.col("reason").isNotNull())
             .select("source_file", "line_no", "reason", F.col("line").alias("text")))
 
 

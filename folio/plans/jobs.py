@@ -43,6 +43,12 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
     return D.parse_lines(dump_lines(spark, root))
 
 
+def _flagged(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed lines that know whether they are in a record, but not in which one."""
+    checkpoint_dir(spark)
+    return D.analyse_lines(D.flag_lines(dump_lines(spark, root)))
+
+
 def _out(spark: SparkSession, out_root: str | None, purpose: str) -> str:
     return out_root or scratch_dir(spark, purpose)
 
@@ -228,23 +234,24 @@ def parse_categories(spark, root):
 
 def parse_reviews(spark, root):
     parsed = materialize(_parsed(spark, root))
-    return D.parse_reviews(parsed, D.parse_records(parsed)).drop("id_line_no", "line")
+    # Written out, so that the join with the reviews of one long record can be split.
+    return D.parse_reviews(parsed, materialize(D.parse_records(parsed))).drop("id_line_no", "line")
 
 
 def parse_rejects(spark, root):
-    return D.parse_rejects(_parsed(spark, root))
+    return D.parse_rejects(_flagged(spark, root))
 
 
 def parse_counts(spark, root):
-    return D.parse_counts(_parsed(spark, root))
+    return D.parse_counts(_flagged(spark, root))
 
 
 def approx_parse_counts(spark, root):
-    return D.parse_counts(_parsed(spark, root), approximate=True)
+    return D.parse_counts(_flagged(spark, root), approximate=True)
 
 
 def category_hierarchy(spark, root):
-    return D.category_edges(_parsed(spark, root))
+    return D.category_edges(_flagged(spark, root))
 
 
 # -- normalisation ---------------------------------------------------------------------
@@ -278,8 +285,8 @@ def build_product_categories(spark, root):
 def _fresh_reviews(spark, root) -> tuple[DataFrame, DataFrame]:
     parsed = materialize(_parsed(spark, root))
     records = materialize(D.parse_records(parsed))
-    stored = N.dedup_products(N.accepted_records(records)).select("asin")
-    return N.accepted_reviews(D.parse_reviews(parsed, records), stored), stored
+    stored = materialize(N.dedup_products(N.accepted_records(records)).select("asin"))
+    return N.accepted_reviews(N.judge_reviews(D.parse_reviews(parsed, records), stored)), stored
 
 
 def build_reviewers(spark, root):

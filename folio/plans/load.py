@@ -2,9 +2,9 @@
 
 A load parses the dump once (the parsed lines are staged as a table of the run, so a
 restart does not parse again), builds the new rows of every table, quarantines what
-it cannot load with a reason, validates the new rows and only then writes. Each table
-write is one committed batch of the store named after the run, so a restarted run
-with the same identity skips the tables it already wrote and no row is written twice.
+it cannot load with a reason, writes them aside, validates them and then makes them part of
+all tables in one commit. A load that stops earlier leaves every table as it was; running it
+again with the same identity finishes it, and a run already committed writes nothing.
 """
 
 from __future__ import annotations
@@ -73,17 +73,11 @@ def plan_load(lines: DataFrame, existing: dict[str, DataFrame] | None = None,
 
     ``lines`` are dump lines ``(source_file, line_no, text)``; ``existing`` the tables
     as they stand (empty tables when omitted). With a ``store`` and ``run_id`` the
-    parsed lines are staged in the store, and rows of this run already committed
-    there are reused, which makes a restart see the same new rows.
+    parsed lines are kept in the store, so that a restart does not parse again.
     """
     spark = lines.sparkSession
     existing = existing or _empty_tables(spark)
 
-    def reuse(name: str) -> DataFrame | None:
-        if store is not None and run_id and store.committed(name, f"{run_id}-{name}"):
-            return store.read_batch(name, f"{run_id}-{name}", S.TABLES.get(name))
-        return None
-
     parsed = D.parse_lines(lines.select("source_file", "line_no", "text"))
     if store is not None and run_id:
         stage = f"_run_{run_id}_parsed"
@@ -94,30 +88,23 @@ def plan_load(lines: DataFrame, existing: dict[str, DataFrame] | None = None,
     records = materialize(D.parse_records(parsed))
     accepted = N.accepted_records(records)
 
-    product_new = reuse("product")
-    if product_new is None:
-        product_new = N.dedup_products(accepted, existing["product"])
-    stored_asins = existing["product"].select("asin").unionByName(product_new.select("asin"))
-
-    category_new = reuse("category")
-    if category_new is None:
-        offset = None
-        if store is not None and run_id:
-            offset = (store.id_max("category", f"{run_id}-category") or 0) + 1
-        category_new = N.build_categories(accepted, existing["category"], offset)
+    product_new = N.dedup_products(accepted, existing["product"])
+    # Written out, so that joins with the reviews of very popular products can be split.
+    stored_asins = materialize(existing["product"].select("asin").unionByName(product_new.select("asin")).distinct())
+
+    offset = (store.id_max("category") or 0) + 1 if store is not None else None
+    category_new = N.build_categories(accepted, existing["category"], offset)
     category_all = existing["category"].unionByName(
         category_new.select(*S.CATEGORY.fieldNames()))
 
     pairs = N.build_product_categories(accepted, category_all, stored_asins)
     pairs_new = pairs.join(existing["product_category"], ["asin", "category_id"], "left_anti")
 
-    reviews = D.parse_reviews(parsed, records)
-    kept_reviews = N.accepted_reviews(reviews, stored_asins)
-    top_id = (store.id_max("review", f"{run_id}-review") if store is not None and run_id
+    reviews = materialize(N.judge_reviews(D.parse_reviews(parsed, records), stored_asins))
+    kept_reviews = N.accepted_reviews(reviews)
+    top_id = (store.id_max("review") if store is not None
               else existing["review"].agg(F.max("review_id")).first()[0])
-    review_new = reuse("review")
-    if review_new is None:
-        review_new = N.build_reviews(kept_reviews, N.file_ranks(lines), (top_id or 0) + 1)
+    review_new = N.build_reviews(kept_reviews, N.file_ranks(lines), (top_id or 0) + 1)
     reviewer_new = N.build_reviewers(kept_reviews, existing["reviewer"])
 
     similar_new = (N.build_similar(accepted, stored_asins)
@@ -127,7 +114,7 @@ def plan_load(lines: DataFrame, existing: dict[str, DataFrame] | None = None,
         D.parse_rejects(parsed),
         N.record_rejects(records),
         N.pair_rejects(accepted, stored_asins),
-        N.review_rejects(reviews, stored_asins),
+        N.review_rejects(reviews),
     ])
     new_rows = {
         "product": product_new.select(*S.PRODUCT.fieldNames()),
@@ -176,62 +163,48 @@ def faults(plan: LoadPlan) -> DataFrame:
             .groupBy("reason").agg(F.count(F.lit(1)).alias("fault_count")))
 
 
-def write_load(plan: LoadPlan, store: TableStore, run_id: str,
+def write_load(plan: LoadPlan, store: TableStore, run_id: str, since: int,
                on_step: Callable[[str], None] | None = None) -> None:
-    """Stage every table's new rows, validate them as written, then commit them.
+    """Write every table's new rows aside, validate them as written, then commit them at once.
 
-    Each table's rows are computed once, into an uncommitted data folder; the checks
-    read those folders; only when they pass do the commit entries go in, parents
-    first. Tables this run already committed are left as they are.
+    Each table's rows are computed once, and the checks read what was written. ``since`` is the
+    store's version that the plan was made from.
     """
     staged: dict[str, str] = {}
-    new: dict[str, DataFrame] = {}
-    for name in S.TABLE_ORDER:
-        batch = f"{run_id}-{name}"
-        if store.committed(name, batch):
-            new[name] = store.read_batch(name, batch, S.TABLES[name])
-        else:
-            staged[name] = store.stage(name, plan.new_rows[name], batch)
-            new[name] = store.read_staged(name, staged[name], S.TABLES[name])
+    for name, rows in {**plan.new_rows, QUARANTINE: plan.quarantine}.items():
+        staged[name] = store.stage(name, rows, f"{run_id}-{name}")
+        if on_step:
+            on_step(name)
+    new = {name: store.read_staged(name, staged[name], S.TABLES[name]) for name in S.TABLE_ORDER}
     violations = validate_new_rows(new, plan.existing)
     if not violations.isEmpty():
         raise LoadValidationError(materialize(violations))
-    quarantine = None
-    if not store.committed(QUARANTINE, f"{run_id}-{QUARANTINE}"):
-        quarantine = store.stage(QUARANTINE, plan.quarantine, f"{run_id}-{QUARANTINE}")
-    for name in S.TABLE_ORDER:
-        if name in staged:
-            store.commit(name, staged[name])
-        if on_step:
-            on_step(name)
-    if quarantine:
-        store.commit(QUARANTINE, quarantine)
-    if on_step:
-        on_step(QUARANTINE)
+    store.commit(staged, since=since)
 
 
-def store_tables(store: TableStore, exclude_run: str | None = None) -> dict[str, DataFrame]:
-    """The six tables in the store, optionally as they were before run ``exclude_run``."""
-    return {name: store.read(name, S.TABLES[name], f"{exclude_run}-{name}" if exclude_run else None)
-            for name in S.TABLE_ORDER}
+def store_tables(store: TableStore) -> dict[str, DataFrame]:
+    """The six tables in the store."""
+    return {name: store.read(name, S.TABLES[name]) for name in S.TABLE_ORDER}
 
 
 def load_catalog(lines: DataFrame, store: TableStore, run_id: str,
                  on_step: Callable[[str], None] | None = None,
-                 strict: bool = False) -> LoadPlan:
+                 strict: bool = False) -> LoadPlan | None:
     """Load a dump into the store's tables, inserting only absent keys.
 
-    Existing rows are never updated; reviews always append. The same ``run_id`` may be
-    used again after an interruption: the tables as they were before the run are the
-    base, batches already committed by the run are kept, and the rest is written.
+    Existing rows are never updated; reviews always append. All tables change together when the
+    load is complete. The same ``run_id`` may be used again after an interruption; a run that was
+    completed before writes nothing and returns None.
     """
-    existing = store_tables(store, exclude_run=run_id)
-    plan = plan_load(lines, existing, store, run_id)
+    if store.committed(QUARANTINE, f"{run_id}-{QUARANTINE}"):
+        return None
+    since = store.version()
+    plan = plan_load(lines, store_tables(store), store, run_id)
     if strict:
         found = faults(plan)
         if not found.isEmpty():
             raise LoadRefused(materialize(found))
-    write_load(plan, store, run_id, on_step)
+    write_load(plan, store, run_id, since, on_step)
     return plan
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every folio job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes, and splits skewed join partitions (hot
@@ -67,3 +68,12 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_dir(df.sparkSession, "stage")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Written rows up to this many are sent to every task of a join, if they hold little more than keys.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(written: DataFrame) -> DataFrame:
+    """Rows read from files, marked for a broadcast join if there are few enough of them."""
+    return F.broadcast(written) if written.count() <= BROADCAST_ROWS else written

@@ -3,6 +3,9 @@ cluster file system (HDFS, object stores, local) the session can reach."""
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -31,21 +34,31 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
 
 
-def create_marker(spark: SparkSession, path: str, text: str = "") -> bool:
-    """Atomically create a small file; False if it already exists."""
-    fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        return False
-    try:
-        stream = fs.create(hpath, False)
-    except Exception as error:  # another writer created it first
-        if "exist" in str(error).lower():
-            return False
-        raise
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file with its whole content at once; False if it already exists.
+
+    The text is written under another name first, so nobody reads half of it, and moved only
+    to a name that is free.
+    """
+    fs, target = _fs_and_path(spark, path)
+    fs.mkdirs(target.getParent())
+    _, draft = _fs_and_path(spark, f"{target.getParent().toString()}/_{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    keep = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    keep[0] = hadoop.Options.Rename.NONE
+    context = hadoop.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(fs.makeQualified(draft), fs.makeQualified(target), keep)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExists" in str(error.java_exception):
+            return False
+        raise
     return True
 
 

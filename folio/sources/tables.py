@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio import schema as S
-from folio.sources.store import TableStore, check_stored_schema
+from folio.sources.store import REPLACE, TableStore, check_stored_schema
 
 # Declared schemas of every table folio reads.
 DECLARED = dict(S.TABLES, catalog_line=S.CATALOG_LINE, review_upload=S.REVIEW_UPLOAD)
@@ -32,8 +32,8 @@ def read_folder(spark: SparkSession, root: str, names=None) -> dict[str, DataFra
 
 def reset_tables(store: TableStore, batch_id: str) -> None:
     """Replace each of the six tables with an empty one of its declared schema."""
-    for name in S.TABLE_ORDER:
-        store.replace(name, store.spark.createDataFrame([], S.TABLES[name]), f"{batch_id}-{name}")
+    empty = {name: store.spark.createDataFrame([], S.TABLES[name]) for name in S.TABLE_ORDER}
+    store.write_together(empty, batch_id, REPLACE)
 
 
 def write_tables(store: TableStore, tables: dict[str, DataFrame], batch_id: str) -> DataFrame:
@@ -41,12 +41,9 @@ def write_tables(store: TableStore, tables: dict[str, DataFrame], batch_id: str)
 
     Output: one row per table with the number of rows written.
     """
-    counts = []
-    for name in S.TABLE_ORDER:
-        if name not in tables:
-            continue
-        store.replace(name, tables[name].select(*S.TABLES[name].fieldNames()), f"{batch_id}-{name}")
-        counts.append((name, store.read(name, S.TABLES[name]).count()))
+    given = [name for name in S.TABLE_ORDER if name in tables]
+    store.write_together({name: tables[name].select(*S.TABLES[name].fieldNames()) for name in given}, batch_id, REPLACE)
+    counts = [(name, store.read(name, S.TABLES[name]).count()) for name in given]
     return store.spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 

@@ -23,12 +23,13 @@ def _counts(store):
     return {r.table_name: r.stored for r in L.table_counts(store).collect()}
 
 
-@pytest.mark.parametrize("stop_after", [1, 3, 6])
+@pytest.mark.parametrize("stop_after", [1, 4, 7])
 def test_restart_finishes_like_one_load(spark, tmp_root, stop_after):
     lines = jobs.dump_lines(spark, data_dir("sf0.001"))
     whole = TableStore(spark, os.path.join(tmp_root, "whole"))
     L.load_catalog(lines, whole, "run")
     restarted = TableStore(spark, os.path.join(tmp_root, "restarted"))
+    before = _counts(restarted)
     steps = []
 
     def stop(step):
@@ -38,6 +39,8 @@ def test_restart_finishes_like_one_load(spark, tmp_root, stop_after):
 
     with pytest.raises(Stop):
         L.load_catalog(lines, restarted, "run", on_step=stop)
+    # A load that stops at any step leaves all tables as they were.
+    assert _counts(restarted) == before and not restarted.has_table(L.QUARANTINE)
     L.load_catalog(lines, restarted, "run")
     L.load_catalog(lines, restarted, "run")
     assert _counts(restarted) == _counts(whole)

@@ -7,7 +7,8 @@ import pytest
 
 from folio import schema as S
 from folio.sources import csv_report, dump_files
-from folio.sources.store import SchemaMismatch, TableStore
+from folio.sources import fs
+from folio.sources.store import REPLACE, ConcurrentWrite, SchemaMismatch, TableStore
 from folio.sources.tables import read_parquet_table
 
 
@@ -81,9 +82,8 @@ def test_store_commits_whole_batches_once(spark, tmp_root):
     assert store.read("reviewer", S.REVIEWER).count() == 2
     folder = store.stage("reviewer", rows, "run2-reviewer")
     assert store.read("reviewer", S.REVIEWER).count() == 2
-    store.commit("reviewer", folder)
+    assert store.commit({"reviewer": folder})
     assert store.read("reviewer", S.REVIEWER).count() == 4
-    assert store.read("reviewer", S.REVIEWER, "run2-reviewer").count() == 2
     store.replace("reviewer", rows.limit(1), "run3-reviewer")
     assert store.read("reviewer", S.REVIEWER).count() == 1
 
@@ -94,20 +94,54 @@ def test_declared_types_are_enforced(spark, tmp_root):
     with pytest.raises(SchemaMismatch):
         read_parquet_table(spark, path, "product")
     good = os.path.join(tmp_root, "good.parquet")
-    spark.createDataFrame([("0000000001", 1)], "asin string, product_id bigint").write.parquet(good)
+    spark.createDataFrame([("0000000001", 1, "t", "g", None)], S.PRODUCT).write.parquet(good)
     assert read_parquet_table(spark, good, "product").first().asin == "0000000001"
 
 
+def test_missing_and_changed_columns_are_refused(spark, tmp_root):
+    path = os.path.join(tmp_root, "product.parquet")
+    spark.createDataFrame([("0000000001",)], "asin string").write.parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_parquet_table(spark, path, "product")
+    store = TableStore(spark, tmp_root)
+    store.append("reviewer", spark.createDataFrame([("c1",)], S.REVIEWER), "a")
+    with pytest.raises(SchemaMismatch):
+        store.append("reviewer", spark.createDataFrame([(1,)], "customer_id int"), "b")
+    with pytest.raises(SchemaMismatch):
+        store.read("reviewer", S.CATEGORY)
+
+
+def test_tables_change_together(spark, tmp_root):
+    store, other = TableStore(spark, tmp_root), TableStore(spark, tmp_root)
+    one, two = spark.createDataFrame([("c1",)], S.REVIEWER), spark.createDataFrame([(4, "Books[4]")], S.CATEGORY)
+    since = store.version()
+    staged = {"reviewer": store.stage("reviewer", one, "a-reviewer"), "category": store.stage("category", two, "a-category")}
+    assert not store.has_table("reviewer") and not store.has_table("category")
+    assert store.commit(staged, since=since) and not store.commit(staged)
+    assert store.has_table("reviewer") and store.id_max("category") == 4
+    # Another writer changes one of the tables that this one has read.
+    since = store.version()
+    assert other.append("reviewer", one, "other")
+    late = {"reviewer": store.stage("reviewer", one, "late"), "category": store.stage("category", two, "late")}
+    with pytest.raises(ConcurrentWrite):
+        store.commit(late, REPLACE, since)
+    assert store.read("reviewer", S.REVIEWER).count() == 2 and not store.committed("category", "late")
+
+
+def test_only_one_writer_creates_a_commit(spark, tmp_root):
+    assert fs.publish_text(spark, f"{tmp_root}/log/0", "first")
+    assert not fs.publish_text(spark, f"{tmp_root}/log/0", "second")
+    assert fs.read_text(spark, f"{tmp_root}/log/0") == "first" and fs.list_names(spark, f"{tmp_root}/log") == ["0"]
+
+
 def test_store_knows_the_largest_id_without_scanning(spark, tmp_root):
-    from folio.sources import fs
     store = TableStore(spark, tmp_root)
     rows = spark.createDataFrame([(5, "Books[1]"), (9, "Music[2]")], S.CATEGORY)
     store.append("category", rows, "a-category")
     store.append("category", spark.createDataFrame([(3, "Folk[20]")], S.CATEGORY), "b-category")
     assert store.id_max("category") == 9
-    assert store.id_max("category", exclude_batch="a-category") == 3
-    entries = fs.list_names(spark, f"{tmp_root}/category/_log")
-    assert '"category_id": 9' in fs.read_text(spark, f"{tmp_root}/category/_log/{entries[0]}")
+    store.replace("category", spark.createDataFrame([(3, "Folk[20]")], S.CATEGORY), "c-category")
+    assert store.id_max("category") == 3
 
 
 def test_csv_export_keeps_report_order(spark, tmp_root):
