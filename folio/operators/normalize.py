@@ -21,15 +21,20 @@ ORDER = ["source_file", "id_line_no"]
 FILE_STRIDE = 1 << 40
 
 
+def acceptable(records: DataFrame) -> DataFrame:
+    """Records a load accepts: with an id, an ASIN of 1 to 10 characters and a group of at
+    most 50."""
+    group_ok = F.col("product_group").isNull() | (F.length("product_group") <= S.MAX_GROUP)
+    return (records.where(F.col("product_id").isNotNull() & F.col("asin").isNotNull()
+                          & F.length("asin").between(1, S.MAX_ASIN) & group_ok))
+
+
 def accepted_records(records: DataFrame) -> DataFrame:
     """Records a load accepts, with default title and group filled in.
 
-    A record is accepted when it has an id and an ASIN of 1 to 10 characters and its
-    group has at most 50 characters. Keeps ``similar_asins`` and ``categories``.
+    Keeps ``similar_asins`` and ``categories``.
     """
-    group_ok = F.col("product_group").isNull() | (F.length("product_group") <= S.MAX_GROUP)
-    return (records.where(F.col("product_id").isNotNull() & F.col("asin").isNotNull()
-                          & F.length("asin").between(1, S.MAX_ASIN) & group_ok)
+    return (acceptable(records)
             .withColumn("title", F.coalesce(F.nullif(F.col("title"), F.lit("")),
                                             F.lit(S.DEFAULT_TITLE)))
             .withColumn("product_group", F.coalesce(F.nullif(F.col("product_group"), F.lit("")),

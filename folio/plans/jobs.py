@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from folio import schema as S
 from folio.operators import dump as D
+from folio.operators import links as K
 from folio.operators import graph as G
 from folio.operators import integrity as I
 from folio.operators import normalize as N
 from folio.operators import reports as R
+from folio.operators.documents import product_documents
 from folio.plans import dashboard as DB
 from folio.plans import load as L
+from folio.plans import upkeep as P
 from folio.plans import uploads as U
 from folio.session import checkpoint_dir, materialize, scratch_dir
 from folio.sources.csv_report import export_csv, read_csv_lines
@@ -178,6 +181,30 @@ def similar_components(spark, root):
     return G.similar_components(t["product"], t["similar_product"])
 
 
+def similar_link_rank(spark, root):
+    checkpoint_dir(spark)
+    t = _tables(spark, root, "product", "similar_product")
+    return K.similar_link_rank(t["product"], t["similar_product"])
+
+
+def recommend_products(spark, root, min_rating: int = 4, n: int = 10):
+    checkpoint_dir(spark)
+    t = _tables(spark, root, "product", "review", "similar_product")
+    return K.recommend_products(t["product"], t["review"], t["similar_product"], min_rating, n)
+
+
+def export_product_documents(spark, root, out_root: str | None = None, n: int = 5):
+    """Export one JSON document per product, in place of those exported to ``out_root`` before.
+
+    Returns the documents as read back from the files.
+    """
+    store = TableStore(spark, _out(spark, out_root, "documents"), file_format="json")
+    documents = product_documents(_tables(spark, root, "product", "category", "product_category", "review",
+                                          "similar_product"), n)
+    store.replace("product_document", documents, new_run("export"))
+    return store.read("product_document", documents.schema)
+
+
 def preview_report(spark, root, n: int = 20):
     """The first ``n`` rows of the best-seller report, with their position."""
     report = R.best_sellers_by_group(_tables(spark, root, "product")["product"]).drop("pos")
@@ -214,6 +241,25 @@ def read_tables(spark, root):
     return table_profile(_tables(spark, root))
 
 
+# -- upkeep ----------------------------------------------------------------------------
+# The tables in the folder are left as they are; the new ones go to a store.
+
+def repair_tables(spark, root, out_root: str | None = None):
+    return P.repair_tables(_tables(spark, root), TableStore(spark, _out(spark, out_root, "repair")), new_run("repair"))
+
+
+def refresh_products(spark, root, out_root: str | None = None):
+    """Refresh the product table from the dump in ``catalog_line``."""
+    store = TableStore(spark, _out(spark, out_root, "refresh"))
+    return P.refresh_products(_tables(spark, root, "product")["product"], D.parse_records(_parsed(spark, root)),
+                              store, new_run("refresh"))
+
+
+def remove_repeated_reviews(spark, root, out_root: str | None = None):
+    store = TableStore(spark, _out(spark, out_root, "repeats"))
+    return P.remove_repeated_reviews(_tables(spark, root, "review")["review"], store, new_run("repeats"))
+
+
 # -- dump parsing --------------------------------------------------------------------
 
 def split_records(spark, root):
