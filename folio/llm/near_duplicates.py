@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.llm.text_kernels import mix, shingles, text_chunks
@@ -73,6 +73,24 @@ def _sketches(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def pack_tokens(tokens: np.ndarray) -> bytes:
+    """A sketch as bytes: the lower halves of all tokens, then the upper ones.
+
+    The lower halves are enough to compare two sketches, and half as much to shuffle.
+    """
+    return tokens.astype("<u4").view("<u2").reshape(-1, 2).T.tobytes()
+
+
+def _token(place: int) -> list[Column]:
+    """Both halves of one token of ``sketch``."""
+    return [F.substring("sketch", 2 * (half * SKETCH + place) + 1, 2) for half in (0, 1)]
+
+
+def _halves() -> Column:
+    """The lower halves of all tokens of ``sketch``."""
+    return F.substring("sketch", 1, 2 * SKETCH)
+
+
 def sketch_documents(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, a fingerprint of the shingle set, and its ``sketch``."""
 
@@ -88,27 +106,28 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
                     "doc_id": batch["doc_id"].slice(first, len(texts)),
                     "n_shingles": np.diff(bounds).astype(np.int64),
                     "set_mark": pa.array([row.tobytes() for row in marks], pa.binary()),
-                    "sketch": pa.array([row.tobytes() for row in rows], pa.binary())})
+                    "sketch": pa.array([pack_tokens(row) for row in rows], pa.binary())})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
         sketch, f"doc_id {kind}, n_shingles long, set_mark binary, sketch binary")
 
 
-def _full_sets(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and all its shingles, sorted, as an array of numbers."""
+def _full_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and all its shingles, sorted, as an array of numbers, for the documents in ``ids``."""
+    documents = documents.select(F.col("doc_id").alias("id"), "text").join(sized(ids), "id", "left_semi")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_chunks(batch["text"]):
                 hashes, bounds = shingles(texts, SHINGLE_WORDS)
                 yield pa.record_batch({
-                    "doc_id": batch["doc_id"].slice(first, len(texts)),
+                    "id": batch["id"].slice(first, len(texts)),
                     "shingles": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()),
                                                          pa.array(hashes.view(np.int64)))})
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(collect, f"doc_id {kind}, shingles array<long>")
+    kind = documents.schema["id"].dataType.simpleString()
+    return materialize(documents.mapInArrow(collect, f"id {kind}, shingles array<long>"))
 
 
 def _branch(documents: DataFrame, tokens: int, recall: float) -> DataFrame:
@@ -120,8 +139,8 @@ def _branch(documents: DataFrame, tokens: int, recall: float) -> DataFrame:
     trees = math.ceil(math.log(1 - recall) / math.log(1 - (SIMILARITY_PERCENT / 100) ** tokens))
     order = np.random.default_rng(tokens)
     places = np.concatenate([order.permutation(SKETCH) for _ in range(-(-trees * tokens // SKETCH))])
-    paths = [F.xxhash64(F.lit(tree), *[F.substring("sketch", 4 * int(place) + 1, 4)
-                                       for place in places[tree * tokens:(tree + 1) * tokens]])
+    paths = [F.xxhash64(F.lit(tree), *[half for place in places[tree * tokens:(tree + 1) * tokens]
+                                       for half in _token(int(place))])
              for tree in range(trees)]
     nodes = materialize(documents.select("id", F.explode(F.array(*paths)).alias("node")))
     shared = materialize(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
@@ -130,7 +149,7 @@ def _branch(documents: DataFrame, tokens: int, recall: float) -> DataFrame:
 
 def _candidates(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Distinct pairs (``a`` < ``b``) whose sizes and sketches allow a link."""
-    one, two = (sketches.select(F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}"),
+    one, two = (sketches.select(F.col("id").alias(name), _halves().alias(f"sketch_{name}"),
                                 F.col("n_shingles").alias(f"n_{name}")) for name in "ab")
     small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
     joined = (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -138,7 +157,7 @@ def _candidates(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch[name].to_pylist()), np.uint32).reshape(-1, SKETCH)
+            one, two = (np.frombuffer(b"".join(batch[name].to_pylist()), np.uint16).reshape(-1, SKETCH)
                         for name in ("sketch_a", "sketch_b"))
             near = (one == two).mean(axis=1) >= LEAST_AGREEMENT
             yield batch.select(["a", "b"]).filter(pa.array(near))
@@ -147,27 +166,53 @@ def _candidates(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return joined.select("a", "b", "sketch_a", "sketch_b").mapInArrow(agree, f"a {kind}, b {kind}")
 
 
-def _compare_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Compare all members of each node: distinct pairs of different groups that may be linked.
+def _pieces(members: DataFrame) -> DataFrame:
+    """Members of nodes, dealt into groups of bounded size named by ``node``.
 
-    Large nodes are dealt into parts, and every two parts meet in a piece of their own, so
-    that no task holds a whole large node. The members of a piece lie next to each other:
-    each is compared with the next one, the one after that, and so on, for all pieces of a
-    batch at once. Pieces with many likely pairs are compared again by their shingles.
+    Small nodes stay whole. In larger ones, the members of the largest group, which need not be
+    compared with each other, are dealt into parts, and so are all others. Every two parts of
+    others meet, and each part of the largest group meets each part of others. So one stranger
+    among a million near copies costs no more than a copy of each. Only members of different
+    ``side``, or of side 0, are compared.
     """
-    parts = F.when(F.col("size") <= PIECE, 1).otherwise(F.ceil(F.col("size") * 2 / PIECE))
-    own = F.pmod(F.xxhash64("id"), parts).alias("own")
-    least, most = F.least("own", "other"), F.greatest("own", "other")
-    # Two documents of one part are compared where the part meets itself only.
+    columns = ["node", "id", "component", "side"]
+    small = members.where(F.col("size") <= PIECE).withColumn("side", F.lit(0)).select(*columns)
+    large = materialize(members.where(F.col("size") > PIECE))
+    if large.isEmpty():
+        return small
+    main = materialize(large.groupBy("node", "component").count().groupBy("node")
+                       .agg(F.max(F.struct("count", "component")).alias("main")))
+    parts = lambda count: F.ceil(count * 2 / PIECE).cast("int")
+    large = (large.join(main, "node").withColumn("inner", F.col("component") == F.col("main.component"))
+             .withColumns({"inner_parts": parts(F.col("main.count")), "outer_parts": parts(F.col("size") - F.col("main.count"))})
+             .withColumn("own", F.pmod(F.xxhash64("id"), F.when(F.col("inner"), F.col("inner_parts"))
+                                       .otherwise(F.col("outer_parts"))).cast("int")))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1)).alias("other")
+    inner = large.where("inner").select("*", every("outer_parts"))
+    outer = large.where(~F.col("inner"))
+    met = outer.select("*", every("inner_parts"))
+    among = outer.select("*", every("outer_parts"))
     side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
-    pieces = (members.select("*", own, F.explode(F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1)).alias("other"))
-              .withColumns({"node": F.xxhash64("node", least, most), "side": side}))
+    return (small
+            .unionByName(inner.withColumns({"node": F.xxhash64("node", F.lit(1), "own", "other"), "side": F.lit(1)}).select(*columns))
+            .unionByName(met.withColumns({"node": F.xxhash64("node", F.lit(1), "other", "own"), "side": F.lit(2)}).select(*columns))
+            .unionByName(among.withColumns({"side": side, "node": F.xxhash64(
+                "node", F.lit(2), F.least("own", "other"), F.greatest("own", "other"))}).select(*columns)))
 
+
+def _compare_nodes(members: DataFrame, sketches: DataFrame, documents: DataFrame) -> DataFrame:
+    """Compare the members of each node: distinct pairs of different groups that may be linked.
+
+    Large nodes are cut into pieces, so that no task holds a whole one. The members of a piece
+    lie next to each other: each is compared with the next one, the one after that, and so on,
+    for all pieces of a batch at once. Pieces with many likely pairs are compared again by their
+    shingles.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_nodes(batches):
             node, group, size, side = (table[name].to_numpy()
                                        for name in ("node", "component", "n_shingles", "side"))
-            tokens = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint32).reshape(-1, SKETCH)
+            tokens = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, SKETCH)
             piece = np.cumsum(np.append(False, node[1:] != node[:-1]))
             members, likely = np.bincount(piece), np.zeros(piece[-1] + 1, np.int64)
             crowded = np.zeros(len(likely), bool)
@@ -197,12 +242,12 @@ def _compare_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
 
     kind = members.schema["id"].dataType.simpleString()
     compared = materialize(
-        pieces.select("node", "id", "component", "n_shingles", "sketch", "side").repartition("node")
+        _pieces(members).join(sketches.select("id", "n_shingles", _halves().alias("sketch")), "id").repartition("node")
         .sortWithinPartitions("node")
         .mapInArrow(compare, f"node long, component {kind}, a {kind}, b {kind}"))
     crowded = compared.where(F.col("node").isNotNull()).select("node", "component", F.col("a").alias("id"))
     return (compared.where(F.col("node").isNull()).select("a", "b")
-            .unionByName(_compare_crowded(crowded, sets)).distinct())
+            .unionByName(_compare_crowded(crowded, documents)).distinct())
 
 
 def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -222,7 +267,7 @@ def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest
 
 
-def _compare_crowded(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _compare_crowded(members: DataFrame, documents: DataFrame) -> DataFrame:
     """Compare the members (``node``, ``id``, ``component``) of each node by their shingles.
 
     Where many texts are a little less similar than a link needs, sketches cannot tell, and
@@ -230,7 +275,10 @@ def _compare_crowded(members: DataFrame, sets: DataFrame) -> DataFrame:
     full. Of larger ones, those shingles are that end in so many zero bits.
     """
     level = F.greatest(F.lit(0), F.ceil(F.log2(F.size("shingles") / SAMPLE))).cast("int")
-    samples = (sets.select(F.col("doc_id").alias("id"), "shingles", level.alias("level"))
+    if members.isEmpty():
+        return members.select(F.col("id").alias("a"), F.col("id").alias("b"))
+    samples = (_full_sets(documents, materialize(members.select("id").distinct()))
+               .select("id", "shingles", level.alias("level"))
                .select("id", "level", F.expr("filter(shingles, x -> x & (shiftleft(1L, level) - 1) = 0)").alias("sample")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,15 +322,15 @@ def _similar_samples(samples: pa.ListArray, level: np.ndarray, group: np.ndarray
     return np.stack(np.nonzero(np.triu(near & (group[:, None] != group[None]), 1)))
 
 
-def _confirm(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirm(candidates: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar enough.
 
-    If the candidates are few enough, they go to the sets, and only sets of candidates are
-    shuffled.
+    Only sets of candidates are built. If the candidates are few enough, they go to the sets.
     """
     candidates = materialize(candidates)
-    one, two = (sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
-                for name in "ab")
+    either = materialize(candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    sets = _full_sets(documents, either)
+    one, two = (sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}")) for name in "ab")
     if candidates.count() <= BROADCAST_IDS:
         candidates = F.broadcast(candidates)
         two = two.join(F.broadcast(candidates.select("b").distinct()), "b", "left_semi")
@@ -364,17 +412,15 @@ def _similar_groups(documents: DataFrame, classes: DataFrame, recall: float) ->
     nodes = _branch(classes, BRANCHINGS[0], recall)
     # Documents that are alone in their nodes are like no other.
     met = materialize(nodes.select("id").distinct())
-    sets = materialize(_full_sets(documents.join(sized(met.withColumnRenamed("id", "doc_id")),
-                                                 "doc_id", "left_semi")))
     groups = met.withColumn("component", F.col("id"))
     for tokens in BRANCHINGS:
         if tokens != BRANCHINGS[0]:
             nodes = _branch(classes.join(sized(large), "id", "left_semi"), tokens, recall)
         central = _central_pairs(_open_nodes(nodes, groups))
-        groups = _merge(groups, _confirm(_candidates(central, classes), sets))
+        groups = _merge(groups, _confirm(_candidates(central, classes), documents))
         members = _open_nodes(nodes, groups)
         small = members if tokens == BRANCHINGS[-1] else members.where(F.col("size") <= SMALL_NODE)
-        groups = _merge(groups, _confirm(_compare_nodes(small.join(classes, "id"), sets), sets))
+        groups = _merge(groups, _confirm(_compare_nodes(small, classes, documents), documents))
         large = materialize(members.where(F.col("size") > SMALL_NODE).select("id").distinct())
         if large.isEmpty():
             break
