@@ -6,33 +6,40 @@ aggregation and one join on the edge list, every component turns into a star aro
 its smallest node, and the number of steps grows with the logarithm of the component
 size rather than its diameter. A node with very many links is a hot join key. Adaptive
 execution can split it only where both sides come straight from a shuffle, so aggregates
-are written out before they are joined.
+are written out before they are joined, unless there are so few links that any task can hold
+them all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.session import materialize
 
 
+# Links up to this many need no splitting.
+ONE_TASK = 1_000_000
+
+
 def _symmetric(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node around u."""
     sym = _symmetric(edges)
-    low = materialize(sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
+    low = store(sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return (sym.join(low, "u").where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
     smaller = _symmetric(edges).where(F.col("v") < F.col("u"))
-    low = materialize(smaller.groupBy("u").agg(F.min("v").alias("m")))
+    low = store(smaller.groupBy("u").agg(F.min("v").alias("m")))
     moved = (smaller.join(low, "u").where(F.col("v") != F.col("m"))
              .select(F.col("v").alias("u"), F.col("m").alias("v")))
     return moved.unionByName(low.select("u", F.col("m").alias("v"))).distinct()
@@ -56,7 +63,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
                           .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                           .distinct())
     while not _is_star_forest(current):
-        current = materialize(_small_star(materialize(_large_star(current))))
+        store = materialize if current.count() > ONE_TASK else lambda df: df
+        current = materialize(_small_star(materialize(_large_star(current, store)), store))
     leaves = current.select(F.col("u").alias("node"), F.col("v").alias("component"))
     centres = current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return materialize(leaves.unionByName(centres))
