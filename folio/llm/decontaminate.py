@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.llm.text_kernels import join_texts, span_hashes, text_chunks, words
+from folio.llm.text_kernels import join_texts, map_texts, span_hashes, text_chunks, words
 
 VOCABULARY = 4096        # hashed word buckets
 DIRECTIONS = 48
@@ -33,7 +33,7 @@ PARAPHRASED = 0.5        # share that needs the answer besides
 ANSWER_WORDS = 3         # items without an answer of their own: so many last words
 KEY_SHARE = 0.3          # larger: more words are looked up, and fewer places are candidates
 ITEMS_PER_PASS = 2000
-BRANCHES = 64            # intermediate sums of what the tasks return
+TOGETHER = 64            # what so many tasks return is added at a time
 CHUNK = 1 << 18
 
 _PUNCTUATION, _MARK_LEADS = np.zeros(256, bool), np.zeros(256, bool)
@@ -105,8 +105,9 @@ def _window_sums(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.
 def _add_up(parts: DataFrame, kind: np.dtype) -> np.ndarray:
     """Sum of arrays that tasks returned in slices (``slice``, ``total``).
 
-    The slices are added on the executors, in two steps so that no task meets those of all
-    others; the driver gets one array of fixed size.
+    The slices are added on the executors, those of ``TOGETHER`` tasks at a time and then those
+    sums again, so that none meets the slices of all tasks; the driver gets one array of fixed
+    size.
     """
     def add(table: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(row, kind) for row in table["total"].to_pylist())
@@ -114,9 +115,11 @@ def _add_up(parts: DataFrame, kind: np.dtype) -> np.ndarray:
                          "total": pa.array([total.tobytes()], pa.binary())})
 
     schema = "slice int, branch int, total binary"
-    branched = parts.withColumn("branch", F.spark_partition_id() % BRANCHES)
-    rows = (branched.groupBy("slice", "branch").applyInArrow(add, schema)
-            .groupBy("slice").applyInArrow(add, schema).collect())
+    sums = parts.withColumn("branch", F.spark_partition_id())
+    for _ in range(2):
+        sums = (sums.withColumn("branch", F.floor(F.col("branch") / TOGETHER).cast("int"))
+                .groupBy("slice", "branch").applyInArrow(add, schema))
+    rows = sums.groupBy("slice").applyInArrow(add, schema).collect()
     return np.concatenate([np.frombuffer(row.total, kind) for row in sorted(rows, key=lambda r: r.slice)]) \
         if rows else np.zeros(0, kind)
 
@@ -165,8 +168,9 @@ def fit_latent_space(documents: DataFrame, seed: int = 3) -> LatentSpace:
                 total[:, -1] += np.bincount(bucket, minlength=VOCABULARY)
         yield _slices(total, 8)
 
-    total = _add_up(documents.select("text").mapInArrow(products, "slice int, total binary"), np.float64)
-    total = total.reshape(-1, width + 1)
+    total = _add_up(map_texts(documents.select("text"), products, "slice int, total binary"), np.float64)
+    # Without any task there is nothing to add.
+    total = total.reshape(-1, width + 1) if len(total) else np.zeros((VOCABULARY, width + 1))
     counts = total[:, -1]
     if not counts.any():
         return LatentSpace(np.zeros((VOCABULARY, DIRECTIONS), np.float32), counts)
@@ -353,5 +357,5 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
                 leaks = pa.array([(old or []) + new for old, new in zip(before, found)], batch["leaks"].type)
                 yield pa.record_batch([*(batch[name] for name in columns), leaks], [*columns, "leaks"])
 
-        result = result.mapInArrow(search, schema)
+        result = map_texts(result, search, schema)
     return result

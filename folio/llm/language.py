@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from folio.llm.labelled import sample_labelled
-from folio.llm.text_kernels import join_texts, segment_sums, text_chunks
+from folio.llm.text_kernels import join_texts, map_texts, segment_sums, text_chunks
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -70,7 +70,8 @@ class LanguageModel:
         best = total.argmax(axis=1)
         names = np.array(self.languages, object)[best]
         scores = np.clip(total[np.arange(len(texts)), best], 0, 1)
-        for row in np.flatnonzero(np.bincount(text, weight, len(texts)) < 1):
+        # Less than a whole byte of a window's weight is not from letters.
+        for row in np.flatnonzero(np.bincount(text, np.floor(weight), len(texts)) < 1):
             if not any(map(str.isalpha, texts[row].decode("utf-8", "replace"))):
                 names[row], scores[row] = UNDETERMINED, 0.0
         return list(names), scores
@@ -197,5 +198,5 @@ def identify_language(documents: DataFrame, labels: DataFrame,
                                    "score": np.concatenate(scores).astype(np.float64)})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        predict, f"doc_id {kind}, lang_pred string, score double")
+    return map_texts(
+        documents.select("doc_id", "text"), predict, f"doc_id {kind}, lang_pred string, score double")

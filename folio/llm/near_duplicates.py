@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folio.llm.text_kernels import mix, shingles, text_chunks
+from folio.llm.text_kernels import map_texts, mix, shingles, text_chunks
 from folio.operators.graph import connected_components
 from folio.session import materialize
 
@@ -109,8 +109,8 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
                     "sketch": pa.array([pack_tokens(row) for row in rows], pa.binary())})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        sketch, f"doc_id {kind}, n_shingles long, set_mark binary, sketch binary")
+    return map_texts(
+        documents.select("doc_id", "text"), sketch, f"doc_id {kind}, n_shingles long, set_mark binary, sketch binary")
 
 
 def _full_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def _full_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
                                                          pa.array(hashes.view(np.int64)))})
 
     kind = documents.schema["id"].dataType.simpleString()
-    return materialize(documents.mapInArrow(collect, f"id {kind}, shingles array<long>"))
+    return materialize(map_texts(documents, collect, f"id {kind}, shingles array<long>"))
 
 
 def _branch(documents: DataFrame, tokens: int, recall: float) -> DataFrame:

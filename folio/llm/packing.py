@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from folio.llm.text_kernels import text_chunks
+from folio.llm.text_kernels import map_texts, text_chunks
 from folio.session import materialize
 
 CAPACITY = 1024
@@ -39,26 +39,27 @@ def _encoder(definition: str) -> Callable[[str], np.ndarray]:
     """A function from text to token ids, for a tokenizer's JSON definition.
 
     Plain byte-level vocabularies run in tiktoken, which gives the same ids about eight
-    times faster; all others in tokenizers. Special tokens in texts are ordinary text.
+    times faster; all others in tokenizers. A special token written out in a text gets its own id.
     """
     parts = json.loads(definition)
     model, words = parts["model"], parts.get("pre_tokenizer") or {}
+    added = parts.get("added_tokens", [])
     if (model["type"] == "BPE" and words.get("type") == "ByteLevel" and words.get("use_regex", True)
-            and not words.get("add_prefix_space") and not parts.get("normalizer")):
+            and not words.get("add_prefix_space") and not parts.get("normalizer")
+            and not any(token.get(flag) for token in added for flag in ("lstrip", "rstrip", "single_word"))):
         # The vocabulary writes bytes as characters: printable ones as themselves, the
         # others, in order, as the characters from 256 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [byte for byte in range(256) if byte not in plain]
         byte_of = {chr(byte): byte for byte in plain} | {chr(256 + k): b for k, b in enumerate(others)}
-        special = {token["content"] for token in parts.get("added_tokens", [])}
+        special = {token["content"]: token["id"] for token in added}
         ranks = {bytes(map(byte_of.get, token)): number for token, number in model["vocab"].items()
                  if token not in special}
         fast = tiktoken.Encoding("corpus", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks,
-                                 special_tokens={})
-        return lambda text: fast.encode_to_numpy(text, disallowed_special=())
+                                 special_tokens=special)
+        return lambda text: fast.encode_to_numpy(text, allowed_special="all")
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses the cores
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
@@ -95,8 +96,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int,
                     "length": pa.array(lengths, pa.int64()), "token_ids": pa.array(ids, pa.binary())})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, piece int, start long, length long, token_ids binary")
+    return map_texts(
+        documents.select("doc_id", "text"), cut, f"doc_id {kind}, piece int, start long, length long, token_ids binary")
 
 
 class Placement(NamedTuple):
@@ -158,11 +159,13 @@ def _place(placements: list[Placement], gaps: dict[int, list[tuple[int, int]]],
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
-    Sequences are filled without gaps from offset 0. Other columns are kept, so keep the
+    Sequences are filled without gaps from offset 0. Other columns are kept, but for those
+    named like the two new ones, so keep the
     rows small: token ids can be joined back by piece afterwards. Equal rows are packed as
     pieces of their own, and an empty table gives an empty result.
     """
     spark = pieces.sparkSession
+    pieces = pieces.drop("sequence_id", "offset")
     # Range partitioning samples its input; what is sorted must not be computed twice.
     stored = materialize(pieces)
     order = [F.col("length").desc(), *[c for c in ("doc_id", "piece") if c in stored.columns]]

@@ -15,30 +15,44 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import blake2b
+from ipaddress import AddressValueError, IPv6Address
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folio.llm.text_kernels import map_texts
+
 DIGITS, HEX = "0123456789", "0123456789abcdef"
 # Letters by script and sound; each is exchanged within its group.
 LETTER_GROUPS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "аеиоуыэюя",
                  "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
 # Common first names by script and gender.
 FIRST_NAMES = (
-    ("James", "Robert", "Michael", "David", "Richard", "Thomas", "Daniel", "Matthew", "Anthony",
-     "Steven", "Andrew", "Kevin", "Brian", "Hans", "Klaus", "Pierre", "Carlos", "Miguel"),
-    ("Mary", "Patricia", "Jennifer", "Linda", "Elizabeth", "Barbara", "Susan", "Jessica", "Sarah",
-     "Karen", "Nancy", "Emily", "Laura", "Ingrid", "Claudia", "Camille", "Carmen", "Lucia"),
+    ("James", "Robert", "John", "Michael", "David", "William", "Richard", "Joseph", "Thomas", "Charles",
+     "Christopher", "Daniel", "Matthew", "Anthony", "Steven", "Andrew", "Paul", "Joshua", "Kenneth", "Kevin",
+     "Brian", "George", "Timothy", "Ronald", "Edward", "Jason", "Jeffrey", "Ryan", "Jacob", "Nicholas", "Gary",
+     "Eric", "Jonathan", "Stephen", "Peter", "Hans", "Klaus", "Jürgen", "Wolfgang", "Stefan", "Pierre", "Jean",
+     "Michel", "Philippe", "Carlos", "Miguel", "José", "Juan", "Javier", "Antonio"),
+    ("Mary", "Patricia", "Jennifer", "Linda", "Elizabeth", "Barbara", "Susan", "Jessica", "Sarah", "Karen",
+     "Lisa", "Nancy", "Sandra", "Ashley", "Emily", "Donna", "Michelle", "Carol", "Amanda", "Melissa", "Deborah",
+     "Stephanie", "Rebecca", "Laura", "Helen", "Sharon", "Cynthia", "Kathleen", "Amy", "Anna", "Emma", "Maria",
+     "Julia", "Alice", "Ingrid", "Claudia", "Sabine", "Monika", "Petra", "Camille", "Nathalie", "Isabelle",
+     "Sophie", "Carmen", "Lucia", "Ana", "Isabel", "Pilar", "Rosa", "Elena"),
     ("Иван", "Дмитрий", "Сергей", "Андрей", "Алексей", "Николай", "Михаил", "Павел"),
     ("Анна", "Мария", "Елена", "Ольга", "Наталья", "Татьяна", "Ирина", "Светлана"),
 )
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora")
 
 SECRET_PIECE = 200  # longer secrets are exchanged in pieces of so many characters
+# What stands before numbers that are no addresses of computers, or no phone numbers.
+_VERSION = r"(?<![Vv]ersion )(?<![Rr]elease )(?<![Ss]ection )"
+_PAGES = r"(?<![Pp]age )(?<![Pp]ages )(?<!pp\. )"
 NAME_KINDS = ("titled", "surname", "first", "last")
 _NAME = r"[^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+"
+# Also O'Brien and Smith-Jones.
+_SURNAME = rf"(?:[^\W\d_a-zà-ÿа-яα-ω]['’])?{_NAME}(?:-{_NAME})*"
 _FIRST = "|".join(name for names in FIRST_NAMES for name in names)
 _CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 ENTITIES = re.compile(
@@ -46,20 +60,22 @@ ENTITIES = re.compile(
     r"|(?P<secret>(?<!\w)AKIA[0-9A-Z]{16}(?!\w))"
     r"|(?<!\w)(?i:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
     r"(?P<assigned>[^\s\"'<>]{6,})"
-    r"|(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d))"
+    r"|(?<!\w)(?i:bearer)\s(?P<bearer>[\w.~+/-]{16,}=*)"
+    r"|(?P<ipv6>(?<![\w:.])(?=[0-9A-Fa-f]*:)(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:]))"
+    rf"|(?P<ip>{_VERSION}(?<![\w.])(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?!\w|\.\d))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     rf"|(?P<card>{_CARD})"
-    r"|(?P<phone>(?<![\w(+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-])"
+    rf"|(?P<phone>{_PAGES}(?<![\w(+])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)|\d{{2,4}})[ .-]\d{{3,4}}[ .-]\d{{3,4}}(?![\w-])"
     r"|\+\d{8,15}(?!\w))"
-    rf"|(?<!\w)(?:(?:{'|'.join(TITLES)})\.?\s(?:(?P<titled>{_FIRST})\s)?(?P<surname>{_NAME})"
-    rf"|(?P<first>{_FIRST})\s(?P<last>{_NAME}))(?!\w)")
+    rf"|(?<!\w)(?:(?:{'|'.join(TITLES)})\.?\s(?:(?P<titled>{_FIRST})\s)?(?P<surname>{_SURNAME})"
+    rf"|(?P<first>{_FIRST})\s(?P<last>{_SURNAME}))(?!\w)")
 # A card number may have other numbers before it or after it.
 _CARD_START = re.compile(r"(?<=[ -])\d{4}")
 _CARD_RUN = re.compile(r"\d(?:[ -]?\d){12,18}(?![\w-])")
 _CARD_END = re.compile(r"(?<=\d)(?![^ -])")
-_MENTION = re.compile(rf"(?<!\w){_NAME}(?!\w)")
+_MENTION = re.compile(rf"(?<!\w){_SURNAME}(?!\w)")
 # A quick test that every text with an entity passes.
-CANDIDATE = (r"[0-9]|@|(?i:passw|pwd|token|secret|api.?key)|\b(?:" + "|".join(TITLES)
+CANDIDATE = (r"[0-9]|@|::|(?i:bearer|passw|pwd|token|secret|api.?key)|\b(?:" + "|".join(TITLES)
              + r")\b|" + _FIRST)
 
 
@@ -163,6 +179,14 @@ class Surrogates:
                 return None
             value = permute(int.from_bytes(bytes(parts), "big"), 2**32, self.key, kind)
             return ".".join(map(str, value.to_bytes(4, "big")))
+        if kind == "ipv6":
+            if len([part for part in text.split(":") if part]) < 3 or not _digits(text):
+                return None  # names joined by two colons in program code
+            try:
+                value = int(IPv6Address(text))
+            except AddressValueError:
+                return None
+            return str(IPv6Address(permute(value, 2**128, self.key, kind)))
         if kind == "card":
             digits = _digits(text)
             if _luhn(digits[:-1]) != int(digits[-1]):
@@ -178,7 +202,7 @@ class Surrogates:
         if kind == "secret":
             return text[:4] + substitute(text[4:], self.key, kind,
                                          [DIGITS + "ABCDEFGHIJKLMNOPQRSTUVWXYZ"] * (len(text) - 4))
-        if kind == "assigned":
+        if kind in ("assigned", "bearer"):
             plain = all(char in HEX for char in text)
             pieces, before = [], ""
             for start in range(0, len(text), SECRET_PIECE):
@@ -243,7 +267,7 @@ def replace_entities(documents: DataFrame, key: bytes) -> DataFrame:
 
     All other columns are kept, but for one named ``entities``, which is replaced. Texts
     without entities, empty and null ones come out unchanged with 0 entities. Emails,
-    phone, card and social security numbers, IPv4 addresses, access keys, assigned passwords
+    phone, card and social security numbers, IP addresses, access keys, assigned passwords
     and tokens, and names after a title or with a common first name are found; so are all other
     mentions of such a first name or surname in the same text.
     """
@@ -267,4 +291,4 @@ def replace_entities(documents: DataFrame, key: bytes) -> DataFrame:
 
     source = documents.select(*columns)
     schema = source.withColumn("entities", F.lit(0)).schema
-    return source.mapInArrow(replace, schema)
+    return map_texts(source, replace, schema)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.llm.labelled import sample_labelled
-from folio.llm.text_kernels import join_texts, span_hashes, text_chunks, words
+from folio.llm.text_kernels import join_texts, map_texts, span_hashes, text_chunks, words
 
 SAMPLE_ROWS = 4000
 SAMPLE_CHARS = 10_000
@@ -263,5 +263,5 @@ def score_quality(documents: DataFrame, labels: DataFrame, columns: tuple[str, .
                                    pa.array(np.concatenate(found or [np.zeros(0)]))], [*columns, "score"])
 
     schema = documents.select(*columns).withColumn("score", F.lit(0.0)).schema
-    return (documents.select(*dict.fromkeys([*columns, "text"])).mapInArrow(score, schema)
+    return (map_texts(documents.select(*dict.fromkeys([*columns, "text"])), score, schema)
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))

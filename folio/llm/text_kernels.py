@@ -6,14 +6,19 @@ that no word, line or n-gram spans two texts. Every kernel is linear in the byte
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # Texts are handled together up to this many bytes, which bounds the temporary arrays.
 CHUNK_BYTES = 1 << 18
+# Texts reach a Python worker in batches of about this many bytes.
+BATCH_BYTES = 4 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _WHITE_SPACE = np.zeros(256, bool)
 _WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -30,6 +35,18 @@ _POWERS, _INVERSE = (np.multiply.accumulate(np.append(np.uint64(1), np.full(_BLO
                      for base in (_BASE, pow(_BASE, -1, 2**64)))
 
 
+def map_texts(documents: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``documents.mapInArrow``, with the texts handed over in batches of a few megabytes.
+
+    This lowers the session's ``spark.sql.execution.arrow.maxBytesPerBatch``, as a worker holds
+    each batch several times. A longer text is a batch of its own.
+    """
+    conf = documents.sparkSession.conf
+    if int(conf.get(_BATCH_LIMIT).rstrip("b")) > BATCH_BYTES:
+        conf.set(_BATCH_LIMIT, str(BATCH_BYTES))
+    return documents.mapInArrow(function, schema)
+
+
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Cut a column of texts into runs of about ``limit`` bytes: (first row, texts).
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from folio.llm.labelled import sample_labelled
 from folio.llm.ngrams import char_ngrams, fit_logistic, sigmoid
-from folio.llm.text_kernels import text_chunks
+from folio.llm.text_kernels import map_texts, text_chunks
 
 ORDERS = (3, 4, 5)
 BUCKET_BITS = 20
@@ -98,5 +98,5 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = S
                                    "score": np.concatenate(found or [np.zeros(0)])})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return (documents.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
+    return (map_texts(documents.select("doc_id", "text"), score, f"doc_id {kind}, score double")
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
