@@ -7,6 +7,8 @@ the last return documents with their columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,36 +16,69 @@ from folio.llm import decontaminate, jobs, near_duplicates, pii, quality
 from folio.session import materialize
 
 
+def _beside_own(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``change`` returns, with the documents' own columns.
+
+    An operator's results do not touch columns of the documents that have the same names.
+    """
+    used = ("doc_id", "text")
+    own = {name: name if name in used else f"own {name}" for name in docs.columns}
+    kept = change(docs.withColumnsRenamed(own)).select(*own.values())
+    return kept.withColumnsRenamed({hidden: name for name, hidden in own.items()})
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.
+
+    Null, empty and blank texts score lowest and go. Repeated rows score alike; an empty table stays
+    empty.
+    """
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    scored = quality.score_quality(docs, labels, tuple(docs.columns))
-    return scored.where(F.col("predicted") == 1).select(*docs.columns)
+    return _beside_own(docs, lambda own: quality.score_quality(own, labels, tuple(own.columns)).where("predicted = 1"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates.
+
+    Of rows that repeat an id, one stays. Null, empty and blank texts are like no other and stay,
+    as do rows without an id.
+    """
     groups = near_duplicates.near_duplicates(docs)
-    repeats = materialize(groups.where(~F.col("kept")).select("doc_id"))
-    return docs.join(near_duplicates.sized(repeats), "doc_id", "left_anti").select(*docs.columns)
+    repeats = materialize(groups.where(~F.col("kept")).select("doc_id").distinct())
+    single = docs.join(near_duplicates.sized(repeats), "doc_id", "left_anti").select(*docs.columns)
+    again = materialize(docs.groupBy("doc_id").count().where(F.col("doc_id").isNotNull() & (F.col("count") > 1)).select("doc_id"))
+    if again.isEmpty():
+        return single
+    first = single.join(near_duplicates.sized(again), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.join(near_duplicates.sized(again), "doc_id", "left_anti").select(*docs.columns).unionByName(first)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = decontaminate.find_benchmark_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.where(F.size("leaks") == 0).select(*docs.columns)
+    """Documents that hold no benchmark item; null and empty texts hold none."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return _beside_own(docs, lambda own: decontaminate.find_benchmark_items(own, benchmark).where(F.size("leaks") == 0))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with surrogates for personal data."""
-    replaced = pii.replace_entities(docs, jobs.surrogate_key())
-    changed = replaced.withColumn("n_chars", F.when(F.col("entities") > 0, F.length("text"))
-                                  .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+    """All documents, with surrogates for personal data.
+
+    ``n_chars``, where documents have it, follows the new text. Null and empty texts stay as they are.
+    """
+    def replace(own: DataFrame) -> DataFrame:
+        replaced = pii.replace_entities(own, jobs.surrogate_key())
+        if "n_chars" not in docs.columns:
+            return replaced
+        length = F.when(F.col("entities") > 0, F.length("text")).otherwise(F.col("own n_chars"))
+        return replaced.withColumn("own n_chars", length.cast(docs.schema["n_chars"].dataType))
+
+    return _beside_own(docs, replace)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of the documents in the training sequences."""
+    """The place of every piece of the documents in the training sequences.
+
+    Null and empty texts are one piece with the end mark alone; repeated rows are packed each.
+    """
     return jobs.pack_documents(docs)
 
 
