@@ -12,6 +12,8 @@ late still count; no watermark drops anything.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,11 +49,14 @@ def start_review_upload_stream(stream: DataFrame, store: TableStore, checkpoint:
     return writer.start()
 
 
-def start_daily_rating_stream(stream: DataFrame, product: DataFrame, store: TableStore,
+def start_daily_rating_stream(stream: DataFrame, product: Callable[[], DataFrame], store: TableStore,
                               checkpoint: str, name: str = "daily_rating",
                               available_now: bool = True) -> StreamingQuery:
     """Maintain review counts and rating sums per (asin, review_date).
 
+    ``product`` returns the product table; it is called for each micro-batch, so that products
+    added since the stream began are known.
+
     Each micro-batch is judged as a batch query (so adaptive execution can broadcast the
     batch's few products instead of shuffling the product table) and its per-key counts
     and rating sums are committed to the ``daily_rating_changes`` table under the batch
@@ -59,7 +64,7 @@ def start_daily_rating_stream(stream: DataFrame, product: DataFrame, store: Tabl
     included however late.
     """
     def write_totals(batch: DataFrame, batch_id: int) -> None:
-        totals = (accepted_uploads(batch, product)
+        totals = (accepted_uploads(batch, product())
                   .groupBy("asin", "review_date")
                   .agg(F.count(F.lit(1)).alias("review_count"),
                        F.sum("rating").cast("bigint").alias("rating_sum"))

@@ -78,7 +78,7 @@ def test_daily_rating_stream_equals_batch(spark, tmp_root):
     for staged in _landing_waves(spark, uploads, tmp_root, waves=3):
         _publish(staged, landing)
         stream = SU.read_upload_stream(spark, landing, files_per_batch=1)
-        SU.start_daily_rating_stream(stream, product, store, checkpoint).awaitTermination()
+        SU.start_daily_rating_stream(stream, lambda: product, store, checkpoint).awaitTermination()
     got = sorted(tuple(r) for r in SU.daily_rating_view(store).collect())
     accepted = U.accepted_uploads(uploads, product).select(
         "asin", "review_date", "rating", F.lit("x").alias("customer_id"), "votes", "helpful")
@@ -120,6 +120,6 @@ def test_stream_with_a_new_checkpoint_loses_nothing(spark, tmp_root):
                                "upload_line_id long, file_name string, line string")
          .withColumn("arrived_at", F.lit("2006-07-03").cast("timestamp"))
          .select(*S.REVIEW_UPLOAD.names).write.parquet(landing))
-        SU.start_daily_rating_stream(SU.read_upload_stream(spark, landing), product, store,
+        SU.start_daily_rating_stream(SU.read_upload_stream(spark, landing), lambda: product, store,
                                      os.path.join(tmp_root, f"ckpt{day}")).awaitTermination()
     assert sorted(r.review_date.day for r in SU.daily_rating_view(store).collect()) == [1, 2]
