@@ -18,6 +18,7 @@ from folio.operators import links as K
 from folio.operators import graph as G
 from folio.operators import integrity as I
 from folio.operators import normalize as N
+from folio.operators import ratings as RT
 from folio.operators import reports as R
 from folio.operators.documents import product_documents
 from folio.plans import dashboard as DB
@@ -193,6 +194,12 @@ def recommend_products(spark, root, min_rating: int = 4, n: int = 10):
     return K.recommend_products(t["product"], t["review"], t["similar_product"], min_rating, n)
 
 
+def trust_weighted_scores(spark, root):
+    checkpoint_dir(spark)
+    t = _tables(spark, root, "product", "review")
+    return RT.trust_weighted_scores(t["product"], t["review"])
+
+
 def export_product_documents(spark, root, out_root: str | None = None, n: int = 5):
     """Export one JSON document per product, in place of those exported to ``out_root`` before.
 
