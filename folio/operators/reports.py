@@ -37,7 +37,7 @@ def _top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: in
     return df.withColumn("pos", F.row_number().over(window)).where(F.col("pos") <= n)
 
 
-def _review_stats(review: DataFrame) -> DataFrame:
+def review_stats(review: DataFrame) -> DataFrame:
     """Per asin: sum of helpful and number of review rows."""
     return review.groupBy("asin").agg(F.sum("helpful").alias("helpful_sum"),
                                       F.count(F.lit(1)).alias("review_count"))
@@ -155,7 +155,12 @@ def most_helpful_products(product: DataFrame, review: DataFrame, n: int = 10,
     """
     if min_rating is not None:
         review = review.where(F.col("rating") >= min_rating)
-    means = (_review_stats(review).join(product.select("asin", "title"), "asin")
+    return rank_products(product, review_stats(review), n)
+
+
+def rank_products(product: DataFrame, stats: DataFrame, n: int = 10) -> DataFrame:
+    """``most_helpful_products`` from the products' ``review_stats``."""
+    means = (stats.join(product.select("asin", "title"), "asin")
              .select("asin", "title", _mean("helpful_sum", "review_count").alias("avg_helpful")))
     top = _top_n(means, [F.col("avg_helpful").desc(), F.col("asin").asc()], n)
     return top.select("pos", "asin", "title", "avg_helpful")
@@ -173,7 +178,12 @@ def most_helpful_categories(category: DataFrame, product_category: DataFrame,
     count."""
     if min_rating is not None:
         review = review.where(F.col("rating") >= min_rating)
-    sums = (_review_stats(review).join(_category_pairs(category, product_category), "asin")
+    return rank_categories(category, product_category, review_stats(review), n)
+
+
+def rank_categories(category: DataFrame, product_category: DataFrame, stats: DataFrame, n: int = 5) -> DataFrame:
+    """``most_helpful_categories`` from the products' ``review_stats``."""
+    sums = (stats.join(_category_pairs(category, product_category), "asin")
             .groupBy("category_name")
             .agg(F.sum("helpful_sum").alias("s"), F.sum("review_count").alias("c"))
             .select("category_name", _mean("s", "c").alias("avg_helpful")))
@@ -189,7 +199,7 @@ def most_helpful_categories_per_product(category: DataFrame, product_category: D
     With ``min_rating`` only reviews rated at least that count."""
     if min_rating is not None:
         review = review.where(F.col("rating") >= min_rating)
-    means = _review_stats(review).select(
+    means = review_stats(review).select(
         "asin", _mean("helpful_sum", "review_count").alias("product_mean"))
     pairs = _category_pairs(category, product_category).select("asin", "category_name").distinct()
     per_category = (pairs.join(means, "asin").groupBy("category_name")
@@ -198,7 +208,8 @@ def most_helpful_categories_per_product(category: DataFrame, product_category: D
     return top.select("pos", "category_name", "avg_helpful")
 
 
-def _reviewer_counts(product: DataFrame, review: DataFrame) -> DataFrame:
+def reviewer_counts(product: DataFrame, review: DataFrame) -> DataFrame:
+    """Per product group and customer: number of review rows."""
     return (review.join(product.select("asin", "product_group"), "asin")
             .groupBy("product_group", "customer_id")
             .agg(F.count(F.lit(1)).alias("review_count")))
@@ -206,7 +217,12 @@ def _reviewer_counts(product: DataFrame, review: DataFrame) -> DataFrame:
 
 def top_reviewers(product: DataFrame, review: DataFrame, n: int = 10) -> DataFrame:
     """Review counts per (group, customer), by group then count, cut to n rows in total."""
-    top = _top_n(_reviewer_counts(product, review),
+    return rank_reviewers(reviewer_counts(product, review), n)
+
+
+def rank_reviewers(counts: DataFrame, n: int = 10) -> DataFrame:
+    """``top_reviewers`` from the ``reviewer_counts``."""
+    top = _top_n(counts,
                  [F.col("product_group").asc(), F.col("review_count").desc(),
                   F.col("customer_id").asc()], n)
     return top.select("pos", "product_group", "customer_id", "review_count")
@@ -214,7 +230,7 @@ def top_reviewers(product: DataFrame, review: DataFrame, n: int = 10) -> DataFra
 
 def top_reviewers_per_group(product: DataFrame, review: DataFrame, n: int = 10) -> DataFrame:
     """The n customers with the most reviews in each product group."""
-    top = _top_n_per_group(_reviewer_counts(product, review), ["product_group"],
+    top = _top_n_per_group(reviewer_counts(product, review), ["product_group"],
                            [F.col("review_count").desc(), F.col("customer_id").asc()], n)
     return top.select("product_group", "pos", "customer_id", "review_count")
 

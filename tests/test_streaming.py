@@ -12,6 +12,7 @@ from folio.plans import load as L
 from folio.plans import uploads as U
 from folio.sources.store import TableStore
 from folio.streaming import catalog_files as CF
+from folio.streaming import dashboard as SD
 from folio.streaming import uploads as SU
 
 from tests.conftest import data_dir
@@ -86,6 +87,47 @@ def test_daily_rating_stream_equals_batch(spark, tmp_root):
     assert got == want
 
 
+def test_dashboard_stream_equals_the_reports_run_once(spark, tmp_root, monkeypatch):
+    t = jobs._tables(spark, data_dir("sf0.001"), "product", "category", "product_category", "review")
+    uploads = jobs.upload_lines(spark, data_dir("sf0.001"))
+    store = TableStore(spark, os.path.join(tmp_root, "tables"))
+    landing, checkpoint = os.path.join(tmp_root, "landing"), os.path.join(tmp_root, "ckpt")
+
+    def run():
+        stream = SU.read_upload_stream(spark, landing, files_per_batch=2)
+        SD.start_dashboard_stream(stream, lambda: t, t["review"], store, checkpoint).awaitTermination()
+
+    def reports(review):
+        found = [("most_helpful_products", r.pos, None, r.asin, r.avg_helpful)
+                 for r in R.most_helpful_products(t["product"], review).collect()]
+        found += [("most_helpful_categories", r.pos, None, r.category_name, r.avg_helpful)
+                  for r in R.most_helpful_categories(t["category"], t["product_category"], review).collect()]
+        return found + [("top_reviewers", r.pos, r.product_group, r.customer_id, float(r.review_count))
+                        for r in R.top_reviewers(t["product"], review).collect()]
+
+    commit, lost = TableStore.commit, []
+
+    def stop_after_commit(*args, **kw):
+        done = commit(*args, **kw)
+        if len(lost) < 2:
+            lost.append(done)
+            if len(lost) == 2:  # the first micro-batch is committed, but the stream does not learn of it
+                raise OSError("made-up fault")
+        return done
+
+    for number, staged in enumerate(_landing_waves(spark, uploads, tmp_root, waves=2)):
+        _publish(staged, landing)
+        if not number:
+            with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up fault"):
+                patch.setattr(TableStore, "commit", stop_after_commit)
+                run()
+        run()
+    accepted = U.accepted_uploads(uploads, t["product"])
+    assert accepted.count()
+    want = reports(t["review"].drop("review_id").unionByName(accepted.drop("upload_line_id", "arrived_at")))
+    assert sorted(map(str, map(tuple, SD.current_reports(store).collect()))) == sorted(map(str, want))
+
+
 def test_catalog_file_stream_loads_each_file_once(spark, tmp_root):
     folder = data_dir("sf0.001")
     lines = jobs.dump_lines(spark, folder)
