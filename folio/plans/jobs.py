@@ -18,6 +18,7 @@ from folio.operators import links as K
 from folio.operators import graph as G
 from folio.operators import integrity as I
 from folio.operators import normalize as N
+from folio.operators import overlap as O
 from folio.operators import ratings as RT
 from folio.operators import reports as R
 from folio.operators.documents import product_documents
@@ -194,6 +195,12 @@ def recommend_products(spark, root, min_rating: int = 4, n: int = 10):
     return K.recommend_products(t["product"], t["review"], t["similar_product"], min_rating, n)
 
 
+def also_reviewed_products(spark, root, min_common: int = 3, n: int = 5):
+    checkpoint_dir(spark)
+    t = _tables(spark, root, "product", "review")
+    return O.also_reviewed_products(t["product"], t["review"], min_common, n)
+
+
 def trust_weighted_scores(spark, root):
     checkpoint_dir(spark)
     t = _tables(spark, root, "product", "review")
