@@ -44,9 +44,13 @@ def review_stats(review: DataFrame) -> DataFrame:
 
 
 def _one_product(product: DataFrame, review: DataFrame, asin: str) -> DataFrame:
-    """Review rows of ``asin`` when it is a stored product."""
-    known = product.where(F.col("asin") == F.lit(asin)).select("asin")
-    return review.where(F.col("asin") == F.lit(asin)).join(known, "asin", "left_semi")
+    """Review rows of ``asin`` when it is a stored product.
+
+    One row says whether it is. Sent to every task, it leaves the reviews where they are read;
+    a shuffle by asin would gather them all in one task.
+    """
+    known = product.where(F.col("asin") == F.lit(asin)).select("asin").limit(1)
+    return review.where(F.col("asin") == F.lit(asin)).join(F.broadcast(known), "asin", "left_semi")
 
 
 # -- per-product reports ---------------------------------------------------------
