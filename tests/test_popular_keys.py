@@ -23,6 +23,6 @@ def _joins(df):
     return df._jdf.queryExecution().sparkPlan().toString()
 
 
-@pytest.mark.parametrize("report", [jobs.top_helpful_reviews_rating_first])
+@pytest.mark.parametrize("report", [jobs.top_helpful_reviews_rating_first, jobs.top_helpful_reviews])
 def test_reviews_of_one_product_stay_where_they_are_read(spark, no_small_tables, report):
     assert "SortMergeJoin" not in _joins(report(spark, data_dir("sf0.001"), HOT))
