@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folio.session import join_popular
+
 REVIEW_COLUMNS = ["review_date", "customer_id", "rating", "votes", "helpful"]
 
 
@@ -214,7 +216,7 @@ def most_helpful_categories_per_product(category: DataFrame, product_category: D
 
 def reviewer_counts(product: DataFrame, review: DataFrame) -> DataFrame:
     """Per product group and customer: number of review rows."""
-    return (review.join(product.select("asin", "product_group"), "asin")
+    return (join_popular(review.select("asin", "customer_id"), product.select("asin", "product_group"), "asin")
             .groupBy("product_group", "customer_id")
             .agg(F.count(F.lit(1)).alias("review_count")))
 

@@ -3,6 +3,7 @@
 import pytest
 
 from folio.plans import jobs
+from folio.session import join_popular
 
 from tests.conftest import data_dir
 
@@ -26,3 +27,15 @@ def _joins(df):
 @pytest.mark.parametrize("report", [jobs.top_helpful_reviews_rating_first, jobs.top_helpful_reviews])
 def test_reviews_of_one_product_stay_where_they_are_read(spark, no_small_tables, report):
     assert "SortMergeJoin" not in _joins(report(spark, data_dir("sf0.001"), HOT))
+
+
+@pytest.mark.parametrize("report", [jobs.top_reviewers])
+def test_reviews_meet_their_products_without_a_sort(spark, no_small_tables, report):
+    assert "SortMergeJoin" not in _joins(report(spark, data_dir("sf0.001")))
+
+
+def test_popular_keys_join_like_others(spark):
+    rows = spark.createDataFrame([("a", i) for i in range(9)] + [("b", 9), ("c", 10), (None, 11)], "k string, i int")
+    table = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("d", 4), (None, 5)], "k string, v int")
+    found = join_popular(rows, table, "k", popular_rows=3)
+    assert sorted(found.collect()) == sorted(rows.join(table, "k").collect())
