@@ -29,7 +29,7 @@ def test_reviews_of_one_product_stay_where_they_are_read(spark, no_small_tables,
     assert "SortMergeJoin" not in _joins(report(spark, data_dir("sf0.001"), HOT))
 
 
-@pytest.mark.parametrize("report", [jobs.top_reviewers])
+@pytest.mark.parametrize("report", [jobs.top_reviewers, jobs.top_reviewers_per_group])
 def test_reviews_meet_their_products_without_a_sort(spark, no_small_tables, report):
     assert "SortMergeJoin" not in _joins(report(spark, data_dir("sf0.001")))
 
