@@ -97,6 +97,18 @@ def test_injected_faults_are_found(spark):
     }
 
 
+@pytest.mark.parametrize("few", [0, 500_000])
+def test_only_repeated_keys_are_counted_in_full(spark, monkeypatch, few):
+    monkeypatch.setattr(I, "BROADCAST_ROWS", few)
+    reviewer = spark.createDataFrame([("A1",), ("A1",), ("A1",), ("A2",), (None,), (None,)], "customer_id string")
+    links = spark.createDataFrame([("P1", "P2"), ("P1", "P2"), ("P1", "P3"), ("P1", None), ("P1", None)],
+                                  "asin string, similar_asin string")
+    found = I.check_unique({"reviewer": reviewer, "similar_product": links})
+    assert sorted(map(tuple, found.collect())) == [
+        ("reviewer", "customer_id", ["A1"], 3), ("similar_product", "asin,similar_asin", ["P1", "P2"], 2)]
+    assert ("LeftSemi" in found._jdf.queryExecution().sparkPlan().toString()) == (few > 0)
+
+
 def test_cascade_delete_products(spark, tmp_root):
     store = TableStore(spark, tmp_root)
     for name, df in _clean(spark).items():
