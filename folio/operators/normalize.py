@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from folio import schema as S
 from folio.operators.dump import KEYED_LINES_SQL, REJECTED_LINES_CTE
-from folio.session import materialize
+from folio.session import broadcast_if_small, materialize
 
 ORDER = ["source_file", "id_line_no"]
 # Review ids are offset + file rank * FILE_STRIDE + line number, which increases with
@@ -132,10 +132,14 @@ def build_categories(accepted: DataFrame, existing: DataFrame | None = None,
 
 
 def record_categories(accepted: DataFrame, category: DataFrame) -> DataFrame:
-    """(record, asin, category name, category id) for every distinct name of a record."""
+    """(record, asin, category name, category id) for every distinct name of a record.
+
+    The categories go to every task: the records are small as files, but not once there is a row
+    for each of their names.
+    """
     return (accepted.select(*ORDER, "asin", F.explode(F.array_distinct("categories"))
                             .alias("category_name"))
-            .join(category.select("category_name", "category_id"), "category_name"))
+            .join(broadcast_if_small(category.select("category_name", "category_id")), "category_name"))
 
 
 def build_product_categories(accepted: DataFrame, category: DataFrame,

@@ -9,6 +9,7 @@ from folio.operators import dump as D
 from folio.operators import normalize as N
 from folio.plans import jobs
 from folio.plans import load as L
+from folio.session import materialize
 from folio.sources.store import TableStore
 
 from tests import dump_model as M
@@ -261,3 +262,13 @@ def test_faulty_dump_matches_model(spark, tmp_root):
     assert store.read("review", S.REVIEW).count() == len(model["review"])
     faults = {r.reason for r in L.faults(plan).collect()}
     assert "bad_date" not in faults and "bad_id" in faults
+
+
+def test_categories_and_not_records_go_to_every_task(spark):
+    records = materialize(spark.createDataFrame([("f", 1, "P1", ["c1", "c2", "c2", "none"])],
+                                                "source_file string, id_line_no long, asin string, categories array<string>"))
+    category = materialize(spark.range(5000).select(F.concat(F.lit("c"), "id").alias("category_name"),
+                                                    F.col("id").alias("category_id")))
+    found = N.record_categories(records, category)
+    assert "BuildRight" in found._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(r["category_id"] for r in found.collect()) == [1, 2]
