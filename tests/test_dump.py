@@ -272,3 +272,13 @@ def test_categories_and_not_records_go_to_every_task(spark):
     found = N.record_categories(records, category)
     assert "BuildRight" in found._jdf.queryExecution().sparkPlan().toString()
     assert sorted(r["category_id"] for r in found.collect()) == [1, 2]
+
+
+def test_product_categories_of_a_load_are_found_from_the_categories(spark):
+    records = materialize(spark.createDataFrame([("f", 1, "P1", ["c1", "c2"]), ("f", 9, "P1", ["c2"]), ("f", 20, "P2", ["c1"])],
+                                                "source_file string, id_line_no long, asin string, categories array<string>"))
+    category = materialize(spark.range(5000).select(F.concat(F.lit("c"), "id").alias("category_name"),
+                                                    F.col("id").alias("category_id")))
+    pairs = N.build_product_categories(records, category, spark.createDataFrame([("P1",)], "asin string"))
+    assert "BuildRight" in pairs._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(map(tuple, pairs.collect())) == [("P1", "c1", 1), ("P1", "c2", 2)]
