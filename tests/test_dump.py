@@ -282,3 +282,14 @@ def test_product_categories_of_a_load_are_found_from_the_categories(spark):
     pairs = N.build_product_categories(records, category, spark.createDataFrame([("P1",)], "asin string"))
     assert "BuildRight" in pairs._jdf.queryExecution().sparkPlan().toString()
     assert sorted(map(tuple, pairs.collect())) == [("P1", "c1", 1), ("P1", "c2", 2)]
+
+
+def test_second_load_sends_stored_and_new_categories_to_every_task(spark):
+    records = materialize(spark.createDataFrame([("f", 1, "P1", ["c1", "new"])],
+                                                "source_file string, id_line_no long, asin string, categories array<string>"))
+    stored = materialize(spark.range(5000).select(F.concat(F.lit("c"), "id").alias("category_name"),
+                                                  F.col("id").alias("category_id")))
+    new = spark.createDataFrame([("new", 5000)], "category_name string, category_id long")
+    found = N.record_categories(records, stored.unionByName(new))
+    assert "BuildRight" in found._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(r["category_id"] for r in found.collect()) == [1, 5000]
