@@ -2,8 +2,10 @@
 
 import pytest
 
+from folio.plans import dashboard as DB
 from folio.plans import jobs
 from folio.session import join_popular
+from folio.sources.tables import read_folder
 
 from tests.conftest import data_dir
 
@@ -39,3 +41,9 @@ def test_popular_keys_join_like_others(spark):
     table = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("d", 4), (None, 5)], "k string, v int")
     found = join_popular(rows, table, "k", popular_rows=3)
     assert sorted(found.collect()) == sorted(rows.join(table, "k").collect())
+
+
+def test_dashboard_sorts_no_reviews_by_product(spark, no_small_tables):
+    reports = DB.dashboard_reports(read_folder(spark, data_dir("sf0.001")), HOT)
+    for name in ("top_helpful_reviews", "daily_average_rating", "top_reviewers"):
+        assert "SortMergeJoin" not in _joins(reports[name]), name
