@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio import schema as S
-from folio.session import materialize
+from folio.session import materialize, numbered
 
 DAMPING = 0.85
 # Steps of the rank that run as one job, unless a product has more links than that. Then each
@@ -35,27 +35,30 @@ def similar_link_rank(product: DataFrame, similar: DataFrame, error: float = 0.0
     products, the steps after it add at most that again for each of the k lengths so far: what
     is missing is at most k * q of the whole.
     """
-    nodes = materialize(product.where(F.col("asin").isNotNull()).select("asin").distinct())
-    links = materialize(links_between(similar, nodes).where(F.col("asin") != F.col("similar_asin")))
-    out = materialize(links.groupBy("asin").agg(F.count(F.lit(1)).alias("links")))
-    shares = materialize(links.join(out, "asin").select("asin", "similar_asin", (DAMPING / F.col("links")).alias("share")))
+    # Numbers take less room than asins in the rows that every step sends.
+    nodes = numbered(product.where(F.col("asin").isNotNull()), "asin").withColumnRenamed("asin_number", "node")
+    ends = nodes.select(F.col("asin").alias("similar_asin"), F.col("node").alias("to"))
+    links = materialize(similar.select("asin", "similar_asin").join(nodes, "asin").join(ends, "similar_asin")
+                        .where(F.col("node") != F.col("to")).select("node", "to").distinct())
+    out = materialize(links.groupBy("node").agg(F.count(F.lit(1)).alias("links")))
+    shares = materialize(links.join(out, "node").select("node", "to", (DAMPING / F.col("links")).alias("share")))
     most_links = out.agg(F.max("links")).first()[0] or 0
     together = STEPS_TOGETHER if most_links <= MANY_LINKS else 1
-    state = nodes.select("asin", F.lit(1.0).alias("total"), F.lit(1.0).alias("added"))
-    step, missing = 0, 1.0 if most_links else 0.0
+    start = nodes.select("node", F.lit(1.0).alias("total"))
+    state, step, missing = start, 0, 1.0 if most_links else 0.0
     # Both a score and the sum of all may lack this much.
     while missing > error / 2:
         for _ in range(together):
-            arriving = (shares.join(state.where(F.col("added") > 0), "asin")
-                        .select(F.col("similar_asin").alias("asin"), F.lit(0.0).alias("total"),
-                                (F.col("added") * F.col("share")).alias("added")))
-            before = state.select("asin", "total", F.lit(0.0).alias("added"))
-            state = (before.unionByName(arriving).groupBy("asin")
-                     .agg((F.sum("total") + F.sum("added")).alias("total"), F.sum("added").alias("added")))
-        state, step = materialize(state), step + together
-        missing = step * state.agg(F.max(F.col("added") / (F.col("total") - F.col("added")))).first()[0]
+            before = state
+            # The paths up to one length, each made longer by a link, and those of no length again.
+            arriving = (shares.join(before.select("node", "total"), "node")
+                        .select(F.col("to").alias("node"), (F.col("total") * F.col("share")).alias("total")))
+            state = start.unionByName(arriving).groupBy("node").agg(F.sum("total").alias("total"))
+        state = materialize(state.join(before.select("node", F.col("total").alias("before")), "node"))
+        step += together
+        missing = step * state.agg(F.max(F.col("total") / F.col("before") - 1)).first()[0]
     whole = state.agg(F.sum("total")).first()[0] or 1.0
-    return state.select("asin", (F.col("total") / whole).alias("score"))
+    return state.join(nodes, "node").select("asin", (F.col("total") / whole).alias("score"))
 
 
 def recommend_products(product: DataFrame, review: DataFrame, similar: DataFrame,

@@ -66,6 +66,14 @@ def test_link_rank_equals_the_exact_solution(spark, monkeypatch, together):
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
+def test_link_rank_steps_write_numbers_instead_of_asins(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(K, "materialize", lambda df, write=K.materialize: written.append(df.schema) or write(df))
+    product = spark.createDataFrame([("A",), ("B",)], "asin string")
+    K.similar_link_rank(product, spark.createDataFrame([("A", "B")], S.SIMILAR_PRODUCT))
+    assert written and not [f.name for schema in written for f in schema if f.dataType.simpleString() == "string"]
+
+
 def test_link_rank_without_links_or_products(spark):
     none = spark.createDataFrame([], S.SIMILAR_PRODUCT)
     product = spark.createDataFrame([("A",), ("B",)], "asin string")
