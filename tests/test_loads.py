@@ -1,6 +1,7 @@
 """Restartable, strict and incremental loads, and the dashboard export."""
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,20 @@ def test_restart_finishes_like_one_load(spark, tmp_root, stop_after):
     assert reviews.select("review_id").distinct().count() == reviews.count()
 
 
+def test_tables_of_a_load_are_written_side_by_side(spark, tmp_root, monkeypatch):
+    stage, all_begun = TableStore.stage, threading.Barrier(len(S.TABLE_ORDER) + 1, timeout=60)
+
+    def wait_for_the_others(store, name, df, batch_id):
+        if not name.startswith("_run"):
+            all_begun.wait()
+        return stage(store, name, df, batch_id)
+
+    monkeypatch.setattr(TableStore, "stage", wait_for_the_others)
+    store = TableStore(spark, tmp_root)
+    L.load_catalog(dump_lines(spark, {"a.txt": "Id: 1\nASIN: A1\n"}), store, "run")
+    assert _counts(store)["product"] == 1
+
+
 def test_strict_load_refuses_faults_and_writes_nothing(spark, tmp_root):
     good = dump_lines(spark, {"f3.txt": DUMP})
     store = TableStore(spark, os.path.join(tmp_root, "good"))
