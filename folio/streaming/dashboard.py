@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from folio import schema as S
 from folio.operators import reports as R
 from folio.plans.uploads import accepted_uploads
-from folio.session import materialize
+from folio.session import BROADCAST_ROWS, materialize
 from folio.sources.store import REPLACE, TableStore
 from folio.streaming.identity import batch_run_id
 
@@ -47,14 +47,42 @@ def _reports(tables: dict[str, DataFrame], products: DataFrame, reviewers: DataF
         for report, rows, group, name, value in parts])
 
 
+def _sum_up(rows: DataFrame) -> DataFrame:
+    """One row per key of the totals."""
+    keys = [c for c in rows.columns if c not in SUMS]
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c in SUMS])
+
+
+def _add_totals(stored: DataFrame, new: DataFrame, few: int = BROADCAST_ROWS) -> DataFrame:
+    """The ``stored`` totals with ``new`` ones added, both with one row per key.
+
+    A micro-batch changes few totals. They are sent to the stored ones, which are many and stay
+    where they are read.
+    """
+    new = materialize(new)
+    if new.count() > few:
+        return _sum_up(stored.unionByName(new))
+    keys = [c for c in stored.columns if c not in SUMS]
+
+    def same(left: DataFrame, right: DataFrame) -> Column:
+        return reduce(Column.__and__, [left[c].eqNullSafe(right[c]) for c in keys])
+
+    known = materialize(stored.join(F.broadcast(new), same(stored, new), "left_semi").select(*keys))
+    first = new.join(F.broadcast(known), same(new, known), "left_anti")
+    more = new.select(*keys, *[F.col(c).alias(f"more_{c}") for c in new.columns if c in SUMS])
+    raised = stored.join(F.broadcast(more), same(stored, more), "left").select(
+        *[stored[c] + F.coalesce(more[f"more_{c}"], F.lit(0)) if c in SUMS else stored[c] for c in stored.columns])
+    return raised.toDF(*stored.columns).unionByName(first)
+
+
 def _add_reviews(reviews: DataFrame, tables: dict[str, DataFrame], store: TableStore, run_id: str) -> None:
     """Add reviews to the totals and bring the reports up to date, in one commit."""
     since, staged, totals = store.version(), {}, {}
     for name, new in ((PRODUCT_TOTALS, R.review_stats(reviews)),
                       (REVIEWER_TOTALS, R.reviewer_counts(tables["product"], reviews))):
-        fields = SCHEMAS[name].fieldNames()
-        total = (store.read(name, SCHEMAS[name]).unionByName(new.select(*fields))
-                 .groupBy(*[c for c in fields if c not in SUMS]).agg(*[F.sum(c).alias(c) for c in fields if c in SUMS]))
+        total = new.select(*SCHEMAS[name].fieldNames())
+        if store.has_table(name):
+            total = _add_totals(store.read(name, SCHEMAS[name]), total)
         staged[name] = store.stage(name, total, f"{run_id}-{name}")
         totals[name] = store.read_staged(name, staged[name], SCHEMAS[name])
     reports = _reports(tables, totals[PRODUCT_TOTALS], totals[REVIEWER_TOTALS])

@@ -128,6 +128,21 @@ def test_dashboard_stream_equals_the_reports_run_once(spark, tmp_root, monkeypat
     assert sorted(map(str, map(tuple, SD.current_reports(store).collect()))) == sorted(map(str, want))
 
 
+@pytest.mark.parametrize("few", [0, 10])
+def test_dashboard_totals_are_raised_where_they_are(spark, tmp_root, few):
+    schema = SD.SCHEMAS[SD.REVIEWER_TOTALS]
+    spark.createDataFrame([("Book", "A", 5), ("Book", "B", 1), (None, "A", 2), ("Toy", None, 3)], schema).write.parquet(
+        os.path.join(tmp_root, "stored"))
+    stored = spark.read.schema(schema).parquet(os.path.join(tmp_root, "stored"))
+    new = spark.createDataFrame([("Book", "A", 1), (None, "A", 1), ("Toy", None, 1), ("Toy", "C", 7)], schema)
+    total = SD._add_totals(stored, new, few)
+    assert {(r.product_group, r.customer_id): r.review_count for r in total.collect()} == {
+        ("Book", "A"): 6, ("Book", "B"): 1, (None, "A"): 3, ("Toy", None): 4, ("Toy", "C"): 7}
+    assert total.count() == 5
+    plan = total._jdf.queryExecution().executedPlan().toString()
+    assert ("hashpartitioning" in plan) == (few == 0)
+
+
 def test_catalog_file_stream_loads_each_file_once(spark, tmp_root):
     folder = data_dir("sf0.001")
     lines = jobs.dump_lines(spark, folder)
