@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.session import materialize
+from folio.session import in_small_tasks, join_popular, materialize, numbered
 
 # Customers of more products than this are very active: their products are never paired with each other.
-VERY_ACTIVE = 100
+VERY_ACTIVE = 1000
 
 
 def also_reviewed_products(product: DataFrame, review: DataFrame, min_common: int = 3, n: int = 5,
@@ -25,12 +25,12 @@ def also_reviewed_products(product: DataFrame, review: DataFrame, min_common: in
     then have the more overlap the fewer reviewers they have, so the n + 1 smallest of a class
     (one may be the product itself) stand for all of it.
     """
-    known = product.where(F.col("asin").isNotNull()).select("asin").distinct()
-    reviewed = materialize(review.where(F.col("customer_id").isNotNull()).select("customer_id", "asin").distinct()
-                           .join(materialize(known), "asin", "left_semi"))
-    activity = materialize(reviewed.groupBy("customer_id").agg((F.count(F.lit(1)) > very_active).alias("active")))
-    rows = materialize(reviewed.join(activity, "customer_id"))
-    products = materialize(_with_classes(rows))
+    given = review.where(F.col("customer_id").isNotNull() & F.col("asin").isNotNull()).select("customer_id", "asin")
+    activity = F.count(F.lit(1)).over(Window.partitionBy("customer_id"))
+    rows = materialize(in_small_tasks(given, review.count(), "customer_id").distinct()
+                       .withColumn("active", activity > very_active))
+    products = _with_classes(rows).join(numbered(product.where(F.col("asin").isNotNull()), "asin"), "asin")
+    products = materialize(products.withColumnRenamed("asin_number", "number"))
     shared = materialize(_shared_by_classes(rows, products))
     few = _pairs_of_less_active(rows, products, shared, min_common)
     many = _smallest_of_classes(products, shared, min_common, n)
@@ -62,17 +62,25 @@ def _shared_by_classes(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 def _pairs_of_less_active(rows: DataFrame, products: DataFrame, shared: DataFrame, min_common: int) -> DataFrame:
     """Pairs that share a less active reviewer and have enough in common, in both directions."""
-    less = materialize(rows.where(~F.col("active")).join(products, "asin").select("customer_id", "asin", "actives"))
-    left, right = less.alias("l"), less.alias("r")
+    less = join_popular(rows.where(~F.col("active")).select("customer_id", "asin"),
+                        products.select("asin", "number", "actives"), "asin")
+    # A less active customer has few products, so they fit in one row.
+    baskets = materialize(in_small_tasks(less.select("customer_id", "number", "actives"), rows.count(), "customer_id")
+                          .groupBy("customer_id").agg(F.collect_list(F.struct("number", "actives")).alias("items"))
+                          .where(F.size("items") > 1))
+    size = F.size("items").cast("bigint")
+    count = baskets.agg(F.sum(size * (size - 1) / 2).cast("bigint")).first()[0] or 0
     # At best, two products share all very active reviewers of the one with fewer.
-    pairs = materialize(
-        left.join(right, (F.col("l.customer_id") == F.col("r.customer_id")) & (F.col("l.asin") < F.col("r.asin")))
-        .groupBy(F.col("l.asin").alias("asin"), F.col("r.asin").alias("similar_asin"))
-        .agg(F.count(F.lit(1)).alias("count"), F.first(F.least("l.actives", "r.actives")).alias("more"))
-        .where(F.col("count") + F.col("more") >= min_common).drop("more"))
-    other = products.select(F.col("asin").alias("similar_asin"), F.col("reviewers").alias("other_reviewers"),
-                            F.col("class").alias("other_class"))
-    counted = (pairs.join(products, "asin").join(other, "similar_asin").join(shared, ["class", "other_class"], "left")
+    both = (in_small_tasks(baskets, count, "customer_id").select("items", F.explode("items").alias("l"))
+            .select("l", F.explode("items").alias("r")).where(F.col("l.number") < F.col("r.number"))
+            .select(F.col("l.number").alias("number"), F.col("r.number").alias("other_number"),
+                    F.least("l.actives", "r.actives").alias("more")))
+    pairs = materialize(in_small_tasks(both, count, "number", "other_number").groupBy("number", "other_number")
+                        .agg(F.count(F.lit(1)).alias("count"), F.first("more").alias("more"))
+                        .where(F.col("count") + F.col("more") >= min_common).drop("more"))
+    other = products.select(F.col("number").alias("other_number"), F.col("asin").alias("similar_asin"),
+                            F.col("reviewers").alias("other_reviewers"), F.col("class").alias("other_class"))
+    counted = (pairs.join(products, "number").join(other, "other_number").join(shared, ["class", "other_class"], "left")
                .select("asin", "similar_asin", (F.col("count") + F.coalesce("shared", F.lit(0))).alias("common"),
                        (F.col("reviewers") + F.col("other_reviewers")).alias("either"))
                .where(F.col("common") >= min_common))

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from folio import session
 from folio.operators import overlap as O
 from folio.plans import jobs
 
@@ -47,6 +48,15 @@ def test_overlaps_equal_a_plain_loop(spark, very_active):
         assert len(got) == len(set(got)) and set(map(tuple, got)) == plain_overlaps(asins, rows, min_common, n)
 
 
+def test_more_pairs_are_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 20)
+    assert session.in_small_tasks(spark.range(9), 1000, "id").rdd.getNumPartitions() == 50
+    asins = [f"P{k}" for k in range(6)]
+    rows = [(f"C{c}", asins[(c + k) % 6]) for c in range(30) for k in range(1 + c % 5)]
+    got = O.also_reviewed_products(*tables(spark, asins, rows)).collect()
+    assert set(map(tuple, got)) == plain_overlaps(asins, rows, 3, 5)
+
+
 def test_no_reviews_give_no_overlaps(spark):
     assert O.also_reviewed_products(*tables(spark, ["A"], [])).isEmpty()
 
