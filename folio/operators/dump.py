@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from folio.functions import review_line as RL
 from folio.functions.text import int_overflow, label_value, split_ws, strict_int, strict_long, strip
-from folio.session import broadcast_if_small, materialize
+from folio.session import broadcast_if_small, in_small_tasks, materialize
 
 # Lines per ordering chunk of a file; bounds the rows one window task sees, and lets
 # several tasks share a file of average size.
@@ -83,7 +83,9 @@ def key_lines(lines: DataFrame, chunk_lines: int = LINE_CHUNK) -> DataFrame:
              .select("source_file", "chunk", F.max("last_id").over(before).alias("carry")))
     running = Window.partitionBy("source_file", "chunk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (base.join(carry, ["source_file", "chunk"])
+    # Lines are wide: a task gets a quarter of the usual number of rows.
+    spread = in_small_tasks(base, 4 * lines.count(), "source_file", "chunk")
+    return (spread.join(carry, ["source_file", "chunk"])
             .withColumn("id_line_no", F.coalesce(F.max(id_no).over(running), F.col("carry")))
             .withColumn("in_record", F.col("id_line_no").isNotNull()).drop("chunk", "carry"))
 

@@ -2,12 +2,14 @@
 
 import pytest
 
+from folio import session
+from folio.operators import dump as D
 from folio.plans import dashboard as DB
 from folio.plans import jobs
 from folio.session import join_popular
 from folio.sources.tables import read_folder
 
-from tests.conftest import data_dir
+from tests.conftest import data_dir, dump_lines
 
 HOT = "B000HOT001"
 
@@ -47,3 +49,10 @@ def test_dashboard_sorts_no_reviews_by_product(spark, no_small_tables):
     reports = DB.dashboard_reports(read_folder(spark, data_dir("sf0.001")), HOT)
     for name in ("top_helpful_reviews", "daily_average_rating", "top_reviewers"):
         assert "SortMergeJoin" not in _joins(reports[name]), name
+
+
+def test_more_dump_lines_are_keyed_in_more_tasks(spark, no_small_tables, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 20)
+    keyed = D.key_lines(dump_lines(spark, {"a.txt": "Id: 1\nASIN: A\n" * 50}), chunk_lines=5)
+    assert keyed.rdd.getNumPartitions() == 20
+    assert {r.line_no: r.id_line_no for r in keyed.collect()} == {n: n - (n + 1) % 2 for n in range(1, 101)}
