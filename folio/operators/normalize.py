@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from folio import schema as S
 from folio.operators.dump import KEYED_LINES_SQL, REJECTED_LINES_CTE
-from folio.session import broadcast_if_small, materialize
+from folio.session import broadcast_if_small, in_small_tasks, materialize
 
 ORDER = ["source_file", "id_line_no"]
 # Review ids are offset + file rank * FILE_STRIDE + line number, which increases with
@@ -145,9 +145,15 @@ def record_categories(accepted: DataFrame, category: DataFrame) -> DataFrame:
 def build_product_categories(accepted: DataFrame, category: DataFrame,
                              stored_asins: DataFrame) -> DataFrame:
     """Distinct (asin, category name, category id) pairs whose asin is stored."""
-    return (record_categories(accepted, category)
-            .join(stored_asins, "asin", "left_semi")
-            .select("asin", "category_name", "category_id").distinct())
+    pairs = (record_categories(accepted, category)
+             .join(stored_asins, "asin", "left_semi")
+             .select("asin", "category_name", "category_id"))
+    return in_small_tasks(pairs, _named(accepted, "categories"), "asin", "category_name").distinct()
+
+
+def _named(accepted: DataFrame, column: str) -> int:
+    """How many values the records name in the array ``column``, repeats counted."""
+    return accepted.agg(F.sum(F.size(column))).first()[0] or 0
 
 
 def offered_similar(accepted: DataFrame, stored_asins: DataFrame) -> DataFrame:
@@ -161,7 +167,8 @@ def offered_similar(accepted: DataFrame, stored_asins: DataFrame) -> DataFrame:
 
 def build_similar(accepted: DataFrame, stored_asins: DataFrame) -> DataFrame:
     """Distinct directed links whose both ends are stored products; self-links stay."""
-    return offered_similar(accepted, stored_asins).distinct()
+    links = offered_similar(accepted, stored_asins)
+    return in_small_tasks(links, _named(accepted, "similar_asins"), "asin", "similar_asin").distinct()
 
 
 def judge_reviews(reviews: DataFrame, stored_asins: DataFrame) -> DataFrame:

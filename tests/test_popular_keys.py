@@ -2,8 +2,10 @@
 
 import pytest
 
+from folio import schema as S
 from folio import session
 from folio.operators import dump as D
+from folio.operators import normalize as N
 from folio.plans import dashboard as DB
 from folio.plans import jobs
 from folio.session import join_popular
@@ -56,3 +58,17 @@ def test_more_dump_lines_are_keyed_in_more_tasks(spark, no_small_tables, monkeyp
     keyed = D.key_lines(dump_lines(spark, {"a.txt": "Id: 1\nASIN: A\n" * 50}), chunk_lines=5)
     assert keyed.rdd.getNumPartitions() == 20
     assert {r.line_no: r.id_line_no for r in keyed.collect()} == {n: n - (n + 1) % 2 for n in range(1, 101)}
+
+
+def test_more_pairs_and_links_are_made_distinct_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    # Made-up records, each given twice.
+    names = [f"N{k}" for k in range(5)]
+    records = spark.createDataFrame([("f", k, f"P{k % 30}", names, [f"P{j}" for j in range(5)]) for k in range(60)],
+                                    "source_file string, id_line_no bigint, asin string, categories array<string>, "
+                                    "similar_asins array<string>")
+    category = spark.createDataFrame([(k, name) for k, name in enumerate(names)], S.CATEGORY)
+    stored = records.select("asin").distinct()
+    for rows in (N.build_product_categories(records, category, stored), N.build_similar(records, stored)):
+        assert rows.count() == 150
+        assert rows.rdd.getNumPartitions() == 30
